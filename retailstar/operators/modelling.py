@@ -211,14 +211,16 @@ def number_lines(staged: DataFrame, offset: int = 0) -> DataFrame:
             .drop("_first"))
 
 
-def loadable(lines: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
-    """Lines whose keys are all present and whose dates lie inside the calendar."""
-    present = F.lit(True)
+def loadable(lines: DataFrame, first_day=None, last_day=None) -> DataFrame:
+    """Lines whose keys are all present and, when bounds are given, whose dates lie
+    between `first_day` and `last_day`."""
+    cond = F.lit(True)
     for c in ["product_id", "customer_id", "market", "market2", "country", "state", "region", "city"]:
-        present = present & F.col(c).isNotNull()
-    inside = (F.col("order_date").between(first_day, last_day)
-              & F.col("ship_date").between(first_day, last_day))
-    return lines.where(present & inside)
+        cond = cond & F.col(c).isNotNull()
+    if first_day is not None and last_day is not None:
+        lo, hi = F.lit(first_day), F.lit(last_day)
+        cond = cond & F.col("order_date").between(lo, hi) & F.col("ship_date").between(lo, hi)
+    return lines.where(cond)
 
 
 @dataclass(frozen=True)
@@ -229,10 +231,10 @@ class DimensionSizes:
 
 
 def resolve_fact(numbered: DataFrame, dim_location: DataFrame, dim_product: DataFrame,
-                 dim_customer: DataFrame, first_day, last_day,
+                 dim_customer: DataFrame, first_day=None, last_day=None,
                  sizes: DimensionSizes | None = None) -> DataFrame:
     """Fact rows of the loadable numbered lines, with their five dimension keys."""
-    lines = loadable(numbered, F.lit(first_day), F.lit(last_day))
+    lines = loadable(numbered, first_day, last_day)
     loc = dim_location.select("location_key", *schemas.LOCATION_KEY)
     prod = dim_product.select("product_key", "product_id")
     cust = dim_customer.select("customer_key", "customer_id")

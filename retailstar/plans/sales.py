@@ -229,10 +229,11 @@ def top_country_subcategories(spark: SparkSession, source_dir: str, n: int = 3)
                          F.rank().over(in_country).alias("profit_product_rnk"))
 
 
-SEASON = (F.when(F.month("order_date").isin(12, 1, 2), "Winter")
-          .when(F.month("order_date").isin(3, 4, 5), "Spring")
-          .when(F.month("order_date").isin(6, 7, 8), "Summer")
-          .otherwise("Fall"))
+def season(d: str = "order_date"):
+    """Season of the calendar month of `d`, the same in every region."""
+    m = F.month(d)
+    return (F.when(m.isin(12, 1, 2), "Winter").when(m.isin(3, 4, 5), "Spring")
+            .when(m.isin(6, 7, 8), "Summer").otherwise("Fall"))
 
 
 def _mean(total: str, count: str):
@@ -244,7 +245,7 @@ def seasonal_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line count and unrounded average sales and profit per region, category and season."""
     star = star_of(spark, source_dir)
     return (lines(star, "region", "category", "order_date", "sales", "profit")
-            .withColumn("season", SEASON)
+            .withColumn("season", season())
             .groupBy("region", "category", "season")
             .agg(F.count(F.lit(1)).alias("line_count"),
                  exact_sum("sales").alias("s"), F.count("sales").alias("sn"),

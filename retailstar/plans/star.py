@@ -264,3 +264,48 @@ SELECT {', '.join(schemas.LOADED_LINE_COLUMNS)} FROM loaded"""
 FACT_DATE_RANGE_SCAN_SQL = f"""WITH {LOADED_LINES_CTES}
 SELECT {', '.join(schemas.LOADED_LINE_COLUMNS)} FROM loaded
 WHERE order_date BETWEEN DATE '2013-10-01' AND DATE '2013-12-31'"""
+
+
+# ---------------------------------------------------------------- dimensions as reports
+
+def dim_location_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The written location dimension: one row per place key with market2 and region."""
+    return star_of(spark, source_dir).dim_location
+
+
+def dim_product_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The written product dimension, each product described by its smallest name's line."""
+    return star_of(spark, source_dir).dim_product
+
+
+def dim_customer_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The written customer dimension, each customer named by its smallest name's line."""
+    return star_of(spark, source_dir).dim_customer
+
+
+def dim_date_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The written calendar: every day from the first staged order to the last shipment."""
+    return star_of(spark, source_dir).dim_date
+
+
+DIM_LOCATION_BUILD_SQL = f"""WITH {LOADED_LINES_CTES}
+SELECT row_number() OVER (ORDER BY market, country, state, city) AS location_key,
+  market, market2, country, state, region, city FROM dim_location"""
+
+DIM_PRODUCT_BUILD_SQL = f"""WITH {LOADED_LINES_CTES}
+SELECT row_number() OVER (ORDER BY product_id) AS product_key, product_id, product_name,
+  sub_category, category FROM dim_product"""
+
+DIM_CUSTOMER_BUILD_SQL = f"""WITH {LOADED_LINES_CTES}
+SELECT row_number() OVER (ORDER BY customer_id) AS customer_key, customer_id, customer_name,
+  segment FROM dim_customer"""
+
+DIM_DATE_BUILD_SQL = f"""WITH {LOADED_LINES_CTES},
+days AS (SELECT CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS d
+         FROM bounds WHERE first_day <= last_day)
+SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key, d AS full_date,
+  CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+  CAST(quarter(d) AS INTEGER) AS quarter, rpad(lower(monthname(d)), 9, ' ') AS month_name,
+  rpad(lower(dayname(d)), 9, ' ') AS day_name, CAST(dayofweek(d) AS INTEGER) AS day_of_week,
+  dayofweek(d) IN (0, 6) AS is_weekend
+FROM days"""
