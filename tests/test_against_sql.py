@@ -3,9 +3,9 @@
 import pytest
 
 import oracle
-from retailstar.plans import customers, incremental, quality, sales, star
+from retailstar.plans import customers, incremental, quality, reports, sales, star
 
-MODULES = [star, sales, customers, quality, incremental]
+MODULES = [star, sales, customers, quality, incremental, reports]
 
 
 def _cases():
