@@ -185,7 +185,7 @@ def fact_date_range_scan(spark: SparkSession, source_dir: str,
 # Plain SQL over the extract table `store_lines`, stating what the load returns.
 # It is the test oracle of the queries above; later analyses extend its CTEs.
 
-def _sql_date(col: str) -> str:
+def sql_date(col: str) -> str:
     t = f"trim({col})"
     return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( 00:00:00)?') "
             f"THEN try_cast(substr({t}, 1, 10) AS DATE) "
@@ -200,7 +200,7 @@ STAGED_LINES_CTES = f"""
 classified AS (
   SELECT * EXCLUDE (order_date, ship_date, weeknum),
          order_date AS order_date_text, ship_date AS ship_date_text,
-         {_sql_date('order_date')} AS order_date, {_sql_date('ship_date')} AS ship_date
+         {sql_date('order_date')} AS order_date, {sql_date('ship_date')} AS ship_date
   FROM store_lines
 ),
 staged AS (

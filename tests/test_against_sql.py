@@ -4,8 +4,9 @@ import pytest
 
 import oracle
 from retailstar.plans import customers, incremental, quality, reports, sales, star
+from retailstar.streaming import jobs
 
-MODULES = [star, sales, customers, quality, incremental, reports]
+MODULES = [star, sales, customers, quality, incremental, reports, jobs]
 
 
 def _cases():
