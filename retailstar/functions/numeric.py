@@ -9,14 +9,18 @@ rounded half away from zero.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal type a double measure is widened to before summing; sums of it widen
 # to decimal(38, 10).
 SUM_TYPE = "decimal(28,10)"
-# Decimal type of ratio operands.
-RATIO_TYPE = "decimal(38,12)"
+# Decimal type of ratio operands: 16 integer digits and 8 decimals. Spark then
+# keeps 14 decimals in the quotient, so rounding it to a few places is exact
+# except within 1e-14 of a tie.
+RATIO_TYPE = "decimal(24,8)"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,9 +54,9 @@ def rounded_ratio(num: Column | str, den: Column | str, places: int,
     """
     n = _col(num).cast(RATIO_TYPE)
     d = _col(den).cast(RATIO_TYPE)
-    if scale != 1:
-        n = n * F.lit(scale)
     q = F.when(d != 0, n / d)
+    if scale != 1:
+        q = q * F.lit(Decimal(scale))
     return F.round(q, places).cast("double")
 
 
@@ -63,7 +67,7 @@ def percentage(num: Column | str, den: Column | str, places: int = 2) -> Column:
 
 def growth_pct(current: Column | str, previous: Column | str, places: int = 2) -> Column:
     """(current - previous) x 100 / previous, rounded; NULL for a zero previous."""
-    return percentage(_col(current).cast(RATIO_TYPE) - _col(previous).cast(RATIO_TYPE),
+    return percentage(_col(current).cast(SUM_TYPE) - _col(previous).cast(SUM_TYPE),
                       previous, places)
 
 

@@ -72,3 +72,14 @@ def with_buckets(df: DataFrame, order_by: list[Column], name: str,
     pos, cnt = f"_{name}_pos", f"_{name}_cnt"
     ranked = with_ordinal(df, order_by, pos, total=cnt)
     return ranked.withColumn(name, bucket_of(pos, cnt, buckets)).drop(pos, cnt)
+
+
+def rank_desc(value: str, *partition: str) -> Column:
+    """1 plus the number of rows of the same partition with a larger `value`.
+
+    Ties share a rank and leave gaps. A NULL value is never larger than another,
+    so it ranks 1 and does not push other rows down. The window runs over
+    aggregated rows in the analyses that use it.
+    """
+    w = Window.partitionBy(*partition).orderBy(F.col(value).desc_nulls_last())
+    return F.when(F.col(value).isNull(), F.lit(1)).otherwise(F.rank().over(w))

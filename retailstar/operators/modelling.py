@@ -146,14 +146,17 @@ def date_bounds(staged: DataFrame) -> DataFrame:
                       F.max("ship_date").alias("last_day"))
 
 
-def build_dim_date(bounds: DataFrame) -> DataFrame:
-    """Every day from `first_day` to `last_day` inclusive; none if the first is later.
+def build_dim_date(spark, first_day, last_day) -> DataFrame:
+    """Every day from `first_day` to `last_day` inclusive; none if either is
+    missing or the first is later.
 
-    The input is one row, so the calendar grows with the date span, not the data.
+    The days are generated by a distributed range, so the calendar grows with the
+    date span, not with the data, and needs no scan.
     """
-    days = (bounds.where(F.col("first_day") <= F.col("last_day"))
-            .select(F.explode(F.sequence("first_day", "last_day")).alias("d")))
-    return days.select(*[c.alias(n) for n, c in calendar_columns(F.col("d")).items()])
+    n = (last_day - first_day).days + 1 if first_day and last_day else 0
+    days = spark.range(max(n, 0)).select(
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("d"))
+    return days.select(*[c.alias(name) for name, c in calendar_columns(F.col("d")).items()])
 
 
 # ---------------------------------------------------------------- upserts

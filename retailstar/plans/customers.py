@@ -17,7 +17,7 @@ back by 12 within a year (`cohort_retention_elapsed` counts months elapsed).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.dates import months_between_starts
@@ -25,7 +25,7 @@ from retailstar.functions.numeric import as_double, exact_sum, percentage, round
 from retailstar.functions.ordering import with_buckets
 from retailstar.operators.modelling import join_dimension
 from retailstar.operators.storage import Star
-from retailstar.plans.star import LOADED_LINES_CTES, star_of
+from retailstar.plans.star import LOADED_LINES_CTES, sql_ratio, star_of
 
 # RFM segment rules, applied in order; the first rule met names the segment.
 # Each gives inclusive (low, high) bounds for the recency, frequency and
@@ -57,8 +57,11 @@ def rfm_segment(r: Column, f: Column, m: Column) -> Column:
 
 
 def latest_order_date(star: Star):
-    """The latest order date of all loaded lines (one scalar)."""
-    return star.fact.agg(F.max("order_date")).first()[0]
+    """The latest order date of all loaded lines (one scalar), recorded at load time."""
+    latest = star.sizes.get("latest_order_date")
+    if latest is None:
+        latest = star.fact.agg(F.max("order_date")).first()[0]
+    return latest
 
 
 def customer_totals(star: Star) -> DataFrame:
@@ -133,7 +136,6 @@ def rfm_segment_share_of(scores: DataFrame) -> DataFrame:
     """Each segment's percentage of all scored customers, rounded to two places."""
     per = scores.groupBy("rfm_segment").agg(F.count(F.lit(1)).alias("n"))
     # One row per segment (at most 13), so a global window here is tiny.
-    from pyspark.sql import Window
     total = F.sum("n").over(Window.partitionBy(F.lit(0)))
     return per.select("rfm_segment", percentage("n", total).alias("customer_percentage"))
 
@@ -320,12 +322,13 @@ RFM_SCORES_HIGH_IS_BEST_SQL = _rfm_sql("ASC", "ASC")
 
 RFM_SEGMENT_PROFILE_SQL = f"""WITH scores AS ({RFM_SCORES_SQL})
 SELECT rfm_segment, count(*) AS customer_count,
-  round(avg(recency_days), 2) AS avg_recency_days, round(avg(line_count), 2) AS avg_line_count,
-  round(sum(CAST(total_sales AS DECIMAL(28,10))) / count(total_sales), 2) AS avg_sales_amount
+  {sql_ratio("sum(recency_days)", "count(recency_days)", 2)} AS avg_recency_days,
+  {sql_ratio("sum(line_count)", "count(line_count)", 2)} AS avg_line_count,
+  {sql_ratio("sum(CAST(total_sales AS DECIMAL(28,10)))", "count(total_sales)", 2)} AS avg_sales_amount
 FROM scores GROUP BY rfm_segment"""
 
 RFM_SEGMENT_SHARE_SQL = f"""WITH scores AS ({RFM_SCORES_SQL})
-SELECT rfm_segment, round(count(*) * 100.0 / (SELECT count(*) FROM scores), 2) AS customer_percentage
+SELECT rfm_segment, {sql_ratio("count(*)", "(SELECT count(*) FROM scores)", 2, 100)} AS customer_percentage
 FROM scores GROUP BY rfm_segment"""
 
 RECENCY_QUINTILES_SQL = _RFM_BASE_SQL + """
@@ -371,7 +374,7 @@ t AS (SELECT market, CAST(date_trunc('month', first) AS DATE) AS cohort_month, c
         count(*) FILTER (WHERE (year(latest.d) - year(last)) * 12 + month(latest.d) - month(last) > 3)
           AS churned_user_count
       FROM c, latest GROUP BY ALL)
-SELECT *, round(churned_user_count * 100.0 / total_user_count, 2) AS monthly_churn_rate FROM t"""
+SELECT *, """ + sql_ratio("churned_user_count", "total_user_count", 2, 100) + """ AS monthly_churn_rate FROM t"""
 
 _COHORT_SQL = _W + """,
 m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m FROM loaded),

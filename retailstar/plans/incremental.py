@@ -36,7 +36,7 @@ from retailstar.operators import modelling as M
 from retailstar.operators import staging
 from retailstar.operators.storage import (Star, exists, new_folder, read_table, write_fact,
                                           write_table)
-from retailstar.plans.star import LOADED_LINES_CTES, loaded_lines, star_of
+from retailstar.plans.star import LOADED_LINES_CTES, loaded_lines, staged_of, star_of
 from retailstar.sources import (read_delta, read_extract, read_loaded_customers,
                                 read_loaded_locations, read_loaded_products, table_path)
 
@@ -48,7 +48,7 @@ CUSTOMER_ATTRS = ["customer_name", "segment"]
 # ---------------------------------------------------------------- dimension upserts
 
 def _staged_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.stage(read_extract(spark, table_path(source_dir, "store_lines")))[0]
+    return staged_of(spark, source_dir)
 
 
 def _written(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
@@ -112,7 +112,8 @@ def _current_star(spark: SparkSession, base: Star, state: str,
             ("dim_location", "dim_product", "dim_customer", "dim_date")}
     sizes = dict(base.sizes, dim_location=dims["dim_location"].count(),
                  dim_product=dims["dim_product"].count(),
-                 dim_customer=dims["dim_customer"].count())
+                 dim_customer=dims["dim_customer"].count(),
+                 latest_order_date=fact.agg(F.max("order_date")).first()[0])
     return Star(base.path, dims["dim_location"], dims["dim_product"], dims["dim_customer"],
                 dims["dim_date"], fact, sizes)
 
@@ -137,8 +138,8 @@ def apply_batch(spark: SparkSession, star: Star, batch: DataFrame, batch_seq: in
                            "product_key", PRODUCT_ATTRS)
     dim_customer = M.upsert(star.dim_customer, M.customer_source(staged), ["customer_id"],
                             "customer_key", CUSTOMER_ATTRS)
-    dim_date = M.insert_missing(star.dim_date, M.build_dim_date(M.date_bounds(staged)),
-                                ["date_key"])
+    bounds = M.date_bounds(staged).first()
+    dim_date = M.insert_missing(star.dim_date, M.build_dim_date(spark, *bounds), ["date_key"])
     for name, df, cols in (("dim_location", dim_location, schemas.DIM_LOCATION_COLUMNS),
                            ("dim_product", dim_product, schemas.DIM_PRODUCT_COLUMNS),
                            ("dim_customer", dim_customer, schemas.DIM_CUSTOMER_COLUMNS),

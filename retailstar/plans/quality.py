@@ -14,7 +14,7 @@ from retailstar.functions.numeric import as_double, exact_sum
 from retailstar.operators import quality as Q
 from retailstar.operators.modelling import broadcast_limit, location_conflicts
 from retailstar.plans.star import (LOADED_LINES_CTES, STAGED_LINES_CTES, read_quarantine,
-                                   read_staged, star_of)
+                                   staged_of, staging_of, star_of)
 from retailstar.sources import (read_extract, read_loaded_customers, read_loaded_locations,
                                 read_loaded_products, table_path)
 
@@ -24,13 +24,13 @@ def _extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_staged(spark, star_of(spark, source_dir).path)
+    return staged_of(spark, source_dir)
 
 
 def staging_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows set aside because a date text is invalid, with the raw texts and the
     reason ('order_date', 'ship_date' or 'both')."""
-    return read_quarantine(spark, star_of(spark, source_dir).path)
+    return read_quarantine(spark, staging_of(spark, source_dir))
 
 
 def dq_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def dq_key_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the extract, the staged lines and the loaded fact."""
     star = star_of(spark, source_dir)
-    counts = [("input", _extract(spark, source_dir)), ("staged", read_staged(spark, star.path)),
+    counts = [("input", _extract(spark, source_dir)), ("staged", staged_of(spark, source_dir)),
               ("loaded", star.fact)]
     out = None
     for name, df in counts:
@@ -160,7 +160,7 @@ def dq_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
                       F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
                       as_double(exact_sum("sales")).alias("total_sales"),
                       as_double(exact_sum("profit")).alias("total_profit"))
-    return totals(read_staged(spark, star.path), "staged").unionByName(totals(star.fact, "loaded"))
+    return totals(staged_of(spark, source_dir), "staged").unionByName(totals(star.fact, "loaded"))
 
 
 def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     invalid, loss-making, loaded and dropped."""
     star = star_of(spark, source_dir)
     extract = _extract(spark, source_dir)
-    staged = read_staged(spark, star.path)
+    staged = staged_of(spark, source_dir)
     inputs = extract.agg(F.count(F.lit(1)).alias("input_rows"))
     distinct = extract.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     st = staged.agg(F.count(F.lit(1)).alias("staged_rows"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.numeric import as_double, exact_sum, growth_pct, percentage, rounded_avg
 from retailstar.operators.modelling import join_dimension
-from retailstar.plans.star import LOADED_LINES_CTES, lines, star_of
+from retailstar.functions.ordering import rank_desc
+from retailstar.plans.star import LOADED_LINES_CTES, lines, sql_rank_desc, sql_ratio, star_of
 
 
 def market_year_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,11 +64,10 @@ def product_year_performance(spark: SparkSession, source_dir: str) -> DataFrame:
                 exact_sum("sales").alias("s"), F.sum("profit").alias("p")))
     prod = star.dim_product.select("product_key", "product_id", "sub_category")
     named = join_dimension(per, prod, "product_key", rows=star.sizes["dim_product"])
-    w = Window.partitionBy("sub_category", "order_year").orderBy(F.col("s").desc())
     return named.select("product_id", "order_year", "sub_category", "line_count",
                         "total_quantity", as_double("s").alias("total_sales"),
                         as_double("p").alias("total_profit"),
-                        F.rank().over(w).alias("sales_rank"))
+                        rank_desc("s", "sub_category", "order_year").alias("sales_rank"))
 
 
 def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,10 +161,9 @@ SELECT market, order_year, count(*) AS line_count, count(DISTINCT order_id) AS o
   count(DISTINCT customer_id) AS customer_count,
   CAST(sum(CAST(sales AS DECIMAL(28,10))) AS DOUBLE) AS total_sales,
   CAST(sum(profit) AS DOUBLE) AS total_profit,
-  round(CASE WHEN sum(CAST(sales AS DECIMAL(28,10))) <> 0
-        THEN sum(profit) * 100 / sum(CAST(sales AS DECIMAL(28,10))) END, 2) AS margin_pct,
-  round(sum(CAST(discount AS DECIMAL(28,10))) / count(discount), 3) AS avg_discount,
-  round(sum(delivery_time) / count(delivery_time), 2) AS avg_delivery_time
+  """ + sql_ratio("sum(profit)", "sum(CAST(sales AS DECIMAL(28,10)))", 2, 100) + """ AS margin_pct,
+  """ + sql_ratio("sum(CAST(discount AS DECIMAL(28,10)))", "count(discount)", 3) + """ AS avg_discount,
+  """ + sql_ratio("sum(delivery_time)", "count(delivery_time)", 2) + """ AS avg_delivery_time
 FROM loaded GROUP BY market, order_year"""
 
 ORDER_SUMMARY_SQL = _W + """
@@ -180,14 +179,14 @@ t AS (SELECT product_id, order_year, any_value(sub_category) AS sub_category, co
       FROM loaded GROUP BY product_id, order_year)
 SELECT product_id, order_year, sub_category, line_count, total_quantity,
   CAST(s AS DOUBLE) AS total_sales, CAST(p AS DOUBLE) AS total_profit,
-  CAST(rank() OVER (PARTITION BY sub_category, order_year ORDER BY s DESC NULLS FIRST) AS INTEGER) AS sales_rank
+  """ + sql_rank_desc("s", "sub_category, order_year") + """ AS sales_rank
 FROM t"""
 
 MONTHLY_SALES_TREND_SQL = _W + """,
 t AS (SELECT market, CAST(date_trunc('month', order_date) AS DATE) AS month,
         sum(CAST(sales AS DECIMAL(28,10))) AS s, sum(profit) AS p FROM loaded GROUP BY ALL)
 SELECT a.market, a.month, CAST(a.s AS DOUBLE) AS total_sales, CAST(a.p AS DOUBLE) AS total_profit,
-  round(CASE WHEN b.s <> 0 THEN (a.s - b.s) * 100 / b.s END, 2) AS mom_sales_growth
+  """ + sql_ratio("a.s - b.s", "b.s", 2, 100) + """ AS mom_sales_growth
 FROM t a LEFT JOIN t b ON a.market IS NOT DISTINCT FROM b.market
   AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)"""
 
@@ -198,8 +197,7 @@ b AS (SELECT *, CASE WHEN discount IS NULL OR discount < 0 THEN 'unknown' WHEN d
 SELECT category, discount_band, count(*) AS line_count,
   CAST(sum(CAST(sales AS DECIMAL(28,10))) AS DOUBLE) AS total_sales,
   CAST(sum(profit) AS DOUBLE) AS total_profit,
-  round(CASE WHEN sum(CAST(sales AS DECIMAL(28,10))) <> 0
-        THEN sum(profit) * 100 / sum(CAST(sales AS DECIMAL(28,10))) END, 2) AS margin_pct
+  """ + sql_ratio("sum(profit)", "sum(CAST(sales AS DECIMAL(28,10)))", 2, 100) + """ AS margin_pct
 FROM b GROUP BY category, discount_band"""
 
 DISCOUNT_PROFIT_CORRELATION_SQL = _W + """,

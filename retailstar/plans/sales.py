@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.numeric import (as_double, exact_sum, growth_pct, percentage,
                                           rounded_avg)
+from retailstar.functions.ordering import rank_desc
 from retailstar.operators.storage import Star
-from retailstar.plans.star import LOADED_LINES_CTES, lines, star_of
+from retailstar.plans.star import LOADED_LINES_CTES, lines, sql_rank_desc, sql_ratio, star_of
 
 HIGH_BIN = "High Profit Margin Year"
 POSITIVE_BIN = "Positive Profit Margin Year"
@@ -97,12 +98,11 @@ def subcategory_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     totals = (lines(star, "category", "sub_category", "sales", "profit")
               .groupBy("category", "sub_category")
               .agg(exact_sum("sales").alias("s"), F.sum("profit").alias("p")))
-    in_category = Window.partitionBy("category")
     return totals.select(
         "category", "sub_category", as_double("s").alias("total_sales"),
         as_double("p").alias("total_profit"),
-        F.rank().over(in_category.orderBy(F.col("s").desc())).alias("sales_rank"),
-        F.rank().over(in_category.orderBy(F.col("p").desc())).alias("profit_rank"),
+        rank_desc("s", "category").alias("sales_rank"),
+        rank_desc("p", "category").alias("profit_rank"),
     )
 
 
@@ -224,9 +224,8 @@ def top_country_subcategories(spark: SparkSession, source_dir: str, n: int = 3)
     chosen = (per.groupBy("country").agg(F.sum("p").alias("cp"))
               .orderBy(F.col("cp").desc(), F.col("country").asc()).limit(n).select("country"))
     picked = per.join(F.broadcast(chosen), "country", "left_semi")
-    in_country = Window.partitionBy("country").orderBy(F.col("p").desc())
     return picked.select("country", "sub_category", as_double("p").alias("total_profit"),
-                         F.rank().over(in_country).alias("profit_product_rnk"))
+                         rank_desc("p", "country").alias("profit_product_rnk"))
 
 
 def season(d: str = "order_date"):
@@ -265,8 +264,8 @@ def top_products(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame
     per = (lines(star, "market", "order_year", "product_name", "sales", "profit")
            .groupBy("market", "order_year", "product_name")
            .agg(exact_sum("sales").alias("s"), F.sum("profit").alias("p")))
-    w = Window.partitionBy("market", "order_year").orderBy(F.col("p").desc())
-    return (per.withColumn("profit_rnk", F.rank().over(w)).where(F.col("profit_rnk") <= k)
+    return (per.withColumn("profit_rnk", rank_desc("p", "market", "order_year"))
+            .where(F.col("profit_rnk") <= k)
             .select("market", "order_year", "product_name", as_double("s").alias("total_sales"),
                     as_double("p").alias("total_profit"), "profit_rnk"))
 
@@ -296,8 +295,8 @@ g AS (SELECT market, order_year, s, p,
         lag(s) OVER (PARTITION BY market ORDER BY s, order_year) AS ps,
         lag(p) OVER (PARTITION BY market ORDER BY p, order_year) AS pp FROM t),
 r AS (SELECT market, order_year AS selling_year,
-        round(CASE WHEN ps <> 0 THEN (s - ps) * 100 / ps END, 2) AS yoy_sales_growth,
-        round(CASE WHEN pp <> 0 THEN (p - pp) * 100 / pp END, 2) AS yoy_profit_growth
+        """ + sql_ratio("s - ps", "ps", 2, 100) + """ AS yoy_sales_growth,
+        """ + sql_ratio("p - pp", "pp", 2, 100) + """ AS yoy_profit_growth
       FROM g WHERE ps IS NOT NULL AND pp IS NOT NULL)
 SELECT market, selling_year, yoy_sales_growth, yoy_profit_growth,
   CASE WHEN yoy_profit_growth > yoy_sales_growth THEN 'High Profit Margin Year'
@@ -309,8 +308,8 @@ g AS (SELECT market, order_year, s, p,
         lag(p) OVER (PARTITION BY market ORDER BY order_year) AS pp,
         row_number() OVER (PARTITION BY market ORDER BY order_year) AS rn FROM t),
 r AS (SELECT market, order_year AS selling_year,
-        round(CASE WHEN ps <> 0 THEN (s - ps) * 100 / ps END, 2) AS yoy_sales_growth,
-        round(CASE WHEN pp <> 0 THEN (p - pp) * 100 / pp END, 2) AS yoy_profit_growth
+        """ + sql_ratio("s - ps", "ps", 2, 100) + """ AS yoy_sales_growth,
+        """ + sql_ratio("p - pp", "pp", 2, 100) + """ AS yoy_profit_growth
       FROM g WHERE rn > 1)
 SELECT market, selling_year, yoy_sales_growth, yoy_profit_growth,
   CASE WHEN yoy_profit_growth > yoy_sales_growth THEN 'High Profit Margin Year'
@@ -320,8 +319,8 @@ SUBCATEGORY_RANKING_SQL = _W + """,
 t AS (SELECT category, sub_category, sum(CAST(sales AS DECIMAL(28,10))) AS s, sum(profit) AS p
       FROM loaded GROUP BY category, sub_category)
 SELECT category, sub_category, CAST(s AS DOUBLE) AS total_sales, CAST(p AS DOUBLE) AS total_profit,
-  CAST(rank() OVER (PARTITION BY category ORDER BY s DESC NULLS FIRST) AS INTEGER) AS sales_rank,
-  CAST(rank() OVER (PARTITION BY category ORDER BY p DESC NULLS FIRST) AS INTEGER) AS profit_rank
+  """ + sql_rank_desc("s", "category") + """ AS sales_rank,
+  """ + sql_rank_desc("p", "category") + """ AS profit_rank
 FROM t"""
 
 COUNTRY_CONTRIBUTION_SQL = _W + """,
@@ -329,12 +328,12 @@ t AS (SELECT order_year, country, sum(CAST(sales AS DECIMAL(28,10))) AS s, sum(p
       FROM loaded GROUP BY order_year, country),
 tot AS (SELECT sum(s) AS ts, sum(p) AS tp FROM t),
 pct AS (SELECT order_year, country,
-          round(CASE WHEN ts <> 0 THEN s * 100 / ts END, 2) AS sales_contribution_pct,
-          round(CASE WHEN tp <> 0 THEN p * 100 / tp END, 2) AS profit_contribution_pct
+          """ + sql_ratio("s", "ts", 2, 100) + """ AS sales_contribution_pct,
+          """ + sql_ratio("p", "tp", 2, 100) + """ AS profit_contribution_pct
         FROM t, tot),
 rk AS (SELECT *,
-  CAST(dense_rank() OVER (PARTITION BY order_year ORDER BY sales_contribution_pct DESC NULLS FIRST) AS INTEGER) AS sales_contribution_pct_rnk,
-  CAST(dense_rank() OVER (PARTITION BY order_year ORDER BY profit_contribution_pct DESC NULLS FIRST) AS INTEGER) AS profit_contribution_pct_rnk
+  CAST(dense_rank() OVER (PARTITION BY order_year ORDER BY sales_contribution_pct DESC NULLS LAST) AS INTEGER) AS sales_contribution_pct_rnk,
+  CAST(dense_rank() OVER (PARTITION BY order_year ORDER BY profit_contribution_pct DESC NULLS LAST) AS INTEGER) AS profit_contribution_pct_rnk
   FROM pct)
 SELECT * FROM rk WHERE sales_contribution_pct IS NOT NULL AND profit_contribution_pct IS NOT NULL
   AND sales_contribution_pct_rnk <= 5 AND profit_contribution_pct_rnk <= 5"""
@@ -344,8 +343,8 @@ t AS (SELECT category, order_year, sum(profit) AS p, count(profit) AS pn,
         sum(CAST(discount AS DECIMAL(28,10))) AS d, count(discount) AS dn
       FROM loaded GROUP BY category, order_year),
 m AS (SELECT order_year, category,
-        round(p / pn, {digits}) AS avg_profit, round(p / pn, 2) AS p2,
-        round(d / dn, 3) AS avg_discount_applied FROM t),
+        """ + sql_ratio("p", "pn", 99) + """ AS avg_profit, """ + sql_ratio("p", "pn", 2) + """ AS p2,
+        """ + sql_ratio("d", "dn", 3) + """ AS avg_discount_applied FROM t),
 l AS (SELECT *, lag(p2) OVER (PARTITION BY category ORDER BY order_year) AS pp,
         lag(avg_discount_applied) OVER (PARTITION BY category ORDER BY order_year) AS pd FROM m)
 SELECT order_year, category, avg_profit, avg_discount_applied,
@@ -356,25 +355,26 @@ SELECT order_year, category, avg_profit, avg_discount_applied,
        ELSE 'unknown' END AS yearly_profit_discount_trend
 FROM l"""
 
-DISCOUNT_PROFIT_TREND_SQL = _TREND_SQL.replace("{digits}", "0")
-DISCOUNT_PROFIT_TREND_SAME_PRECISION_SQL = _TREND_SQL.replace("{digits}", "2")
+DISCOUNT_PROFIT_TREND_SQL = _TREND_SQL.replace(sql_ratio("p", "pn", 99), sql_ratio("p", "pn", 0))
+DISCOUNT_PROFIT_TREND_SAME_PRECISION_SQL = _TREND_SQL.replace(sql_ratio("p", "pn", 99),
+                                                              sql_ratio("p", "pn", 2))
 
 DELIVERY_BY_SHIP_MODE_SQL = _W + """
-SELECT ship_mode, round(sum(delivery_time) / count(delivery_time), 2) AS avg_delivery_time
+SELECT ship_mode, """ + sql_ratio("sum(delivery_time)", "count(delivery_time)", 2) + """ AS avg_delivery_time
 FROM loaded GROUP BY ship_mode"""
 
 DELIVERY_BY_REGION_SEGMENT_SQL = _W + """
 SELECT ship_mode, region, segment, count(*) AS line_count,
-  round(sum(delivery_time) / count(delivery_time), 2) AS avg_delivery_time
+  """ + sql_ratio("sum(delivery_time)", "count(delivery_time)", 2) + """ AS avg_delivery_time
 FROM loaded GROUP BY ship_mode, region, segment"""
 
 TOP_COUNTRY_SUBCATEGORIES_SQL = _W + """,
 top AS (SELECT country FROM loaded GROUP BY country
-        ORDER BY sum(profit) DESC NULLS FIRST, country ASC LIMIT 3),
+        ORDER BY sum(profit) DESC NULLS LAST, country ASC LIMIT 3),
 t AS (SELECT country, sub_category, sum(profit) AS p FROM loaded
       WHERE country IN (SELECT country FROM top) GROUP BY country, sub_category)
 SELECT country, sub_category, CAST(p AS DOUBLE) AS total_profit,
-  CAST(rank() OVER (PARTITION BY country ORDER BY p DESC NULLS FIRST) AS INTEGER) AS profit_product_rnk
+  """ + sql_rank_desc("p", "country") + """ AS profit_product_rnk
 FROM t"""
 
 SEASONAL_PERFORMANCE_SQL = _W + """
@@ -390,7 +390,7 @@ FROM loaded GROUP BY ALL"""
 TOP_PRODUCTS_SQL = _W + """,
 t AS (SELECT market, order_year, product_name, sum(CAST(sales AS DECIMAL(28,10))) AS s,
         sum(profit) AS p FROM loaded GROUP BY market, order_year, product_name),
-r AS (SELECT *, CAST(rank() OVER (PARTITION BY market, order_year ORDER BY p DESC NULLS FIRST) AS INTEGER) AS profit_rnk FROM t)
+r AS (SELECT *, """ + sql_rank_desc("p", "market, order_year") + """ AS profit_rnk FROM t)
 SELECT market, order_year, product_name, CAST(s AS DOUBLE) AS total_sales,
   CAST(p AS DOUBLE) AS total_profit, profit_rnk FROM r WHERE profit_rnk <= 10"""
 
@@ -399,5 +399,5 @@ t AS (SELECT category, sub_category, sum(profit) AS p FROM loaded
       WHERE category IS NOT NULL GROUP BY category, sub_category),
 c AS (SELECT category, sum(p) AS cp FROM t GROUP BY category)
 SELECT t.category, sub_category, CAST(p AS DOUBLE) AS sub_category_total,
-  round(CASE WHEN cp <> 0 THEN p * 100 / cp END, 2) AS profit_share
+  """ + sql_ratio("p", "cp", 2, 100) + """ AS profit_share
 FROM t JOIN c ON t.category = c.category"""

@@ -39,32 +39,79 @@ def stage_to(spark: SparkSession, extract: DataFrame, path: str) -> None:
         path, [staging.STATUS])
 
 
-def read_staged(spark: SparkSession, star_path: str) -> DataFrame:
-    return staging.staged_lines(read_table(spark, f"{star_path}/staging"))
+def read_staged(spark: SparkSession, staging_path: str) -> DataFrame:
+    return staging.staged_lines(read_table(spark, staging_path))
 
 
-def read_quarantine(spark: SparkSession, star_path: str) -> DataFrame:
-    return staging.quarantined_rows(read_table(spark, f"{star_path}/staging"))
+def read_quarantine(spark: SparkSession, staging_path: str) -> DataFrame:
+    return staging.quarantined_rows(read_table(spark, staging_path))
 
 
-def build_star(spark: SparkSession, extract: DataFrame, path: str) -> Star:
-    """Full load of `extract` into a new star at `path`.
+_SESSION_STAGING: dict[tuple[str, str], str] = {}
+
+
+def staging_of(spark: SparkSession, source_dir: str) -> str:
+    """Path of the staged extract `<source_dir>/store_lines.parquet`, staged once
+    per session. Staging never fails, so quality checks of staged lines work even
+    when the star load itself cannot."""
+    extract_path = table_path(source_dir, "store_lines")
+    key = (_session_id(spark), extract_path)
+    path = _SESSION_STAGING.get(key)
+    if path is None or not exists(spark, path):
+        path = new_folder(spark, "staging")
+        stage_to(spark, read_extract(spark, extract_path), path)
+        _SESSION_STAGING[key] = path
+    return path
+
+
+def staged_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged lines of `<source_dir>/store_lines.parquet`."""
+    return read_staged(spark, staging_of(spark, source_dir))
+
+
+DIMENSIONS = ("dim_location", "dim_product", "dim_customer", "dim_date")
+
+
+def _bounds(staged: DataFrame) -> tuple[dt.date | None, dt.date | None]:
+    b = M.date_bounds(staged).first()
+    return b["first_day"], b["last_day"]
+
+
+def write_dimension(spark: SparkSession, staged: DataFrame, name: str, path: str) -> None:
+    """Build dimension `name` from staged lines and write it at `path`."""
+    if name == "dim_location":
+        dim = M.build_dim_location(staged)
+    elif name == "dim_product":
+        dim = M.build_dim_product(staged)
+    elif name == "dim_customer":
+        dim = M.build_dim_customer(staged)
+    else:
+        dim = M.build_dim_date(spark, *_bounds(staged))
+    write_table(dim, path)
+
+
+def build_star(spark: SparkSession, extract: DataFrame | None, path: str,
+               staging_path: str | None = None,
+               dimension_paths: dict[str, str] | None = None) -> Star:
+    """Full load into a new star at `path`, from `extract` or from the staged table
+    already written at `staging_path`, reusing dimensions already written at
+    `dimension_paths`.
 
     Raises `LoadError` naming the key when a place carries two market2/region pairs
     or a product has no name.
     """
-    stage_to(spark, extract, f"{path}/staging")
-    staged = read_staged(spark, path)
-
-    bounds = M.date_bounds(staged).first()
-    first_day, last_day = bounds["first_day"], bounds["last_day"]
-
-    write_table(M.build_dim_location(staged), f"{path}/dim_location")
-    write_table(M.build_dim_product(staged), f"{path}/dim_product")
-    write_table(M.build_dim_customer(staged), f"{path}/dim_customer")
-    write_table(M.build_dim_date(M.date_bounds(staged)), f"{path}/dim_date")
-    dims = {n: read_table(spark, f"{path}/{n}") for n in
-            ("dim_location", "dim_product", "dim_customer", "dim_date")}
+    if staging_path is None:
+        staging_path = f"{path}/staging"
+        stage_to(spark, extract, staging_path)
+    staged = read_staged(spark, staging_path)
+    first_day, last_day = _bounds(staged)
+
+    paths = dict(dimension_paths or {})
+    for name in DIMENSIONS:
+        if name not in paths:
+            paths[name] = f"{path}/{name}"
+            write_dimension(spark, staged, name, paths[name])
+    dims = {n: read_table(spark, p) for n, p in paths.items()}
     sizes = M.DimensionSizes(dims["dim_location"].count(), dims["dim_product"].count(),
                              dims["dim_customer"].count())
 
@@ -75,7 +122,8 @@ def build_star(spark: SparkSession, extract: DataFrame, path: str) -> Star:
     else:
         fact = spark.createDataFrame([], _empty_fact_schema(spark))
     write_fact(fact, f"{path}/fact_sales")
-    _write_manifest(spark, path, sizes, first_day, last_day)
+    latest = read_table(spark, f"{path}/fact_sales").agg(F.max("order_date")).first()[0]
+    _write_manifest(spark, path, sizes, paths, first_day, last_day, latest)
     return open_star(spark, path)
 
 
@@ -93,10 +141,13 @@ def _empty_fact_schema(spark: SparkSession):
 
 
 def _write_manifest(spark: SparkSession, path: str, sizes: M.DimensionSizes,
-                    first_day: dt.date | None, last_day: dt.date | None) -> None:
-    row = [(sizes.location, sizes.product, sizes.customer, first_day, last_day)]
+                    paths: dict[str, str], first_day: dt.date | None,
+                    last_day: dt.date | None, latest: dt.date | None) -> None:
+    row = [(sizes.location, sizes.product, sizes.customer, first_day, last_day, latest,
+            *[paths[n] for n in DIMENSIONS])]
     df = spark.createDataFrame(row, "location long, product long, customer long, "
-                                    "first_day date, last_day date")
+                                    "first_day date, last_day date, latest_order_date date, "
+                               + ", ".join(f"{n}_path string" for n in DIMENSIONS))
     write_table(df.coalesce(1), f"{path}/manifest")
 
 
@@ -105,25 +156,44 @@ def open_star(spark: SparkSession, path: str) -> Star:
     m = read_table(spark, f"{path}/manifest").first()
     return Star(
         path=path,
-        dim_location=read_table(spark, f"{path}/dim_location"),
-        dim_product=read_table(spark, f"{path}/dim_product"),
-        dim_customer=read_table(spark, f"{path}/dim_customer"),
-        dim_date=read_table(spark, f"{path}/dim_date"),
+        dim_location=read_table(spark, m["dim_location_path"]),
+        dim_product=read_table(spark, m["dim_product_path"]),
+        dim_customer=read_table(spark, m["dim_customer_path"]),
+        dim_date=read_table(spark, m["dim_date_path"]),
         fact=read_table(spark, f"{path}/fact_sales"),
         sizes={"dim_location": m["location"], "dim_product": m["product"],
                "dim_customer": m["customer"], "first_day": m["first_day"],
-               "last_day": m["last_day"]},
+               "last_day": m["last_day"], "latest_order_date": m["latest_order_date"]},
     )
 
 
+_SESSION_DIMENSIONS: dict[tuple[str, str, str], str] = {}
+
+
+def dimension_path_of(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Path of dimension `name` built from the staged extract, once per session.
+
+    Each dimension is built on its own, so a product or calendar dimension is
+    available even when the location dimension cannot be loaded.
+    """
+    key = (_session_id(spark), table_path(source_dir, "store_lines"), name)
+    path = _SESSION_DIMENSIONS.get(key)
+    if path is None or not exists(spark, path):
+        path = new_folder(spark, name)
+        write_dimension(spark, staged_of(spark, source_dir), name, path)
+        _SESSION_DIMENSIONS[key] = path
+    return path
+
+
 def star_of(spark: SparkSession, source_dir: str) -> Star:
     """The star loaded from `<source_dir>/store_lines.parquet`, built once per session."""
     extract_path = table_path(source_dir, "store_lines")
     key = (_session_id(spark), extract_path)
     path = _SESSION_STARS.get(key)
     if path is None or not exists(spark, f"{path}/manifest"):
+        dims = {n: dimension_path_of(spark, source_dir, n) for n in DIMENSIONS}
         path = new_folder(spark, "star")
-        build_star(spark, read_extract(spark, extract_path), path)
+        build_star(spark, None, path, staging_of(spark, source_dir), dims)
         _SESSION_STARS[key] = path
     return open_star(spark, path)
 
@@ -270,22 +340,22 @@ WHERE order_date BETWEEN DATE '2013-10-01' AND DATE '2013-12-31'"""
 
 def dim_location_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The written location dimension: one row per place key with market2 and region."""
-    return star_of(spark, source_dir).dim_location
+    return read_table(spark, dimension_path_of(spark, source_dir, "dim_location"))
 
 
 def dim_product_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The written product dimension, each product described by its smallest name's line."""
-    return star_of(spark, source_dir).dim_product
+    return read_table(spark, dimension_path_of(spark, source_dir, "dim_product"))
 
 
 def dim_customer_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The written customer dimension, each customer named by its smallest name's line."""
-    return star_of(spark, source_dir).dim_customer
+    return read_table(spark, dimension_path_of(spark, source_dir, "dim_customer"))
 
 
 def dim_date_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The written calendar: every day from the first staged order to the last shipment."""
-    return star_of(spark, source_dir).dim_date
+    return read_table(spark, dimension_path_of(spark, source_dir, "dim_date"))
 
 
 DIM_LOCATION_BUILD_SQL = f"""WITH {LOADED_LINES_CTES}
@@ -309,3 +379,19 @@ SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_key, d AS full_date,
   rpad(lower(dayname(d)), 9, ' ') AS day_name, CAST(dayofweek(d) AS INTEGER) AS day_of_week,
   dayofweek(d) IN (0, 6) AS is_weekend
 FROM days"""
+
+
+def sql_ratio(num: str, den: str, places: int, scale: int = 1) -> str:
+    """SQL for round(num x scale / den, places), half away from zero, computed on
+    exact integers; NULL when den is zero. num and den must be exact values with at
+    most 10 decimals."""
+    a = f"(CAST(CAST(({num}) AS DECIMAL(38,10)) * 10000000000 AS HUGEINT) * {scale * 10 ** places})"
+    b = f"CAST(CAST(({den}) AS DECIMAL(38,10)) * 10000000000 AS HUGEINT)"
+    q = f"(CAST(sign({a}) * sign({b}) AS HUGEINT) * ((2 * abs({a}) + abs({b})) // (2 * abs({b}))))"
+    return f"(CASE WHEN ({den}) <> 0 THEN CAST({q} AS DOUBLE) / {10 ** places} END)"
+
+
+def sql_rank_desc(value: str, partition: str) -> str:
+    """SQL for 1 plus the number of rows of the partition with a larger value."""
+    return (f"CAST(CASE WHEN {value} IS NULL THEN 1 ELSE rank() OVER (PARTITION BY {partition} "
+            f"ORDER BY {value} DESC NULLS LAST) END AS INTEGER)")

@@ -105,8 +105,9 @@ def test_calendar_day(spark):
 
 
 def test_calendar_empty_when_first_after_last(spark):
-    b = spark.createDataFrame([(dt.date(2024, 5, 6), dt.date(2024, 5, 5))], "first_day date, last_day date")
-    assert M.build_dim_date(b).count() == 0
+    assert M.build_dim_date(spark, dt.date(2024, 5, 6), dt.date(2024, 5, 5)).count() == 0
+    assert M.build_dim_date(spark, None, None).count() == 0
+    assert M.build_dim_date(spark, dt.date(2024, 2, 28), dt.date(2024, 3, 1)).count() == 3
 
 
 def test_identical_lines_get_two_numbers(spark):
