@@ -3,11 +3,11 @@
 `row_number()` or `ntile()` over a window without `partitionBy` moves every row to
 one task, and a window partitioned by a hot key does the same for that key. Here a
 global sort range-partitions the rows instead, so work spreads evenly whatever the
-key distribution. The sorted partitions are checkpointed to the shared checkpoint
-folder, because range boundaries are sampled and could change if the sort were
-evaluated again; each row's position is then its index inside its partition plus
-the row count of all earlier partitions, taken from a table with one row per
-partition.
+key distribution. Right after the sort each row is tagged with its partition and
+its index inside it, and the tagged rows are written as a table in the session's
+shared work folder: range boundaries are sampled, so the sort must not be
+evaluated twice. A row's position is then its index plus the row count of all
+earlier partitions, taken from a table with one row per partition.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailstar.operators.storage import new_folder
+
 _PART, _SEQ, _START, _TOTAL, _TIE = "_part", "_seq", "_start", "_total", "_tie"
 
 
@@ -27,12 +29,15 @@ def with_ordinal(df: DataFrame, order_by: list[Column], name: str = "ordinal",
     A row id is appended as a last sort key so that many equal rows still spread
     over several partitions. If `total` is given, that column receives the row count.
     """
+    spark = df.sparkSession
     tie = df.withColumn(_TIE, F.monotonically_increasing_id())
-    ranged = tie.orderBy(*order_by, F.col(_TIE)).drop(_TIE).checkpoint(eager=True)
-    tagged = ranged.withColumns({
+    ranged = tie.orderBy(*order_by, F.col(_TIE)).drop(_TIE).withColumns({
         _PART: F.spark_partition_id(),
         _SEQ: F.monotonically_increasing_id(),
     })
+    path = new_folder(spark, "ordinal")
+    ranged.write.parquet(path)
+    tagged = spark.read.parquet(path)
     # One row per non-empty partition: bounded by the partition count, not the data.
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -98,24 +98,40 @@ def location_conflicts(staged: DataFrame) -> DataFrame:
             .where(F.col("pair_count") >= 2))
 
 
-def location_source(staged: DataFrame) -> DataFrame:
-    """Distinct places with their attributes; raises LoadError on a conflicting key."""
-    members = location_members(staged)
+def _check_locations(members: DataFrame) -> None:
     bad = _first_rows(members.where(~F.col("_lo").eqNullSafe(F.col("_hi"))))
     if bad:
         names = "; ".join("/".join(str(r[c]) for c in schemas.LOCATION_KEY) for r in bad)
         raise LoadError(f"place key with more than one market2/region pair: {names}")
-    return members.select(*schemas.LOCATION_KEY, F.col("_lo.market2").alias("market2"),
+
+
+def _location_attrs(members: DataFrame, *extra: str) -> DataFrame:
+    return members.select(*extra, *schemas.LOCATION_KEY, F.col("_lo.market2").alias("market2"),
                           F.col("_lo.region").alias("region"))
 
 
-def product_source(staged: DataFrame) -> DataFrame:
-    """One row per product id from its line with the smallest name, sub-category, category."""
-    src = first_per_key(staged.where(F.col("product_id").isNotNull()), ["product_id"],
-                        ["product_name", "sub_category", "category"])
+def location_source(staged: DataFrame) -> DataFrame:
+    """Distinct places with their attributes; raises LoadError on a conflicting key."""
+    members = location_members(staged)
+    _check_locations(members)
+    return _location_attrs(members)
+
+
+def _product_members(staged: DataFrame) -> DataFrame:
+    return first_per_key(staged.where(F.col("product_id").isNotNull()), ["product_id"],
+                         ["product_name", "sub_category", "category"])
+
+
+def _check_products(src: DataFrame) -> None:
     bad = _first_rows(src.where(F.col("product_name").isNull()).select("product_id"))
     if bad:
         raise LoadError("product without a name: " + ", ".join(r[0] for r in bad))
+
+
+def product_source(staged: DataFrame) -> DataFrame:
+    """One row per product id from its line with the smallest name, sub-category, category."""
+    src = _product_members(staged)
+    _check_products(src)
     return src
 
 
@@ -126,13 +142,17 @@ def customer_source(staged: DataFrame) -> DataFrame:
 
 
 def build_dim_location(staged: DataFrame) -> DataFrame:
-    return assign_keys(location_source(staged), schemas.LOCATION_KEY,
-                       "location_key").select(*schemas.DIM_LOCATION_COLUMNS)
+    """Location dimension with keys; checks conflicts on the keyed (written) rows."""
+    keyed = assign_keys(location_members(staged), schemas.LOCATION_KEY, "location_key")
+    _check_locations(keyed)
+    return _location_attrs(keyed, "location_key").select(*schemas.DIM_LOCATION_COLUMNS)
 
 
 def build_dim_product(staged: DataFrame) -> DataFrame:
-    return assign_keys(product_source(staged), schemas.PRODUCT_KEY,
-                       "product_key").select(*schemas.DIM_PRODUCT_COLUMNS)
+    """Product dimension with keys; checks names on the keyed (written) rows."""
+    keyed = assign_keys(_product_members(staged), schemas.PRODUCT_KEY, "product_key")
+    _check_products(keyed)
+    return keyed.select(*schemas.DIM_PRODUCT_COLUMNS)
 
 
 def build_dim_customer(staged: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ from retailstar.operators import modelling as M
 from retailstar.operators import staging
 from retailstar.operators.storage import (Star, exists, new_folder, read_table, write_fact,
                                           write_table)
-from retailstar.plans.star import LOADED_LINES_CTES, loaded_lines, staged_of, star_of
+from retailstar.plans.star import LOADED_LINES_CTES, concurrently, loaded_lines, staged_of, star_of
 from retailstar.sources import (read_delta, read_extract, read_loaded_customers,
                                 read_loaded_locations, read_loaded_products, table_path)
 
@@ -132,19 +132,27 @@ def apply_batch(spark: SparkSession, star: Star, batch: DataFrame, batch_seq: in
     write_table(staged, f"{out}/staged")
     staged = read_table(spark, f"{out}/staged")
 
-    dim_location = M.upsert(star.dim_location, M.location_source(staged), schemas.LOCATION_KEY,
-                            "location_key", LOCATION_ATTRS)
-    dim_product = M.upsert(star.dim_product, M.product_source(staged), ["product_id"],
-                           "product_key", PRODUCT_ATTRS)
-    dim_customer = M.upsert(star.dim_customer, M.customer_source(staged), ["customer_id"],
-                            "customer_key", CUSTOMER_ATTRS)
-    bounds = M.date_bounds(staged).first()
-    dim_date = M.insert_missing(star.dim_date, M.build_dim_date(spark, *bounds), ["date_key"])
-    for name, df, cols in (("dim_location", dim_location, schemas.DIM_LOCATION_COLUMNS),
-                           ("dim_product", dim_product, schemas.DIM_PRODUCT_COLUMNS),
-                           ("dim_customer", dim_customer, schemas.DIM_CUSTOMER_COLUMNS),
-                           ("dim_date", dim_date, schemas.DIM_DATE_COLUMNS)):
-        write_table(df.select(*cols), f"{out}/{name}")
+    def location():
+        write_table(M.upsert(star.dim_location, M.location_source(staged), schemas.LOCATION_KEY,
+                             "location_key", LOCATION_ATTRS).select(*schemas.DIM_LOCATION_COLUMNS),
+                    f"{out}/dim_location")
+
+    def product():
+        write_table(M.upsert(star.dim_product, M.product_source(staged), ["product_id"],
+                             "product_key", PRODUCT_ATTRS).select(*schemas.DIM_PRODUCT_COLUMNS),
+                    f"{out}/dim_product")
+
+    def customer():
+        write_table(M.upsert(star.dim_customer, M.customer_source(staged), ["customer_id"],
+                             "customer_key", CUSTOMER_ATTRS).select(*schemas.DIM_CUSTOMER_COLUMNS),
+                    f"{out}/dim_customer")
+
+    def calendar():
+        bounds = M.date_bounds(staged).first()
+        days = M.insert_missing(star.dim_date, M.build_dim_date(spark, *bounds), ["date_key"])
+        write_table(days.select(*schemas.DIM_DATE_COLUMNS), f"{out}/dim_date")
+
+    concurrently([location, product, customer, calendar])
     dims = {n: read_table(spark, f"{out}/{n}") for n in
             ("dim_location", "dim_product", "dim_customer", "dim_date")}
 

@@ -14,6 +14,7 @@ tables: keys and line numbers depend only on the data.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,36 @@ from retailstar.sources import read_extract, table_path
 _SESSION_STARS: dict[tuple[str, str], str] = {}
 
 
+def concurrently(tasks: list) -> list:
+    """Run independent Spark actions from parallel threads; results in order.
+
+    Small jobs leave most cores idle, so submitting independent ones together
+    overlaps them. The first error is raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks) or 1) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def _session_id(spark: SparkSession) -> str:
     return spark.sparkContext.applicationId
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores over all cores.
+
+    A large extract already arrives in many splits and is left as it is; a small
+    one (a single file or row group) would otherwise be staged, and every table
+    written from it scanned, by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def stage_to(spark: SparkSession, extract: DataFrame, path: str) -> None:
     """Write the extract classified by staging status: one read, two tables."""
-    write_table(staging.classify(extract).select(
+    write_table(staging.classify(spread(extract)).select(
         *schemas.STAGED_COLUMNS, "order_date_text", "ship_date_text", "reason", staging.STATUS),
         path, [staging.STATUS])
 
@@ -191,7 +215,9 @@ def star_of(spark: SparkSession, source_dir: str) -> Star:
     key = (_session_id(spark), extract_path)
     path = _SESSION_STARS.get(key)
     if path is None or not exists(spark, f"{path}/manifest"):
-        dims = {n: dimension_path_of(spark, source_dir, n) for n in DIMENSIONS}
+        staging_of(spark, source_dir)
+        dims = dict(zip(DIMENSIONS, concurrently(
+            [lambda n=n: dimension_path_of(spark, source_dir, n) for n in DIMENSIONS])))
         path = new_folder(spark, "star")
         build_star(spark, None, path, staging_of(spark, source_dir), dims)
         _SESSION_STARS[key] = path
