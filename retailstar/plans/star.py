@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from retailstar import schemas
 from retailstar.operators import modelling as M
 from retailstar.operators import staging
-from retailstar.operators.storage import (Star, exists, new_folder, read_table,
+from retailstar.operators.storage import (Star, new_folder, read_table,
                                           write_fact, write_table)
 from retailstar.sources import read_extract, table_path
 
-_SESSION_STARS: dict[tuple[str, str], str] = {}
+_SESSION_STARS: dict[tuple[str, str], Star] = {}
 
 
 def concurrently(tasks: list) -> list:
@@ -81,7 +81,7 @@ def staging_of(spark: SparkSession, source_dir: str) -> str:
     extract_path = table_path(source_dir, "store_lines")
     key = (_session_id(spark), extract_path)
     path = _SESSION_STAGING.get(key)
-    if path is None or not exists(spark, path):
+    if path is None:
         path = new_folder(spark, "staging")
         stage_to(spark, read_extract(spark, extract_path), path)
         _SESSION_STAGING[key] = path
@@ -202,7 +202,7 @@ def dimension_path_of(spark: SparkSession, source_dir: str, name: str) -> str:
     """
     key = (_session_id(spark), table_path(source_dir, "store_lines"), name)
     path = _SESSION_DIMENSIONS.get(key)
-    if path is None or not exists(spark, path):
+    if path is None:
         path = new_folder(spark, name)
         write_dimension(spark, staged_of(spark, source_dir), name, path)
         _SESSION_DIMENSIONS[key] = path
@@ -210,18 +210,21 @@ def dimension_path_of(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def star_of(spark: SparkSession, source_dir: str) -> Star:
-    """The star loaded from `<source_dir>/store_lines.parquet`, built once per session."""
+    """The star loaded from `<source_dir>/store_lines.parquet`, built once per session.
+
+    A written star never changes, so the opened tables are kept for the session.
+    """
     extract_path = table_path(source_dir, "store_lines")
     key = (_session_id(spark), extract_path)
-    path = _SESSION_STARS.get(key)
-    if path is None or not exists(spark, f"{path}/manifest"):
+    star = _SESSION_STARS.get(key)
+    if star is None:
         staging_of(spark, source_dir)
         dims = dict(zip(DIMENSIONS, concurrently(
             [lambda n=n: dimension_path_of(spark, source_dir, n) for n in DIMENSIONS])))
         path = new_folder(spark, "star")
-        build_star(spark, None, path, staging_of(spark, source_dir), dims)
-        _SESSION_STARS[key] = path
-    return open_star(spark, path)
+        star = build_star(spark, None, path, staging_of(spark, source_dir), dims)
+        _SESSION_STARS[key] = star
+    return star
 
 
 # ---------------------------------------------------------------- loaded lines
