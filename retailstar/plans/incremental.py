@@ -167,7 +167,12 @@ def apply_batch(spark: SparkSession, star: Star, batch: DataFrame, batch_seq: in
                          "ship_date", "left_semi"))
     resolved = M.resolve_fact(on_calendar, dims["dim_location"], dims["dim_product"],
                               dims["dim_customer"])
+    # The fact grows with every batch: narrow it to this batch's orders first, by a
+    # broadcast semi join when they are few enough, so only those lines shuffle.
     known = star.fact.select("order_id", "line_num")
+    orders = staged.select("order_id").distinct()
+    if orders.count() <= M.broadcast_limit(spark):
+        known = known.join(F.broadcast(orders), "order_id", "left_semi")
     fresh = resolved.join(known, ["order_id", "line_num"], "left_anti")
     write_fact(fresh, f"{state}/fact_batches/batch_seq={batch_seq}/attempt={attempt}")
     done = spark.createDataFrame([(batch_seq, attempt, time.time_ns())],

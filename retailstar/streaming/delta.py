@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from retailstar import schemas
 from retailstar.functions.dates import parse_date_text
 from retailstar.functions.numeric import as_double, exact_sum
+from retailstar.operators.modelling import broadcast_limit
 from retailstar.operators.storage import exists, new_folder, read_table
 from retailstar.sources import read_delta_stream
 
@@ -75,9 +76,17 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 
 
 def _unseen(new: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Rows of `new` whose 27 extract columns match no row of `seen` (NULLs equal)."""
+    """Rows of `new` whose 27 extract columns match no row of `seen` (NULLs equal).
+
+    `seen` grows with the stream, so it is first narrowed to the row ids of this
+    micro-batch by a broadcast semi join when those ids are few enough; only the
+    narrowed rows are shuffled for the null-safe anti join.
+    """
     if seen is None:
         return new
+    ids = new.select("row_id").distinct()
+    if ids.count() <= broadcast_limit(new.sparkSession):
+        seen = seen.join(F.broadcast(ids), "row_id", "left_semi")
     s = seen.select(*[F.col(c).alias(f"_s_{c}") for c in KEY])
     cond = [new[c].eqNullSafe(s[f"_s_{c}"]) for c in KEY]
     return new.join(s, cond, "left_anti")
