@@ -165,28 +165,41 @@ def dq_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One report of the cleaning checks: rows in, staged, set aside, repeated,
-    invalid, loss-making, loaded and dropped."""
+    invalid, loss-making, loaded and dropped.
+
+    Each metric is a one-row aggregate; differences are sums over a union of +1 and
+    -1 rows, so no step joins or collects.
+    """
     star = star_of(spark, source_dir)
     extract = _extract(spark, source_dir)
     staged = staged_of(spark, source_dir)
-    inputs = extract.agg(F.count(F.lit(1)).alias("input_rows"))
-    distinct = extract.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    st = staged.agg(F.count(F.lit(1)).alias("staged_rows"),
-                    F.count_if(F.col("quantity") < 0).alias("negative_quantity"),
-                    F.count_if(F.col("ship_date") < F.col("order_date")).alias("negative_delivery_time"),
-                    F.count_if(F.col("profit") < 0).alias("loss_lines"))
-    loaded = star.fact.agg(F.count(F.lit(1)).alias("loaded_rows"))
-    # Each input is a one-row aggregate, so joining them is a join of single rows.
-    one = inputs.join(distinct).join(st).join(loaded)
-    metrics = one.select(
-        "input_rows", "staged_rows",
-        (F.col("input_rows") - F.col("staged_rows")).alias("quarantined_rows"),
-        (F.col("input_rows") - F.col("distinct_rows")).alias("surplus_repeats"),
-        "negative_quantity", "negative_delivery_time", "loss_lines", "loaded_rows",
-        (F.col("staged_rows") - F.col("loaded_rows")).alias("dropped_rows"))
-    names = metrics.columns
-    return metrics.unpivot([], names, "metric", "value").select(
-        "metric", F.col("value").cast("long"))
+    quarantined = read_quarantine(spark, staging_of(spark, source_dir))
+    ones = F.lit(1).cast("long")
+
+    def count(df: DataFrame, metric: str, where=None) -> DataFrame:
+        rows = df if where is None else df.where(where)
+        return rows.agg(F.lit(metric).alias("metric"), F.count(F.lit(1)).alias("value"))
+
+    def difference(plus: DataFrame, minus: DataFrame, metric: str) -> DataFrame:
+        signed = plus.select(ones.alias("v")).unionByName(minus.select((-ones).alias("v")))
+        return signed.agg(F.lit(metric).alias("metric"),
+                          F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("value"))
+
+    parts = [
+        count(extract, "input_rows"),
+        count(staged, "staged_rows"),
+        count(quarantined, "quarantined_rows"),
+        difference(extract, extract.distinct(), "surplus_repeats"),
+        count(staged, "negative_quantity", F.col("quantity") < 0),
+        count(staged, "negative_delivery_time", F.col("ship_date") < F.col("order_date")),
+        count(staged, "loss_lines", F.col("profit") < 0),
+        count(star.fact, "loaded_rows"),
+        difference(staged, star.fact, "dropped_rows"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -34,6 +34,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monthly_sales_trend": reports.monthly_sales_trend,
     "discount_band_profitability": reports.discount_band_profitability,
     "ship_mode_delivery_profile": reports.ship_mode_delivery_profile,
+    "order_priority_delivery": reports.order_priority_delivery,
+    "shipping_cost_share": reports.shipping_cost_share,
+    "segment_category_margin": reports.segment_category_margin,
     "rfm_scores": customers.rfm_scores,
     "rfm_segment_profile": customers.rfm_segment_profile,
     "rfm_segment_share": customers.rfm_segment_share,

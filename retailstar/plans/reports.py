@@ -152,6 +152,53 @@ def late_shipment_report(spark: SparkSession, source_dir: str, late_days: int =
             .withColumn("issue", issue))
 
 
+def order_priority_delivery(spark: SparkSession, source_dir: str,
+                            late_days: int = 30) -> DataFrame:
+    """Delivery per order priority and shipping mode: lines, average days, and the
+    percentages shipped more than `late_days` late or before the order.
+
+    Order priority is loaded into the fact but no original report looks at it;
+    this shows whether critical orders actually ship faster.
+    """
+    star = star_of(spark, source_dir)
+    per = (lines(star, "order_priority", "ship_mode", "delivery_time")
+           .groupBy("order_priority", "ship_mode")
+           .agg(F.count(F.lit(1)).alias("line_count"),
+                F.sum("delivery_time").alias("t"), F.count("delivery_time").alias("tn"),
+                F.count_if(F.col("delivery_time") > late_days).alias("late"),
+                F.count_if(F.col("delivery_time") < 0).alias("early")))
+    return per.select("order_priority", "ship_mode", "line_count",
+                      rounded_avg("t", "tn", 2).alias("avg_delivery_time"),
+                      percentage("late", "line_count").alias("late_pct"),
+                      percentage("early", "line_count").alias("early_pct"))
+
+
+def shipping_cost_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight charged as a percentage of sales per market, shipping mode and year."""
+    star = star_of(spark, source_dir)
+    per = (lines(star, "market", "ship_mode", "order_year", "shipping_cost", "sales")
+           .groupBy("market", "ship_mode", "order_year")
+           .agg(exact_sum("shipping_cost").alias("c"), exact_sum("sales").alias("s")))
+    return per.select("market", "ship_mode", "order_year",
+                      as_double("c").alias("total_shipping_cost"),
+                      as_double("s").alias("total_sales"),
+                      percentage("c", "s").alias("shipping_cost_pct"))
+
+
+def segment_category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, customers, sales, profit and margin per customer segment and product
+    category: the customer-segment question the original report raises."""
+    star = star_of(spark, source_dir)
+    per = (lines(star, "segment", "category", "customer_id", "sales", "profit")
+           .groupBy("segment", "category")
+           .agg(F.count(F.lit(1)).alias("line_count"),
+                F.count_distinct("customer_id").alias("customer_count"),
+                exact_sum("sales").alias("s"), F.sum("profit").alias("p")))
+    return per.select("segment", "category", "line_count", "customer_count",
+                      as_double("s").alias("total_sales"), as_double("p").alias("total_profit"),
+                      percentage("p", "s").alias("margin_pct"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _W = "WITH " + LOADED_LINES_CTES
@@ -218,3 +265,25 @@ LATE_SHIPMENT_REPORT_SQL = _W + """
 SELECT order_id, line_num, customer_id, ship_mode, order_date, ship_date, delivery_time,
   CASE WHEN delivery_time < 0 THEN 'shipped_before_order' ELSE 'very_late' END AS issue
 FROM loaded WHERE delivery_time < 0 OR delivery_time > 30"""
+
+ORDER_PRIORITY_DELIVERY_SQL = _W + """
+SELECT order_priority, ship_mode, count(*) AS line_count,
+  """ + sql_ratio("sum(delivery_time)", "count(delivery_time)", 2) + """ AS avg_delivery_time,
+  """ + sql_ratio("count(*) FILTER (WHERE delivery_time > 30)", "count(*)", 2, 100) + """ AS late_pct,
+  """ + sql_ratio("count(*) FILTER (WHERE delivery_time < 0)", "count(*)", 2, 100) + """ AS early_pct
+FROM loaded GROUP BY order_priority, ship_mode"""
+
+SHIPPING_COST_SHARE_SQL = _W + """
+SELECT market, ship_mode, order_year,
+  CAST(sum(CAST(shipping_cost AS DECIMAL(28,10))) AS DOUBLE) AS total_shipping_cost,
+  CAST(sum(CAST(sales AS DECIMAL(28,10))) AS DOUBLE) AS total_sales,
+  """ + sql_ratio("sum(CAST(shipping_cost AS DECIMAL(28,10)))",
+                  "sum(CAST(sales AS DECIMAL(28,10)))", 2, 100) + """ AS shipping_cost_pct
+FROM loaded GROUP BY market, ship_mode, order_year"""
+
+SEGMENT_CATEGORY_MARGIN_SQL = _W + """
+SELECT segment, category, count(*) AS line_count, count(DISTINCT customer_id) AS customer_count,
+  CAST(sum(CAST(sales AS DECIMAL(28,10))) AS DOUBLE) AS total_sales,
+  CAST(sum(profit) AS DOUBLE) AS total_profit,
+  """ + sql_ratio("sum(profit)", "sum(CAST(sales AS DECIMAL(28,10)))", 2, 100) + """ AS margin_pct
+FROM loaded GROUP BY segment, category"""
