@@ -75,7 +75,9 @@ def scan_fact(spark: SparkSession, path: str, start: dt.date, end: dt.date) -> D
 
 @dataclass(frozen=True)
 class Star:
-    """The five warehouse tables and their sizes."""
+    """The five warehouse tables and load statistics: dimension row counts
+    (`dim_location`, `dim_product`, `dim_customer`), the calendar bounds
+    (`first_day`, `last_day`) and `latest_order_date`."""
 
     path: str
     dim_location: DataFrame
@@ -83,7 +85,7 @@ class Star:
     dim_customer: DataFrame
     dim_date: DataFrame
     fact: DataFrame
-    sizes: dict
+    stats: dict
 
     @property
     def spark(self) -> SparkSession:

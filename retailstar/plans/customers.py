@@ -58,7 +58,7 @@ def rfm_segment(r: Column, f: Column, m: Column) -> Column:
 
 def latest_order_date(star: Star):
     """The latest order date of all loaded lines (one scalar), recorded at load time."""
-    latest = star.sizes.get("latest_order_date")
+    latest = star.stats.get("latest_order_date")
     if latest is None:
         latest = star.fact.agg(F.max("order_date")).first()[0]
     return latest
@@ -73,7 +73,7 @@ def customer_totals(star: Star) -> DataFrame:
                 exact_sum("sales").alias("_sales"),
                 F.sum("profit").alias("_profit")))
     ids = star.dim_customer.select("customer_key", "customer_id", "customer_name", "segment")
-    return (join_dimension(per, ids, "customer_key", rows=star.sizes["dim_customer"])
+    return (join_dimension(per, ids, "customer_key", rows=star.stats["dim_customer"])
             .withColumns({"total_sales": as_double("_sales"),
                           "total_profit": as_double("_profit")})
             .drop("_sales", "_profit"))
@@ -197,7 +197,7 @@ def monthly_churn(spark: SparkSession, source_dir: str, grace_months: int = 3) -
     star = star_of(spark, source_dir)
     k = star.dim_date.agg(F.max("month")).first()[0]
     loc = star.dim_location.select("location_key", "market")
-    per = (join_dimension(star.fact, loc, "location_key", rows=star.sizes["dim_location"])
+    per = (join_dimension(star.fact, loc, "location_key", rows=star.stats["dim_location"])
            .select("market", F.month("order_date").alias("month_joined"), "customer_key")
            .groupBy("market", "month_joined")
            .agg(F.count_distinct("customer_key").alias("total_user_count")))
@@ -217,7 +217,7 @@ def monthly_churn_by_last_activity(spark: SparkSession, source_dir: str,
     star = star_of(spark, source_dir)
     latest = latest_order_date(star)
     loc = star.dim_location.select("location_key", "market")
-    per = (join_dimension(star.fact, loc, "location_key", rows=star.sizes["dim_location"])
+    per = (join_dimension(star.fact, loc, "location_key", rows=star.stats["dim_location"])
            .groupBy("market", "customer_key")
            .agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")))
     gone = months_between_starts(F.lit(latest), F.col("last")) > grace_months

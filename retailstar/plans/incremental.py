@@ -110,12 +110,12 @@ def _current_star(spark: SparkSession, base: Star, state: str,
     fact = base.fact.unionByName(batches)
     dims = {n: read_table(spark, f"{last}/{n}") for n in
             ("dim_location", "dim_product", "dim_customer", "dim_date")}
-    sizes = dict(base.sizes, dim_location=dims["dim_location"].count(),
+    stats = dict(base.stats, dim_location=dims["dim_location"].count(),
                  dim_product=dims["dim_product"].count(),
                  dim_customer=dims["dim_customer"].count(),
                  latest_order_date=fact.agg(F.max("order_date")).first()[0])
     return Star(base.path, dims["dim_location"], dims["dim_product"], dims["dim_customer"],
-                dims["dim_date"], fact, sizes)
+                dims["dim_date"], fact, stats)
 
 
 def apply_batch(spark: SparkSession, star: Star, batch: DataFrame, batch_seq: int,

@@ -124,7 +124,7 @@ def churn_propensity_of(star: Star, horizon_months: int = 6) -> DataFrame:
         "customer_key", *FEATURES,
         vector_to_array("probability")[1].alias("churn_probability"))
     ids = star.dim_customer.select("customer_key", "customer_id")
-    return (join_dimension(scored, ids, "customer_key", rows=star.sizes["dim_customer"])
+    return (join_dimension(scored, ids, "customer_key", rows=star.stats["dim_customer"])
             .select("customer_id", "recency_days", "line_count", "total_sales",
                     "churn_probability"))
 
@@ -185,7 +185,7 @@ def forecast_backtest_error(star: Star, holdout: int = 6) -> DataFrame:
         F.add_months(F.lit(cut), -(holdout - 1))).first()[0]
     visible = Star(star.path, star.dim_location, star.dim_product, star.dim_customer,
                    star.dim_date, star.fact.where(F.col("order_date") < F.lit(first_hidden)),
-                   star.sizes)
+                   star.stats)
     fc = monthly_sales_forecast_of(visible, holdout)
     actual = (lines(star, "market", "order_date", "sales")
               .where(F.col("order_date") >= F.lit(first_hidden))

@@ -63,7 +63,7 @@ def product_year_performance(spark: SparkSession, source_dir: str) -> DataFrame:
                 F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
                 exact_sum("sales").alias("s"), F.sum("profit").alias("p")))
     prod = star.dim_product.select("product_key", "product_id", "sub_category")
-    named = join_dimension(per, prod, "product_key", rows=star.sizes["dim_product"])
+    named = join_dimension(per, prod, "product_key", rows=star.stats["dim_product"])
     return named.select("product_id", "order_year", "sub_category", "line_count",
                         "total_quantity", as_double("s").alias("total_sales"),
                         as_double("p").alias("total_profit"),

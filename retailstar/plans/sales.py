@@ -77,8 +77,9 @@ def market_growth_of(star: Star, chronological: bool = False) -> DataFrame:
     if chronological:
         by_year = [F.col("order_year")]
         return _growth_rows(totals, by_year, by_year)
-    return _growth_rows(totals, [F.col("sales_total").asc(), F.col("order_year")],
-                        [F.col("profit_total").asc(), F.col("order_year")])
+    # A NULL total (no non-NULL amounts) is not a smaller total: it sorts last.
+    return _growth_rows(totals, [F.col("sales_total").asc_nulls_last(), F.col("order_year")],
+                        [F.col("profit_total").asc_nulls_last(), F.col("order_year")])
 
 
 def market_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -292,8 +293,8 @@ t AS (SELECT market, order_year, sum(CAST(sales AS DECIMAL(28,10))) AS s, sum(pr
 
 MARKET_GROWTH_SQL = _MARKET_YEAR_SQL + """,
 g AS (SELECT market, order_year, s, p,
-        lag(s) OVER (PARTITION BY market ORDER BY s, order_year) AS ps,
-        lag(p) OVER (PARTITION BY market ORDER BY p, order_year) AS pp FROM t),
+        lag(s) OVER (PARTITION BY market ORDER BY s ASC NULLS LAST, order_year) AS ps,
+        lag(p) OVER (PARTITION BY market ORDER BY p ASC NULLS LAST, order_year) AS pp FROM t),
 r AS (SELECT market, order_year AS selling_year,
         """ + sql_ratio("s - ps", "ps", 2, 100) + """ AS yoy_sales_growth,
         """ + sql_ratio("p - pp", "pp", 2, 100) + """ AS yoy_profit_growth

@@ -185,7 +185,7 @@ def open_star(spark: SparkSession, path: str) -> Star:
         dim_customer=read_table(spark, m["dim_customer_path"]),
         dim_date=read_table(spark, m["dim_date_path"]),
         fact=read_table(spark, f"{path}/fact_sales"),
-        sizes={"dim_location": m["location"], "dim_product": m["product"],
+        stats={"dim_location": m["location"], "dim_product": m["product"],
                "dim_customer": m["customer"], "first_day": m["first_day"],
                "last_day": m["last_day"], "latest_order_date": m["latest_order_date"]},
     )
@@ -244,13 +244,13 @@ def lines(star: Star, *columns: str) -> DataFrame:
     out = star.fact
     if any(c in LOCATION_ATTRS for c in wanted):
         loc = star.dim_location.select("location_key", *[c for c in LOCATION_ATTRS if c in wanted])
-        out = M.join_dimension(out, loc, "location_key", rows=star.sizes["dim_location"])
+        out = M.join_dimension(out, loc, "location_key", rows=star.stats["dim_location"])
     if any(c in PRODUCT_ATTRS for c in wanted):
         prod = star.dim_product.select("product_key", *[c for c in PRODUCT_ATTRS if c in wanted])
-        out = M.join_dimension(out, prod, "product_key", rows=star.sizes["dim_product"])
+        out = M.join_dimension(out, prod, "product_key", rows=star.stats["dim_product"])
     if any(c in CUSTOMER_ATTRS for c in wanted):
         cust = star.dim_customer.select("customer_key", *[c for c in CUSTOMER_ATTRS if c in wanted])
-        out = M.join_dimension(out, cust, "customer_key", rows=star.sizes["dim_customer"])
+        out = M.join_dimension(out, cust, "customer_key", rows=star.stats["dim_customer"])
     return out.select(*wanted)
 
 
@@ -276,7 +276,7 @@ def fact_date_range_scan(spark: SparkSession, source_dir: str,
     star = star_of(spark, source_dir)
     fact = scan_fact(spark, f"{star.path}/fact_sales", start, end)
     ranged = Star(star.path, star.dim_location, star.dim_product, star.dim_customer,
-                  star.dim_date, fact, star.sizes)
+                  star.dim_date, fact, star.stats)
     return loaded_lines(ranged)
 
 
