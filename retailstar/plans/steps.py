@@ -14,7 +14,7 @@ from retailstar import schemas
 from retailstar.operators import modelling as M
 from retailstar.operators import staging
 from retailstar.operators.storage import new_folder, read_table, write_table
-from retailstar.plans.star import LOADED_LINES_CTES, STAGED_LINES_CTES, staged_of
+from retailstar.plans.star import LOADED_LINES_CTES, STAGED_LINES_CTES, sql_date, staged_of
 from retailstar.sources import read_extract, read_loaded_customers, table_path
 
 
@@ -87,16 +87,30 @@ SURROGATE_KEYS_SQL = _W + """
 SELECT row_number() OVER (ORDER BY customer_id) AS customer_key, customer_id
 FROM (SELECT DISTINCT customer_id FROM staged WHERE customer_id IS NOT NULL)"""
 
-ORDER_LINE_NUMBERS_SQL = _W + """
-SELECT row_number() OVER (ORDER BY order_id, product_id NULLS LAST, quantity NULLS LAST,
-         profit NULLS LAST, sales NULLS LAST, """ + ", ".join(
+ORDER_LINE_NUMBERS_SQL = "WITH " + STAGED_LINES_CTES + """,
+ordered AS (
+  SELECT *, row_number() OVER (ORDER BY order_id, product_id NULLS LAST, quantity NULLS LAST,
+           profit NULLS LAST, sales NULLS LAST, """ + ", ".join(
     c + " NULLS LAST" for c in schemas.STAGED_COLUMNS
-    if c not in ("order_id", "product_id", "quantity", "profit", "sales")) + """) AS fact_key,
-  order_id, line_num, row_id, product_id, quantity, profit, sales
-FROM numbered"""
+    if c not in ("order_id", "product_id", "quantity", "profit", "sales")) + """) AS fact_key
+  FROM staged)
+SELECT fact_key, order_id,
+  CAST(fact_key - min(fact_key) OVER (PARTITION BY order_id) + 1 AS INTEGER) AS line_num,
+  row_id, product_id, quantity, profit, sales
+FROM ordered"""
 
 TABLE_ADD_COLUMNS_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS segment FROM loaded_customers"
 
 STAGE_DELIVERY_TIME_SQL = "WITH " + STAGED_LINES_CTES + """
 SELECT row_id, order_id, order_date, ship_date, CAST(ship_date - order_date AS INTEGER) AS delivery_time
 FROM classified"""
+
+STAGE_INGEST_SQL = "SELECT * FROM store_lines"
+
+STAGE_DROP_COLUMNS_SQL = "SELECT * EXCLUDE (weeknum) FROM store_lines"
+
+STAGE_RETYPE_DATES_SQL = ("SELECT * REPLACE (" + sql_date("order_date") + " AS order_date, "
+                          + sql_date("ship_date") + " AS ship_date) FROM store_lines")
+
+TABLE_WRITE_READ_SQL = ("WITH " + STAGED_LINES_CTES + "\nSELECT "
+                        + ", ".join(schemas.STAGED_COLUMNS) + " FROM staged")

@@ -3,10 +3,10 @@
 import pytest
 
 import oracle
-from retailstar.plans import customers, incremental, quality, reports, sales, star
+from retailstar.plans import customers, incremental, quality, reports, sales, star, steps
 from retailstar.streaming import jobs
 
-MODULES = [star, sales, customers, quality, incremental, reports, jobs]
+MODULES = [star, sales, customers, quality, incremental, reports, jobs, steps]
 
 
 def _cases():
