@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from retailstar import schemas
 from retailstar.functions.dates import calendar_columns, date_key
 from retailstar.functions.ordering import with_ordinal
+from retailstar.operators.storage import new_folder
 
 
 class LoadError(ValueError):
@@ -198,10 +199,16 @@ def upsert(target: DataFrame, source: DataFrame, key: list[str], key_col: str,
         *[F.when(F.col("_in_s"), F.col(f"_s_{a}")).otherwise(F.col(a)).alias(a) for a in attrs],
         F.col("_in_t").isNotNull().alias("_known"),
     )
-    top = target.agg(F.max(key_col)).first()[0] or 0
+    # Materialise the merge once: it feeds both the known and the new members.
+    path = new_folder(target.sparkSession, "upsert")
+    merged.write.parquet(path)
+    merged = target.sparkSession.read.parquet(path)
     known = merged.where("_known").drop("_known")
-    new = assign_keys(merged.where(~F.col("_known")).drop("_known", key_col), key, key_col,
-                      offset=top)
+    fresh = merged.where(~F.col("_known")).drop("_known", key_col)
+    if fresh.isEmpty():
+        return known
+    top = target.agg(F.max(key_col)).first()[0] or 0
+    new = assign_keys(fresh, key, key_col, offset=top)
     return known.unionByName(new.select(*known.columns))
 
 

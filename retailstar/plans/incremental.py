@@ -91,35 +91,47 @@ def location_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _manifest(spark: SparkSession, state: str) -> list[tuple[int, str]]:
     """(batch_seq, attempt) of every completed application, in the order applied."""
+    return [(r["batch_seq"], r["attempt"]) for r in _entries(spark, state)]
+
+
+def _entries(spark: SparkSession, state: str) -> list:
+    """Manifest rows of every completed application, in the order applied."""
     if not exists(spark, f"{state}/manifest"):
         return []
-    rows = read_table(spark, f"{state}/manifest").select("batch_seq", "attempt", "applied_ns")
-    return [(r[0], r[1]) for r in sorted(rows.collect(), key=lambda r: r[2])]
+    rows = read_table(spark, f"{state}/manifest").drop("entry").collect()
+    return sorted(rows, key=lambda r: r["applied_ns"])
 
 
 def _current_star(spark: SparkSession, base: Star, state: str,
                   applied: list[tuple[int, str]]) -> Star:
-    """The star after the applied batches: latest dimensions, base plus batch facts."""
+    """The star after the applied batches: latest dimensions, base plus batch facts.
+
+    Dimension sizes, the latest order date and the largest fact key come from the
+    manifest entry of the last application, so no fact scan is needed.
+    """
     if not applied:
         return base
+    entries = {r["attempt"]: r for r in _entries(spark, state)}
     seq, attempt = applied[-1]
-    last = f"{state}/batch={seq}/{attempt}"
+    last = entries[attempt]
+    folder = f"{state}/batch={seq}/{attempt}"
     attempts = [a for _, a in applied]
-    batches = (read_table(spark, f"{state}/fact_batches")
-               .where(F.col("attempt").isin(attempts)).drop("batch_seq", "attempt"))
-    fact = base.fact.unionByName(batches)
-    dims = {n: read_table(spark, f"{last}/{n}") for n in
+    fact = base.fact
+    if exists(spark, f"{state}/fact_batches"):
+        batches = (read_table(spark, f"{state}/fact_batches")
+                   .where(F.col("attempt").isin(attempts)).drop("batch_seq", "attempt"))
+        fact = fact.unionByName(batches)
+    dims = {n: read_table(spark, f"{folder}/{n}") for n in
             ("dim_location", "dim_product", "dim_customer", "dim_date")}
-    stats = dict(base.stats, dim_location=dims["dim_location"].count(),
-                 dim_product=dims["dim_product"].count(),
-                 dim_customer=dims["dim_customer"].count(),
-                 latest_order_date=fact.agg(F.max("order_date")).first()[0])
+    stats = dict(base.stats, dim_location=last["dim_location"], dim_product=last["dim_product"],
+                 dim_customer=last["dim_customer"], latest_order_date=last["latest_order_date"],
+                 max_fact_key=last["max_fact_key"])
     return Star(base.path, dims["dim_location"], dims["dim_product"], dims["dim_customer"],
                 dims["dim_date"], fact, stats)
 
 
 def apply_batch(spark: SparkSession, star: Star, batch: DataFrame, batch_seq: int,
-                state: str) -> None:
+                state: str) -> Star:
     """Apply one extract batch to `star`, writing its results under `state`.
 
     Every application writes to folders of its own attempt and is recorded in the
@@ -156,7 +168,7 @@ def apply_batch(spark: SparkSession, star: Star, batch: DataFrame, batch_seq: in
     dims = {n: read_table(spark, f"{out}/{n}") for n in
             ("dim_location", "dim_product", "dim_customer", "dim_date")}
 
-    top = star.fact.agg(F.max("fact_key")).first()[0] or 0
+    top = star.stats.get("max_fact_key") or 0
     numbered = M.number_lines(staged, offset=top)
     # Dates resolve when both days are in the calendar, which may have gaps.
     days = dims["dim_date"].select(F.col("full_date"))
@@ -174,23 +186,36 @@ def apply_batch(spark: SparkSession, star: Star, batch: DataFrame, batch_seq: in
     if orders.count() <= M.broadcast_limit(spark):
         known = known.join(F.broadcast(orders), "order_id", "left_semi")
     fresh = resolved.join(known, ["order_id", "line_num"], "left_anti")
-    write_fact(fresh, f"{state}/fact_batches/batch_seq={batch_seq}/attempt={attempt}")
-    done = spark.createDataFrame([(batch_seq, attempt, time.time_ns())],
-                                 "batch_seq int, attempt string, applied_ns long")
+    written = f"{state}/fact_batches/batch_seq={batch_seq}/attempt={attempt}"
+    write_fact(fresh, written)
+    # Statistics of the star after this batch, carried forward in the manifest.
+    added = (read_table(spark, written).agg(F.max("order_date"), F.max("fact_key")).first()
+             if exists(spark, written) else (None, None))
+    latest = max([d for d in (star.stats.get("latest_order_date"), added[0]) if d], default=None)
+    sizes = [dims[n].count() for n in ("dim_location", "dim_product", "dim_customer")]
+    done = spark.createDataFrame(
+        [(batch_seq, attempt, time.time_ns(), *sizes, latest, max(top, added[1] or 0))],
+        "batch_seq int, attempt string, applied_ns long, dim_location long, dim_product long, "
+        "dim_customer long, latest_order_date date, max_fact_key long")
     write_table(done, f"{state}/manifest/entry={attempt}")
+    stats = dict(star.stats, dim_location=sizes[0], dim_product=sizes[1], dim_customer=sizes[2],
+                 latest_order_date=latest, max_fact_key=max(top, added[1] or 0))
+    fact = star.fact.unionByName(read_table(spark, written)) if exists(spark, written) else star.fact
+    return Star(star.path, dims["dim_location"], dims["dim_product"], dims["dim_customer"],
+                dims["dim_date"], fact, stats)
 
 
 def load_batches(spark: SparkSession, base: Star, delta: DataFrame, state: str) -> Star:
     """Apply every batch of `delta` after the last one in the state's manifest."""
     applied = _manifest(spark, state)
+    star = _current_star(spark, base, state, applied)
+    done = max((b for b, _ in applied), default=None)
     batches = sorted(r[0] for r in delta.select("batch_seq").distinct().collect())
     for seq in batches:
-        if applied and seq <= max(b for b, _ in applied):
+        if done is not None and seq <= done:
             continue
-        star = _current_star(spark, base, state, applied)
-        apply_batch(spark, star, delta.where(F.col("batch_seq") == seq), seq, state)
-        applied = _manifest(spark, state)
-    return _current_star(spark, base, state, applied)
+        star = apply_batch(spark, star, delta.where(F.col("batch_seq") == seq), seq, state)
+    return star
 
 
 _SESSION_STATES: dict[tuple[str, str], str] = {}

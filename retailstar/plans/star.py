@@ -146,8 +146,8 @@ def build_star(spark: SparkSession, extract: DataFrame | None, path: str,
     else:
         fact = spark.createDataFrame([], _empty_fact_schema(spark))
     write_fact(fact, f"{path}/fact_sales")
-    latest = read_table(spark, f"{path}/fact_sales").agg(F.max("order_date")).first()[0]
-    _write_manifest(spark, path, sizes, paths, first_day, last_day, latest)
+    tops = read_table(spark, f"{path}/fact_sales").agg(F.max("order_date"), F.max("fact_key")).first()
+    _write_manifest(spark, path, sizes, paths, first_day, last_day, tops[0], tops[1])
     return open_star(spark, path)
 
 
@@ -166,11 +166,14 @@ def _empty_fact_schema(spark: SparkSession):
 
 def _write_manifest(spark: SparkSession, path: str, sizes: M.DimensionSizes,
                     paths: dict[str, str], first_day: dt.date | None,
-                    last_day: dt.date | None, latest: dt.date | None) -> None:
+                    last_day: dt.date | None, latest: dt.date | None,
+                    max_fact_key: int | None) -> None:
     row = [(sizes.location, sizes.product, sizes.customer, first_day, last_day, latest,
+            max_fact_key or 0,
             *[paths[n] for n in DIMENSIONS])]
     df = spark.createDataFrame(row, "location long, product long, customer long, "
                                     "first_day date, last_day date, latest_order_date date, "
+                                    "max_fact_key long, "
                                + ", ".join(f"{n}_path string" for n in DIMENSIONS))
     write_table(df.coalesce(1), f"{path}/manifest")
 
@@ -187,7 +190,8 @@ def open_star(spark: SparkSession, path: str) -> Star:
         fact=read_table(spark, f"{path}/fact_sales"),
         stats={"dim_location": m["location"], "dim_product": m["product"],
                "dim_customer": m["customer"], "first_day": m["first_day"],
-               "last_day": m["last_day"], "latest_order_date": m["latest_order_date"]},
+               "last_day": m["last_day"], "latest_order_date": m["latest_order_date"],
+               "max_fact_key": m["max_fact_key"]},
     )
 
 
