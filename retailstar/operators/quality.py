@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions.ordering import with_ordinal
+from retailstar.operators.parallel import concurrently
 
 
 def _sql_string(s: str) -> str:
@@ -87,10 +88,10 @@ def flag_outliers(df: DataFrame, columns: list[str], keep: list[str], k: float =
                   approximate: bool = False) -> DataFrame:
     """Every row of `df` with one `<column>_outlier` flag per column; keeps all rows."""
     quantile = approx_quantiles if approximate else exact_quantiles
-    flags = {}
-    for c in columns:
-        q1, q3 = quantile(df, c, [0.25, 0.75])
-        flags[f"{c}_outlier"] = fence_flag(F.col(c), q1, q3, k)
+    # The columns' quartiles are independent jobs: compute them together.
+    quartiles = concurrently([lambda c=c: quantile(df, c, [0.25, 0.75]) for c in columns])
+    flags = {f"{c}_outlier": fence_flag(F.col(c), q1, q3, k)
+             for c, (q1, q3) in zip(columns, quartiles)}
     return df.select(*keep, *[v.alias(n) for n, v in flags.items()])
 
 

@@ -24,7 +24,8 @@ from retailstar.functions.dates import months_between_starts
 from retailstar.functions.numeric import as_double, exact_sum, percentage, rounded_avg
 from retailstar.functions.ordering import with_buckets
 from retailstar.operators.modelling import join_dimension
-from retailstar.operators.storage import Star
+from retailstar.operators.parallel import concurrently
+from retailstar.operators.storage import Star, new_folder
 from retailstar.plans.star import LOADED_LINES_CTES, sql_ratio, star_of
 
 # RFM segment rules, applied in order; the first rule met names the segment.
@@ -90,17 +91,29 @@ def rfm_of(star: Star, high_is_best: bool = False) -> DataFrame:
     report; with `high_is_best` they are ordered smallest first and score 5.
     """
     latest = latest_order_date(star)
-    base = customer_totals(star).select(
+    spark = star.spark
+    path = new_folder(spark, "rfm-base")
+    customer_totals(star).select(
         "customer_id",
         F.datediff(F.lit(latest), F.col("last_order_date")).alias("recency_days"),
-        "line_count", "total_sales")
+        "line_count", "total_sales").write.parquet(path)
+    base = spark.read.parquet(path)
     tie = F.col("customer_id").asc()
     f_order = F.col("line_count").asc() if high_is_best else F.col("line_count").desc()
     m_order = (F.col("total_sales").asc_nulls_first() if high_is_best
                else F.col("total_sales").desc_nulls_first())
-    scored = with_buckets(base, [F.col("recency_days").desc(), tie], "recency_score")
-    scored = with_buckets(scored, [f_order, tie], "frequency_score")
-    scored = with_buckets(scored, [m_order, tie], "monetary_score")
+    # The three orderings are independent global sorts: run them together, each
+    # carrying only the id and its measure, then join the scores by customer id.
+    specs = [("recency_score", "recency_days", F.col("recency_days").desc()),
+             ("frequency_score", "line_count", f_order),
+             ("monetary_score", "total_sales", m_order)]
+    scores = concurrently([
+        lambda n=n, c=c, o=o: with_buckets(base.select("customer_id", c), [o, tie], n)
+        .select("customer_id", n)
+        for n, c, o in specs])
+    scored = base
+    for score in scores:
+        scored = scored.join(score, "customer_id")
     return scored.withColumn("rfm_segment", rfm_segment(
         F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score"))
     ).select("customer_id", "recency_days", "line_count", "total_sales", "recency_score",

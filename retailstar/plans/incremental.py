@@ -36,7 +36,8 @@ from retailstar.operators import modelling as M
 from retailstar.operators import staging
 from retailstar.operators.storage import (Star, exists, new_folder, read_table, write_fact,
                                           write_table)
-from retailstar.plans.star import LOADED_LINES_CTES, concurrently, loaded_lines, staged_of, star_of
+from retailstar.operators.parallel import concurrently
+from retailstar.plans.star import LOADED_LINES_CTES, loaded_lines, staged_of, star_of
 from retailstar.sources import (read_delta, read_extract, read_loaded_customers,
                                 read_loaded_locations, read_loaded_products, table_path)
 

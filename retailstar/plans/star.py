@@ -14,7 +14,6 @@ tables: keys and line numbers depend only on the data.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from retailstar import schemas
 from retailstar.operators import modelling as M
 from retailstar.operators import staging
+from retailstar.operators.parallel import concurrently
 from retailstar.operators.storage import (Star, new_folder, read_table,
                                           write_fact, write_table)
 from retailstar.sources import read_extract, table_path
@@ -29,18 +29,6 @@ from retailstar.sources import read_extract, table_path
 _SESSION_STARS: dict[tuple[str, str], Star] = {}
 
 
-def concurrently(tasks: list) -> list:
-    """Run independent Spark actions from parallel threads; results in order.
-
-    Small jobs leave most cores idle, so submitting independent ones together
-    overlaps them. The first error is raised after all have finished.
-    """
-    with ThreadPoolExecutor(max_workers=len(tasks) or 1) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        wait(futures)
-    return [f.result() for f in futures]
-
-
 def _session_id(spark: SparkSession) -> str:
     return spark.sparkContext.applicationId
 
