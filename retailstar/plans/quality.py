@@ -163,43 +163,43 @@ def dq_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals(staged_of(spark, source_dir), "staged").unionByName(totals(star.fact, "loaded"))
 
 
+def _metric_rows(df: DataFrame, metrics: list[tuple[str, object]]) -> DataFrame:
+    """One aggregate over `df` computing every (metric, expression), as rows."""
+    agg = df.agg(*[expr.alias(f"m{i}") for i, (_, expr) in enumerate(metrics)])
+    parts = ", ".join(f"'{name}', CAST(m{i} AS BIGINT)" for i, (name, _) in enumerate(metrics))
+    return agg.select(F.expr(f"stack({len(metrics)}, {parts}) AS (metric, value)"))
+
+
 def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One report of the cleaning checks: rows in, staged, set aside, repeated,
     invalid, loss-making, loaded and dropped.
 
-    Each metric is a one-row aggregate; differences are sums over a union of +1 and
-    -1 rows, so no step joins or collects.
+    Each source is scanned once by one aggregate that emits its metrics as rows; a
+    difference (repeats, dropped lines) is emitted as a positive row by one source
+    and a negative row by the other, and a final sum over these few rows adds them.
+    Nothing joins or collects.
     """
     star = star_of(spark, source_dir)
     extract = _extract(spark, source_dir)
     staged = staged_of(spark, source_dir)
     quarantined = read_quarantine(spark, staging_of(spark, source_dir))
-    ones = F.lit(1).cast("long")
-
-    def count(df: DataFrame, metric: str, where=None) -> DataFrame:
-        rows = df if where is None else df.where(where)
-        return rows.agg(F.lit(metric).alias("metric"), F.count(F.lit(1)).alias("value"))
-
-    def difference(plus: DataFrame, minus: DataFrame, metric: str) -> DataFrame:
-        signed = plus.select(ones.alias("v")).unionByName(minus.select((-ones).alias("v")))
-        return signed.agg(F.lit(metric).alias("metric"),
-                          F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("value"))
-
+    n = F.count(F.lit(1))
     parts = [
-        count(extract, "input_rows"),
-        count(staged, "staged_rows"),
-        count(quarantined, "quarantined_rows"),
-        difference(extract, extract.distinct(), "surplus_repeats"),
-        count(staged, "negative_quantity", F.col("quantity") < 0),
-        count(staged, "negative_delivery_time", F.col("ship_date") < F.col("order_date")),
-        count(staged, "loss_lines", F.col("profit") < 0),
-        count(star.fact, "loaded_rows"),
-        difference(staged, star.fact, "dropped_rows"),
+        _metric_rows(extract, [("input_rows", n), ("surplus_repeats", n)]),
+        _metric_rows(extract.distinct(), [("surplus_repeats", -n)]),
+        _metric_rows(staged, [("staged_rows", n),
+                              ("negative_quantity", F.count_if(F.col("quantity") < 0)),
+                              ("negative_delivery_time",
+                               F.count_if(F.col("ship_date") < F.col("order_date"))),
+                              ("loss_lines", F.count_if(F.col("profit") < 0)),
+                              ("dropped_rows", n)]),
+        _metric_rows(quarantined, [("quarantined_rows", n)]),
+        _metric_rows(star.fact, [("loaded_rows", n), ("dropped_rows", -n)]),
     ]
-    out = parts[0]
+    rows = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = rows.unionByName(p)
+    return rows.groupBy("metric").agg(F.sum("value").cast("long").alias("value"))
 
 
 # ---------------------------------------------------------------- reference SQL
