@@ -104,33 +104,35 @@ def write_dimension(spark: SparkSession, staged: DataFrame, name: str, path: str
 
 def build_star(spark: SparkSession, extract: DataFrame | None, path: str,
                staging_path: str | None = None,
-               dimension_paths: dict[str, str] | None = None) -> Star:
+               dimension_paths: dict[str, str] | None = None,
+               numbered: DataFrame | None = None) -> Star:
     """Full load into a new star at `path`, from `extract` or from the staged table
     already written at `staging_path`, reusing dimensions already written at
-    `dimension_paths`.
+    `dimension_paths` and lines already numbered.
 
-    Raises `LoadError` naming the key when a place carries two market2/region pairs
-    or a product has no name.
+    The dimensions and the line numbers depend only on the staged lines, so the
+    missing ones are built together. Raises `LoadError` naming the key when a place
+    carries two market2/region pairs or a product has no name.
     """
     if staging_path is None:
         staging_path = f"{path}/staging"
         stage_to(spark, extract, staging_path)
     staged = read_staged(spark, staging_path)
-    first_day, last_day = _bounds(staged)
 
     paths = dict(dimension_paths or {})
-    for name in DIMENSIONS:
-        if name not in paths:
-            paths[name] = f"{path}/{name}"
-            write_dimension(spark, staged, name, paths[name])
+    todo = [n for n in DIMENSIONS if n not in paths]
+    paths.update({n: f"{path}/{n}" for n in todo})
+    tasks = [lambda: _bounds(staged)]
+    tasks.append((lambda: numbered) if numbered is not None else (lambda: M.number_lines(staged)))
+    tasks += [lambda n=n: write_dimension(spark, staged, n, paths[n]) for n in todo]
+    (first_day, last_day), numbered, *_ = concurrently(tasks)
+
     dims = {n: read_table(spark, p) for n, p in paths.items()}
     sizes = M.DimensionSizes(dims["dim_location"].count(), dims["dim_product"].count(),
                              dims["dim_customer"].count())
-
     if first_day is not None and last_day is not None:
-        fact = M.resolve_fact(M.number_lines(staged), dims["dim_location"],
-                              dims["dim_product"], dims["dim_customer"], first_day, last_day,
-                              sizes)
+        fact = M.resolve_fact(numbered, dims["dim_location"], dims["dim_product"],
+                              dims["dim_customer"], first_day, last_day, sizes)
     else:
         fact = spark.createDataFrame([], _empty_fact_schema(spark))
     write_fact(fact, f"{path}/fact_sales")
@@ -210,11 +212,13 @@ def star_of(spark: SparkSession, source_dir: str) -> Star:
     key = (_session_id(spark), extract_path)
     star = _SESSION_STARS.get(key)
     if star is None:
-        staging_of(spark, source_dir)
-        dims = dict(zip(DIMENSIONS, concurrently(
-            [lambda n=n: dimension_path_of(spark, source_dir, n) for n in DIMENSIONS])))
+        staging = staging_of(spark, source_dir)
+        built = concurrently([lambda n=n: dimension_path_of(spark, source_dir, n)
+                              for n in DIMENSIONS]
+                             + [lambda: M.number_lines(read_staged(spark, staging))])
+        dims, numbered = dict(zip(DIMENSIONS, built[:-1])), built[-1]
         path = new_folder(spark, "star")
-        star = build_star(spark, None, path, staging_of(spark, source_dir), dims)
+        star = build_star(spark, None, path, staging, dims, numbered)
         _SESSION_STARS[key] = star
     return star
 
