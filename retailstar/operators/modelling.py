@@ -60,9 +60,15 @@ def _first_rows(df: DataFrame, n: int = 5) -> list:
     return df.limit(n).collect()
 
 
+# Default largest row count of a dimension that is broadcast: a few tens of MB for
+# the narrow key columns a join needs.
+BROADCAST_ROWS = 250_000
+
+
 def broadcast_limit(spark) -> int:
-    """Largest dimension row count that is broadcast to every task."""
-    return int(spark.conf.get("spark.retailstar.broadcastMaxRows", "1000000"))
+    """Largest dimension row count that is broadcast to every executor, from
+    `spark.retailstar.broadcastMaxRows`."""
+    return int(spark.conf.get("spark.retailstar.broadcastMaxRows", str(BROADCAST_ROWS)))
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, on: list[str] | str,

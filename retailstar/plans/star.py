@@ -33,15 +33,22 @@ def _session_id(spark: SparkSession) -> str:
     return spark.sparkContext.applicationId
 
 
+# Inputs read in fewer splits than this are spread over all cores before staging.
+FEW_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than the cluster has cores over all cores.
+    """Spread an input that arrives in very few splits over all cores.
 
-    A large extract already arrives in many splits and is left as it is; a small
-    one (a single file or row group) would otherwise be staged, and every table
-    written from it scanned, by one task.
+    A single file or row group would otherwise be staged, and every table written
+    from it scanned, by one task. Only inputs of fewer than `FEW_SPLITS` splits (at
+    most a few hundred MB each) are shuffled, so the extra cost stays bounded; a
+    large extract already arrives in many splits and is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
+        return df.repartition(cores)
+    return df
 
 
 def stage_to(spark: SparkSession, extract: DataFrame, path: str) -> None:

@@ -140,3 +140,27 @@ def test_customer_queries_use_no_single_partition_window(spark, sf001, name):
     df = getattr(customers, name)(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ntile" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("name", ["rfm_scores", "customer_profile"])
+def test_results_do_not_depend_on_broadcasting(spark, sf001, name):
+    query = getattr(customers, name)
+    broadcast = query(spark, sf001).collect()
+    spark.conf.set("spark.retailstar.broadcastMaxRows", "0")
+    try:
+        df = query(spark, sf001)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        shuffled = df.collect()
+    finally:
+        spark.conf.unset("spark.retailstar.broadcastMaxRows")
+    assert "ResolvedHint" not in plan
+    assert sorted(map(tuple, broadcast)) == sorted(map(tuple, shuffled))
+
+
+def test_market_growth_with_dimensions_joined_by_shuffle(spark, sf001):
+    spark.conf.set("spark.retailstar.broadcastMaxRows", "0")
+    try:
+        shuffled = sorted(map(tuple, sales.market_growth(spark, sf001).collect()))
+    finally:
+        spark.conf.unset("spark.retailstar.broadcastMaxRows")
+    assert shuffled == sorted(map(tuple, sales.market_growth(spark, sf001).collect()))
