@@ -7,12 +7,12 @@ joined to that reduced table, not to the lines. Quintiles are ntile buckets over
 distributed global sort (`functions.ordering.with_buckets`), never a window over
 one partition.
 
-Some queries keep the behaviour of the original SQL on purpose:
-`rfm_scores` gives the most frequent and highest-spending customers score 1
-(`rfm_scores_high_is_best` gives them 5); `monthly_churn` marks every customer of
-an early month as churned (`monthly_churn_by_last_activity` measures churn from
-last activity); `cohort_retention` uses the original's month index, which jumps
-back by 12 within a year (`cohort_retention_elapsed` counts months elapsed).
+Some queries come in two forms: `rfm_scores` gives the most frequent and
+highest-spending customers score 1, `rfm_scores_high_is_best` gives them 5;
+`monthly_churn` marks every customer of an early month as churned,
+`monthly_churn_by_last_activity` measures churn from last activity;
+`cohort_retention` uses a month index that jumps back by 12 within a year,
+`cohort_retention_elapsed` counts months elapsed.
 """
 
 from __future__ import annotations
@@ -87,8 +87,7 @@ def rfm_of(star: Star, high_is_best: bool = False) -> DataFrame:
     lines. Frequency counts lines. Each score is an ntile(5) bucket with ties broken
     by customer id. Recency is ordered most distant first, so recent customers
     score 5. Frequency and monetary are ordered largest first by default, so the
-    most frequent and highest-spending customers score 1, as in the original
-    report; with `high_is_best` they are ordered smallest first and score 5.
+    most frequent and highest-spending customers score 1; with `high_is_best` they are ordered smallest first and score 5.
     """
     latest = latest_order_date(star)
     spark = star.spark
@@ -200,7 +199,7 @@ def inactive_customers(spark: SparkSession, source_dir: str,
 
 
 def monthly_churn(spark: SparkSession, source_dir: str, grace_months: int = 3) -> DataFrame:
-    """The original report's churn rate per market and month of year, all years pooled.
+    """Churn rate per market and month of year by calendar position, all years pooled.
 
     A month counts as churned when it lies more than `grace_months` before the
     calendar's largest month number, so with a December in the calendar months
@@ -246,8 +245,7 @@ def cohort_retention_of(star: Star, elapsed_months: bool = False) -> DataFrame:
     """Distinct active customers per first-order cohort and period since.
 
     The cohort is the first order's year and month. The year index is the order
-    year minus the cohort year. By default the month index is the original
-    report's: months elapsed, less 12 when the order is in a later year, the
+    year minus the cohort year. By default the month index is months elapsed, less 12 when the order is in a later year, the
     cohort month is after January and the order month is on or after it. With
     `elapsed_months` it is the months elapsed since the cohort month.
     """

@@ -1,7 +1,7 @@
 """Keeping the star current: dimension upserts, batch-ordered incremental loads and
 the latest version of every extract line.
 
-Rules of an incremental load (the batch contract):
+Rules of an incremental load:
 
 * Batches are applied strictly in `batch_seq` order; each batch is staged by the
   rules of the full load, repeats included, and its lines are numbered within the

@@ -157,7 +157,7 @@ def order_priority_delivery(spark: SparkSession, source_dir: str,
     """Delivery per order priority and shipping mode: lines, average days, and the
     percentages shipped more than `late_days` late or before the order.
 
-    Order priority is loaded into the fact but no original report looks at it;
+    Order priority is loaded into the fact but no other report looks at it;
     this shows whether critical orders actually ship faster.
     """
     star = star_of(spark, source_dir)
@@ -187,7 +187,7 @@ def shipping_cost_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, customers, sales, profit and margin per customer segment and product
-    category: the customer-segment question the original report raises."""
+    category, showing which customer segments buy profitably."""
     star = star_of(spark, source_dir)
     per = (lines(star, "segment", "category", "customer_id", "sales", "profit")
            .groupBy("segment", "category")

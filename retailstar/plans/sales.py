@@ -7,11 +7,10 @@ categories x sub-categories, ...), never the order lines. Measures are summed
 exactly (`functions.numeric`), so ranks and rounded percentages do not depend on
 how the lines are partitioned.
 
-Several queries keep the behaviour of the original SQL workload on purpose and
-have a variant with the intended meaning: `market_growth` compares each year with
-the next smaller total rather than the previous year (see
-`market_growth_chronological`), and `discount_profit_trend` compares a whole-number
-profit with a two-decimal one (see `discount_profit_trend_same_precision`).
+Two queries come in two forms. `market_growth` compares each year with the next
+smaller total rather than the previous year, `market_growth_chronological` with the
+previous year; `discount_profit_trend` compares a whole-number profit with a
+two-decimal one, `discount_profit_trend_same_precision` rounds both alike.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from retailstar.plans.star import LOADED_LINES_CTES, lines, sql_rank_desc, sql_r
 HIGH_BIN = "High Profit Margin Year"
 POSITIVE_BIN = "Positive Profit Margin Year"
 
-# Labels of the yearly discount/profit move, as the original report spells them.
+# Labels of the yearly discount/profit move, spelled exactly as reports show them.
 BOTH_UP = "both increased"
 PROFIT_UP_DISCOUNT_DOWN = "profit incresed while discount dropped"
 PROFIT_DOWN_DISCOUNT_UP = "profit dropped but discount increased"
@@ -68,8 +67,8 @@ def market_growth_of(star: Star, chronological: bool = False) -> DataFrame:
     """Sales and profit growth per market and year.
 
     By default each year is compared with the market's next smaller total of the
-    same measure (ties by year), which is what the original SQL computes; rows
-    without a predecessor for either measure are dropped. With `chronological`,
+    same measure (ties by year); rows without a predecessor for either measure are
+    dropped. With `chronological`,
     each year is compared with the market's preceding year that has sales, and the
     first year is dropped.
     """
@@ -154,8 +153,7 @@ def discount_profit_trend_of(star: Star, same_precision: bool = False) -> DataFr
     """Each category's yearly move in average profit and average discount.
 
     By default the current average profit is rounded to a whole number while the
-    previous year's keeps two places, as in the original report, so equal
-    profits can look like a move. `same_precision` rounds both to two places.
+    previous year's keeps two places, so equal profits can look like a move. `same_precision` rounds both to two places.
     """
     per = (lines(star, "category", "order_year", "profit", "discount")
            .groupBy("category", "order_year")

@@ -76,7 +76,7 @@ def test_activity_cutoff_is_inclusive(spark):
     assert got == {"active": 2, "inactive": 1}
 
 
-def test_churn_rate_of_original_report(spark):
+def test_churn_rate_marks_early_months(spark):
     rows = [_line(1, "2013-08-10", customer_id="A"), _line(2, "2013-09-10", customer_id="B"),
             _line(3, "2013-12-20", customer_id="C")]
     folder = _extract_dir(spark, rows)

@@ -1,4 +1,7 @@
-"""Hand-worked small cases and invariants of the operators, on rows built here."""
+"""Hand-worked small cases and invariants of the operators, on rows built here.
+
+All ids, names and places in these rows are made up for the tests.
+"""
 
 import datetime as dt
 import itertools

@@ -14,7 +14,7 @@ from retailstar.sources import table_path
 
 
 def test_incremental_load_equals_batch_by_batch_replay(spark, sf001):
-    """Replays the batch contract with plain SQL, one batch at a time."""
+    """Replays the incremental-load rules with plain SQL, one batch at a time."""
     con = duckdb.connect()
     delta = f"read_parquet('{table_path(sf001, 'store_lines_delta')}')"
     con.execute(f"CREATE VIEW store_lines AS SELECT * FROM read_parquet('{table_path(sf001, 'store_lines')}')")
