@@ -165,12 +165,13 @@ def apply_batch(spark: SparkSession, star: Star, batch: DataFrame, batch_seq: in
         days = M.insert_missing(star.dim_date, M.build_dim_date(spark, *bounds), ["date_key"])
         write_table(days.select(*schemas.DIM_DATE_COLUMNS), f"{out}/dim_date")
 
-    concurrently([location, product, customer, calendar])
+    # Line numbers depend only on the batch's staged lines: build them alongside.
+    top = star.stats.get("max_fact_key") or 0
+    *_, numbered = concurrently([location, product, customer, calendar,
+                                 lambda: M.number_lines(staged, offset=top)])
     dims = {n: read_table(spark, f"{out}/{n}") for n in
             ("dim_location", "dim_product", "dim_customer", "dim_date")}
 
-    top = star.stats.get("max_fact_key") or 0
-    numbered = M.number_lines(staged, offset=top)
     # Dates resolve when both days are in the calendar, which may have gaps.
     days = dims["dim_date"].select(F.col("full_date"))
     on_calendar = (numbered
