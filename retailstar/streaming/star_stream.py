@@ -43,11 +43,13 @@ class StarStreamProcessor:
         pending = read_table(spark, self.pending)
         seqs = sorted(r[0] for r in pending.select("batch_seq").distinct().collect())
         applied = {b for b, _ in incremental._manifest(spark, self.state)}
+        star = None
         for seq in seqs:
             if seq in applied or (seq == seqs[-1] and not final):
                 continue
             batch = pending.where(F.col("batch_seq") == seq).drop(MB)
-            incremental.apply_batch(spark, self.current(spark), batch, seq, self.state)
+            star = incremental.apply_batch(spark, star or self.current(spark), batch, seq,
+                                           self.state)
 
 
 def run_star_stream(spark: SparkSession, base: Star, source_path: str, root: str,
