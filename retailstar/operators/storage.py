@@ -9,6 +9,7 @@ always written to new folders, never over a folder being read.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -22,9 +23,15 @@ DIMENSIONS = ("dim_location", "dim_product", "dim_customer", "dim_date")
 def work_root(spark: SparkSession) -> str:
     """The shared folder this session may write to: its checkpoint folder.
 
-    On a cluster this is the shared location named by `spark.checkpoint.dir`.
+    On a cluster this is the shared location named by `spark.checkpoint.dir`, and a
+    session without one is refused. A local session without one gets a private
+    folder, since all its tasks run on this machine.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="retailstar-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
     return root.rstrip("/")
