@@ -37,6 +37,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "order_priority_delivery": reports.order_priority_delivery,
     "shipping_cost_share": reports.shipping_cost_share,
     "segment_category_margin": reports.segment_category_margin,
+    "repeat_purchase_interval": reports.repeat_purchase_interval,
     "rfm_scores": customers.rfm_scores,
     "rfm_segment_profile": customers.rfm_segment_profile,
     "rfm_segment_share": customers.rfm_segment_share,

@@ -199,6 +199,31 @@ def segment_category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
                       percentage("p", "s").alias("margin_pct"))
 
 
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days between a customer's consecutive order days in a market, per market and
+    customer segment: gaps, customers with a repeat, exact median and average gap.
+
+    Gaps are taken between distinct order days, so a customer's window holds at
+    most one row per calendar day whatever its number of lines; that bounds every
+    window partition, even for the largest account. The median is exact: gaps are
+    whole days with few distinct values, so their counts merge map-side.
+    """
+    star = star_of(spark, source_dir)
+    days = (lines(star, "market", "customer_id", "segment", "order_date")
+            .groupBy("market", "customer_id", "segment", "order_date").agg(F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy("market", "customer_id").orderBy("order_date")
+    gaps = (days.select("market", "customer_id", "segment",
+                        F.datediff("order_date", F.lag("order_date").over(w)).alias("gap"))
+            .where(F.col("gap").isNotNull()))
+    per = gaps.groupBy("market", "segment").agg(
+        F.count(F.lit(1)).alias("gap_count"),
+        F.count_distinct("customer_id").alias("repeat_customers"),
+        F.percentile("gap", 0.5).alias("median_gap_days"),
+        F.sum("gap").alias("t"))
+    return per.select("market", "segment", "gap_count", "repeat_customers", "median_gap_days",
+                      rounded_avg("t", "gap_count", 2).alias("avg_gap_days"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _W = "WITH " + LOADED_LINES_CTES
@@ -287,3 +312,13 @@ SELECT segment, category, count(*) AS line_count, count(DISTINCT customer_id) AS
   CAST(sum(profit) AS DOUBLE) AS total_profit,
   """ + sql_ratio("sum(profit)", "sum(CAST(sales AS DECIMAL(28,10)))", 2, 100) + """ AS margin_pct
 FROM loaded GROUP BY segment, category"""
+
+REPEAT_PURCHASE_INTERVAL_SQL = _W + """,
+d AS (SELECT DISTINCT market, customer_id, segment, order_date FROM loaded),
+g AS (SELECT market, customer_id, segment,
+        CAST(order_date - lag(order_date) OVER (PARTITION BY market, customer_id ORDER BY order_date) AS INTEGER) AS gap
+      FROM d)
+SELECT market, segment, count(*) AS gap_count, count(DISTINCT customer_id) AS repeat_customers,
+  quantile_cont(gap, 0.5) AS median_gap_days,
+  """ + sql_ratio("sum(gap)", "count(*)", 2) + """ AS avg_gap_days
+FROM g WHERE gap IS NOT NULL GROUP BY market, segment"""
