@@ -21,12 +21,14 @@ def market_year_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, orders, customers, sales, profit, margin, discount and delivery time
     per market and year."""
     star = star_of(spark, source_dir)
-    per = (lines(star, "market", "order_year", "order_id", "customer_id", "sales", "profit",
+    # Surrogate keys are one-to-one with customer ids, so counting keys needs no
+    # join with the customer dimension.
+    per = (lines(star, "market", "order_year", "order_id", "customer_key", "sales", "profit",
                  "discount", "delivery_time")
            .groupBy("market", "order_year")
            .agg(F.count(F.lit(1)).alias("line_count"),
                 F.count_distinct("order_id").alias("order_count"),
-                F.count_distinct("customer_id").alias("customer_count"),
+                F.count_distinct("customer_key").alias("customer_count"),
                 exact_sum("sales").alias("s"), F.sum("profit").alias("p"),
                 exact_sum("discount").alias("d"), F.count("discount").alias("dn"),
                 F.sum("delivery_time").alias("t"), F.count("delivery_time").alias("tn")))
