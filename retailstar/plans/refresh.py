@@ -38,6 +38,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "shipping_cost_share": reports.shipping_cost_share,
     "segment_category_margin": reports.segment_category_margin,
     "repeat_purchase_interval": reports.repeat_purchase_interval,
+    "customer_lifetime_value": reports.customer_lifetime_value,
     "rfm_scores": customers.rfm_scores,
     "rfm_segment_profile": customers.rfm_segment_profile,
     "rfm_segment_share": customers.rfm_segment_share,

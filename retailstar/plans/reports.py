@@ -226,6 +226,35 @@ def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
                       rounded_avg("t", "gap_count", 2).alias("avg_gap_days"))
 
 
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, their orders, and the average orders, sales, profit and lifespan
+    (days from first to last order day) per customer, per market and customer segment.
+
+    The lines are first reduced to one row per (market, customer) with partial
+    aggregation, so a customer with a large share of the lines costs no more than
+    its rows; the customer dimension is joined to those few rows, not to the lines.
+    order_count counts each customer's distinct orders in the market.
+    """
+    star = star_of(spark, source_dir)
+    per_customer = (lines(star, "market", "customer_key", "order_id", "order_date", "sales",
+                          "profit")
+                    .groupBy("market", "customer_key")
+                    .agg(F.count_distinct("order_id").alias("o"),
+                         exact_sum("sales").alias("s"), F.sum("profit").alias("p"),
+                         F.datediff(F.max("order_date"), F.min("order_date")).alias("span")))
+    segments = star.dim_customer.select("customer_key", "segment")
+    per = (join_dimension(per_customer, segments, "customer_key", "left",
+                          rows=star.stats["dim_customer"])
+           .groupBy("market", "segment")
+           .agg(F.count(F.lit(1)).alias("customer_count"), F.sum("o").alias("order_count"),
+                F.sum("s").alias("s"), F.sum("p").alias("p"), F.sum("span").alias("span")))
+    return per.select("market", "segment", "customer_count", "order_count",
+                      rounded_avg("order_count", "customer_count", 2).alias("avg_orders_per_customer"),
+                      rounded_avg("s", "customer_count", 2).alias("avg_sales_per_customer"),
+                      rounded_avg("p", "customer_count", 2).alias("avg_profit_per_customer"),
+                      rounded_avg("span", "customer_count", 2).alias("avg_lifespan_days"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _W = "WITH " + LOADED_LINES_CTES
@@ -324,3 +353,15 @@ SELECT market, segment, count(*) AS gap_count, count(DISTINCT customer_id) AS re
   quantile_cont(gap, 0.5) AS median_gap_days,
   """ + sql_ratio("sum(gap)", "count(*)", 2) + """ AS avg_gap_days
 FROM g WHERE gap IS NOT NULL GROUP BY market, segment"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = _W + """,
+c AS (SELECT market, customer_id, segment, count(DISTINCT order_id) AS o,
+        sum(CAST(sales AS DECIMAL(28,10))) AS s, sum(profit) AS p,
+        CAST(max(order_date) - min(order_date) AS INTEGER) AS span
+      FROM loaded GROUP BY market, customer_id, segment)
+SELECT market, segment, count(*) AS customer_count, sum(o) AS order_count,
+  """ + sql_ratio("sum(o)", "count(*)", 2) + """ AS avg_orders_per_customer,
+  """ + sql_ratio("sum(s)", "count(*)", 2) + """ AS avg_sales_per_customer,
+  """ + sql_ratio("sum(p)", "count(*)", 2) + """ AS avg_profit_per_customer,
+  """ + sql_ratio("sum(span)", "count(*)", 2) + """ AS avg_lifespan_days
+FROM c GROUP BY market, segment"""
