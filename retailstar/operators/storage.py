@@ -66,10 +66,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write fact rows partitioned by order_year, each file holding a narrow date range.
 
-    The range exchange on (order_year, order_date) spreads even a single busy year
-    over many tasks and leaves every file sorted by date.
+    The range exchange on (order_year, order_date, fact_key) spreads even a single
+    busy year over many tasks and leaves every file sorted by date. The unique
+    fact_key lets a range split inside one day, so the number of tasks is not
+    bounded by the number of distinct days, and a day holding a large share of the
+    lines still spreads over several tasks.
     """
-    laid_out = fact.repartitionByRange("order_year", "order_date").sortWithinPartitions("order_date")
+    laid_out = (fact.repartitionByRange("order_year", "order_date", "fact_key")
+                .sortWithinPartitions("order_date"))
     write_table(laid_out, path, ["order_year"], mode)
 
 

@@ -197,3 +197,26 @@ def test_unique_check_skips_null_keys(spark):
     df = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", None), ("a", None), ("b", "x")],
                                "o string, p string")
     assert Q.check_unique(df, ["o", "p"], "t.o+p unique").first().violation_count == 1
+
+
+def test_fact_of_one_busy_day_spreads_over_tasks_and_reads_back_whole(spark):
+    from retailstar.operators.storage import new_folder, write_fact
+    day = dt.date(2014, 3, 1)
+    rows = spark.range(1, 20001).select(
+        F.col("id").alias("fact_key"), (F.col("id") % 7).cast("string").alias("order_id"),
+        F.lit(day).alias("order_date"), F.lit(2014).alias("order_year"))
+    path = new_folder(spark, "busy-day")
+    # Adaptive execution would merge these few rows into one partition; keep the
+    # range partitions as planned so the split inside the day is visible.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_fact(rows, path)
+    finally:
+        spark.conf.set(key, before)
+    back = spark.read.parquet(path)
+    assert back.count() == 20000
+    assert back.agg(F.count_distinct("fact_key")).first()[0] == 20000
+    files = back.select(F.input_file_name()).distinct().count()
+    assert files > 1
