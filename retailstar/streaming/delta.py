@@ -10,11 +10,13 @@ schema. One `foreachBatch` processor handles each micro-batch:
 2. It keeps only rows not seen in earlier micro-batches (an anti join on the line
    table) and appends them to the line table, partitioned by batch_seq.
 3. From the same new rows it appends late-line alerts and per-batch quality
-   metrics, and writes new versions of the keyed tables: daily sales per market
-   and last activity per customer.
+   metrics, and the changes to the keyed tables: daily sales per market and last
+   activity per customer, aggregated per key within the micro-batch. A micro-batch
+   writes only the keys it touches, never the whole table; readers combine the
+   changes with one group-by (sums and maxima, partially aggregated before the
+   shuffle), so the cost of a micro-batch follows its own rows, not the table.
 
-Every write of micro-batch `m` goes to partitions or versions of `m` alone and
-replaces them, and earlier micro-batches are read only below `m`. A micro-batch
+Every write of micro-batch `m` goes to partitions of `m` alone and replaces them, and earlier micro-batches are read only below `m`. A micro-batch
 re-run after a failure therefore rewrites exactly what it wrote before: together
 with the query checkpoint, results are exactly once and do not depend on how rows
 are cut into micro-batches or on restarts.
@@ -139,47 +141,20 @@ class DeltaProcessor:
                .withColumn(MB, F.lit(batch_id)))
         _write_partition(out, self.alerts, [MB])
 
-    def _versioned_merge(self, spark: SparkSession, path: str, batch_id: int, delta: DataFrame,
-                         key: list[str], merge) -> None:
-        """Write version `batch_id` of a keyed table: the latest earlier version
-        merged with `delta`."""
-        prev = None
-        if exists(spark, path):
-            versions = read_table(spark, path).where(F.col("version") < batch_id)
-            top = versions.agg(F.max("version")).first()[0]
-            if top is not None:
-                prev = versions.where(F.col("version") == top).drop("version")
-        merged = delta if prev is None else merge(prev, delta)
-        _write_partition(merged.withColumn("version", F.lit(batch_id)), path, ["version"])
-
     def _daily(self, spark: SparkSession, new: DataFrame, batch_id: int) -> None:
-        key = ["market", "order_date"]
-        delta = (new.where(F.col("order_day").isNotNull())
-                 .groupBy("market", F.col("order_day").alias("order_date"))
-                 .agg(F.count(F.lit(1)).alias("line_count"), exact_sum("sales").alias("total_sales"),
-                      exact_sum("profit").alias("total_profit")))
-
-        def merge(prev: DataFrame, d: DataFrame) -> DataFrame:
-            both = prev.unionByName(d)
-            return both.groupBy(*key).agg(F.sum("line_count").alias("line_count"),
-                                          F.sum("total_sales").alias("total_sales"),
-                                          F.sum("total_profit").alias("total_profit"))
-        self._versioned_merge(spark, self.daily, batch_id, delta, key, merge)
+        changes = (new.where(F.col("order_day").isNotNull())
+                   .groupBy("market", F.col("order_day").alias("order_date"))
+                   .agg(F.count(F.lit(1)).alias("line_count"), exact_sum("sales").alias("total_sales"),
+                        exact_sum("profit").alias("total_profit")))
+        _write_partition(changes.withColumn(MB, F.lit(batch_id)), self.daily, [MB])
 
     def _customers(self, spark: SparkSession, new: DataFrame, batch_id: int) -> None:
-        key = ["customer_id"]
-        delta = (new.where(F.col("customer_id").isNotNull() & F.col("order_day").isNotNull())
-                 .groupBy("customer_id")
-                 .agg(F.max("order_day").alias("last_order_date"),
-                      F.max("extracted_at").alias("last_extracted_at"),
-                      F.count(F.lit(1)).alias("line_count")))
-
-        def merge(prev: DataFrame, d: DataFrame) -> DataFrame:
-            both = prev.unionByName(d)
-            return both.groupBy(*key).agg(F.max("last_order_date").alias("last_order_date"),
-                                          F.max("last_extracted_at").alias("last_extracted_at"),
-                                          F.sum("line_count").alias("line_count"))
-        self._versioned_merge(spark, self.customers, batch_id, delta, key, merge)
+        changes = (new.where(F.col("customer_id").isNotNull() & F.col("order_day").isNotNull())
+                   .groupBy("customer_id")
+                   .agg(F.max("order_day").alias("last_order_date"),
+                        F.max("extracted_at").alias("last_extracted_at"),
+                        F.count(F.lit(1)).alias("line_count")))
+        _write_partition(changes.withColumn(MB, F.lit(batch_id)), self.customers, [MB])
 
 
 def run_delta_stream(spark: SparkSession, source_path: str, root: str,
@@ -228,20 +203,26 @@ def late_alerts(spark: SparkSession, processor: DeltaProcessor) -> DataFrame:
     return read_table(spark, processor.alerts).drop(MB)
 
 
-def _latest_version(spark: SparkSession, path: str) -> DataFrame:
+def _keyed(spark: SparkSession, path: str) -> DataFrame:
     if not exists(spark, path):
         raise LookupError(f"nothing streamed into {path} yet")
-    t = read_table(spark, path)
-    top = t.agg(F.max("version")).first()[0]
-    return t.where(F.col("version") == top).drop("version")
+    return read_table(spark, path).drop(MB)
 
 
 def market_daily(spark: SparkSession, processor: DeltaProcessor) -> DataFrame:
-    t = _latest_version(spark, processor.daily)
-    return t.select("market", "order_date", "line_count", as_double("total_sales").alias("total_sales"),
-                    as_double("total_profit").alias("total_profit"))
+    """Lines, sales and profit per market and order day: the sums of every
+    micro-batch's changes."""
+    t = (_keyed(spark, processor.daily).groupBy("market", "order_date")
+         .agg(F.sum("line_count").alias("line_count"), F.sum("total_sales").alias("s"),
+              F.sum("total_profit").alias("p")))
+    return t.select("market", "order_date", "line_count", as_double("s").alias("total_sales"),
+                    as_double("p").alias("total_profit"))
 
 
 def customer_activity(spark: SparkSession, processor: DeltaProcessor) -> DataFrame:
-    return _latest_version(spark, processor.customers).select(
-        "customer_id", "last_order_date", "last_extracted_at", "line_count")
+    """Latest order day, latest extraction and line count per customer, combined
+    from every micro-batch's changes."""
+    return (_keyed(spark, processor.customers).groupBy("customer_id")
+            .agg(F.max("last_order_date").alias("last_order_date"),
+                 F.max("last_extracted_at").alias("last_extracted_at"),
+                 F.sum("line_count").alias("line_count")))
