@@ -195,22 +195,24 @@ def upsert(target: DataFrame, source: DataFrame, key: list[str], key_col: str,
     A member present in the source takes all its source attributes, NULLs included;
     a member absent from it keeps the target's. New members get keys above the
     target's largest key, in natural-key order. Applying the same source twice
-    changes nothing.
+    changes nothing. Keys are never NULL.
+
+    The source (one batch's members) is written once and counted. Under the
+    broadcast limit it is broadcast to the target's scan, so the target, which
+    grows with every batch, is read but never shuffled; above the limit the joins
+    shuffle on the key.
     """
-    t = target.select(*key, key_col, *attrs).withColumn("_in_t", F.lit(True))
-    s = source.select(*key, *[F.col(a).alias(f"_s_{a}") for a in attrs]).withColumn("_in_s", F.lit(True))
-    both = t.join(s, key, "full_outer")
-    merged = both.select(
-        *key, key_col,
-        *[F.when(F.col("_in_s"), F.col(f"_s_{a}")).otherwise(F.col(a)).alias(a) for a in attrs],
-        F.col("_in_t").isNotNull().alias("_known"),
-    )
-    # Materialise the merge once: it feeds both the known and the new members.
-    path = new_folder(target.sparkSession, "upsert")
-    merged.write.parquet(path)
-    merged = target.sparkSession.read.parquet(path)
-    known = merged.where("_known").drop("_known")
-    fresh = merged.where(~F.col("_known")).drop("_known", key_col)
+    spark = target.sparkSession
+    path = new_folder(spark, "upsert-source")
+    source.select(*key, *attrs).write.parquet(path)
+    s = spark.read.parquet(path)
+    side = F.broadcast(s) if s.count() <= broadcast_limit(spark) else s
+    t = target.select(*key, key_col, *attrs)
+    kept = t.join(side.select(*key), key, "left_anti")
+    touched = t.select(*key, key_col).join(side, key)
+    known = kept.unionByName(touched.select(*kept.columns))
+    seen = t.select(*key).join(side.select(*key), key, "left_semi")
+    fresh = s.join(seen, key, "left_anti")
     if fresh.isEmpty():
         return known
     top = target.agg(F.max(key_col)).first()[0] or 0
