@@ -190,11 +190,18 @@ def apply_batch(spark: SparkSession, star: Star, batch: DataFrame, batch_seq: in
     fresh = resolved.join(known, ["order_id", "line_num"], "left_anti")
     written = f"{state}/fact_batches/batch_seq={batch_seq}/attempt={attempt}"
     write_fact(fresh, written)
-    # Statistics of the star after this batch, carried forward in the manifest.
-    added = (read_table(spark, written).agg(F.max("order_date"), F.max("fact_key")).first()
-             if exists(spark, written) else (None, None))
+    # Statistics of the star after this batch, carried forward in the manifest; the
+    # small jobs that gather them run together.
+    def added_stats():
+        return (read_table(spark, written).agg(F.max("order_date"), F.max("fact_key")).first()
+                if exists(spark, written) else (None, None))
+
+    def size_of(name):
+        return lambda: dims[name].count()
+
+    added, *sizes = concurrently([added_stats] + [size_of(n) for n in
+                                                  ("dim_location", "dim_product", "dim_customer")])
     latest = max([d for d in (star.stats.get("latest_order_date"), added[0]) if d], default=None)
-    sizes = [dims[n].count() for n in ("dim_location", "dim_product", "dim_customer")]
     done = spark.createDataFrame(
         [(batch_seq, attempt, time.time_ns(), *sizes, latest, max(top, added[1] or 0))],
         "batch_seq int, attempt string, applied_ns long, dim_location long, dim_product long, "
