@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailstar import schemas
-from retailstar.plans import customers, sales
+from retailstar.plans import customers, reports, sales
 from retailstar.plans.star import star_full_build
 
 
@@ -164,3 +164,26 @@ def test_market_growth_with_dimensions_joined_by_shuffle(spark, sf001):
     finally:
         spark.conf.unset("spark.retailstar.broadcastMaxRows")
     assert shuffled == sorted(map(tuple, sales.market_growth(spark, sf001).collect()))
+
+
+def test_customer_lifetime_value_per_market_and_segment(spark):
+    north = {"city": "Ville", "state": "S2", "country": "Land2", "market": "N",
+             "market2": "N2", "region": "R2"}
+    rows = [_line(1, "2011-03-01", 100.0, 10.0, order_id="O-A"),
+            _line(2, "2011-03-01", 50.0, 5.0, order_id="O-A", product_id="P-2",
+                  product_name="Ink"),
+            _line(3, "2011-03-11", 30.0, -5.0, order_id="O-B"),
+            _line(4, "2012-01-01", 20.0, 1.0, order_id="O-C", customer_id="C-2",
+                  customer_name="Bo"),
+            # Two identical lines of one order: both are loaded, the order counts once.
+            _line(5, "2012-05-05", 10.0, 2.0, order_id="O-D", customer_id="C-3",
+                  customer_name="Cy", segment="Corporate"),
+            _line(6, "2012-05-05", 10.0, 2.0, order_id="O-D", customer_id="C-3",
+                  customer_name="Cy", segment="Corporate"),
+            _line(7, "2013-01-01", 40.0, 4.0, order_id="O-E", **north)]
+    folder = _extract_dir(spark, rows)
+    got = {(r.market, r.segment): tuple(r)[2:]
+           for r in reports.customer_lifetime_value(spark, folder).collect()}
+    assert got == {("M", "Consumer"): (2, 3, 1.5, 100.0, 5.5, 5.0),
+                   ("M", "Corporate"): (1, 1, 1.0, 20.0, 4.0, 0.0),
+                   ("N", "Consumer"): (1, 1, 1.0, 40.0, 4.0, 0.0)}
