@@ -14,6 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -28,13 +30,18 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 #: Bytes of text handled at once inside a task; a longer text is handled on its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+
+
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    if len(_POWERS.get(base, ())) < n:
+        out = np.full(max(n, 1 << 16), base, np.uint64)
+        out[0] = 1
+        _POWERS[base] = np.multiply.accumulate(out)
+    return _POWERS[base][:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -77,6 +84,13 @@ def sequences(words: np.ndarray, length: int, base: int = _SEQUENCE_BASE) -> np.
     return mix((sums[length:] - sums[:-length]) * back)
 
 
+def text_key(text: Column) -> list[Column]:
+    """Two columns, `text_hash` and `text_size`, that equal texts and only they share; null
+    counts as empty."""
+    text = F.coalesce(text, F.lit(""))
+    return [F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("text_size")]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and the n + 1 borders between them; null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
