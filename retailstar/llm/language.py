@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm.textbytes import LOWER, slices, text_bytes
+from retailstar.llm.textbytes import LETTERS, slices, text_bytes
 
 #: Language codes by family. A code that is not listed is a family of its own.
 FAMILIES = {
@@ -39,16 +39,13 @@ _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in cod
 #: Counters that the letter sequences are hashed into.
 WIDTH = 4096
 
-#: Anything in ASCII but a letter separates words.
-_LETTER = np.where((np.arange(256) >= 128) | ((LOWER >= 97) & (LOWER <= 122)), LOWER, 32).astype(np.uint8)
-
 
 def letter_features(texts: pa.Array) -> np.ndarray:
     """One row of unit length per text: square roots of the shares of its two- and
     three-byte sequences. A text without letters has zeros."""
     data, offsets = text_bytes(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    data = _LETTER[data]
+    data = LETTERS[data]
     keep = np.ones(len(data), bool)
     keep[1:] = (data[1:] != 32) | (data[:-1] != 32)
     data, text = data[keep].astype(np.uint32), text[keep]

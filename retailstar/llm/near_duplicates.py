@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.llm.components import connected_components
-from retailstar.llm.textbytes import mix, sequences, slices, split_words
+from retailstar.llm.textbytes import LOWER, mix, sequences, slices, split_words
 
 #: Words in a run, and the lowest similarity of a link in hundredths.
 RUN, SIMILAR = 5, 80
@@ -36,7 +36,7 @@ GROUP_BYTES = 8 << 20
 def run_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs of five words of each text, lower-cased: text i has the sorted
     fingerprints `first[i]` to `first[i + 1]`. A text of fewer words is one run."""
-    words = split_words(texts, lower=True)
+    words = split_words(texts, LOWER)
     prints, text = words.fingerprints(), words.text_of_word()
     runs = sequences(prints, RUN)
     whole = text[:len(runs)] == text[RUN - 1:] if len(runs) else np.zeros(0, bool)

@@ -29,6 +29,9 @@ WHITESPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+#: Lower-cases A-Z and turns any other ASCII but a letter into a blank.
+LETTERS = np.where((LOWER >= 128) | ((LOWER >= 97) & (LOWER <= 122)), LOWER, 32).astype(np.uint8)
+
 #: Bytes of text handled at once inside a task; a longer text is handled on its own.
 SLICE_BYTES = 2 << 20
 
@@ -99,11 +102,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of each text (null: none), split at ASCII white space."""
+def split_words(texts: pa.Array, change: np.ndarray | None = None) -> Words:
+    """The words of each text (null: none), split at ASCII white space once `change`, a table
+    such as LOWER, has replaced each byte."""
     data, offsets = text_bytes(texts)
-    if lower:
-        data = LOWER[data]
+    if change is not None:
+        data = change[data]
     word = np.zeros(len(data) + 2, np.int8)
     word[1:-1] = ~WHITESPACE[data]
     edge = np.diff(word)
