@@ -30,7 +30,9 @@ from retailstar.llm.textbytes import LOWER, mix, sequences, slices, split_words
 #: Words in a run, and the lowest similarity of a link in hundredths.
 RUN, SIMILAR = 5, 80
 #: Text bytes whose cells are joined in one group.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
+#: Bits of text hashes by which unneeded texts are left out before a shuffle.
+FILTER_BITS = 20
 
 
 def run_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -154,8 +156,21 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"a": rows.column("a"), "b": rows.column("b"), "linked": pa.array(linked, pa.bool_())})
 
 
+def _distinct_texts(texts: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """One row per text, or per text that may be among the hashes in `wanted`.
+
+    Of these only the lowest bits are sent to every task, at most `2**FILTER_BITS` numbers,
+    so that few other texts are shuffled."""
+    if wanted is not None:
+        low = F.col("text_hash").bitwiseAND(2**FILTER_BITS - 1)
+        texts = texts.join(F.broadcast(wanted.select(low.alias("low")).distinct()), low == F.col("low"), "left_semi")
+    return texts.dropDuplicates(["text_hash"])
+
+
 def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Whether the texts of each pair link."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_hash"))
+    texts = _distinct_texts(texts, wanted)
     one = texts.select(F.col("text_hash").alias("a"), F.col("text").alias("text_a"))
     two = texts.select(F.col("text_hash").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(two, "b").join(one, "a").mapInArrow(_similar, "a long, b long, linked boolean")
@@ -164,11 +179,12 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def linked_texts(texts: DataFrame) -> DataFrame:
     """Components, as `node` and `component`, of the different texts that link.
 
-    `texts` has one row per text: `text_hash` and `text`."""
+    `texts` has the columns `text_hash` and `text`; texts may repeat."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    equal = (texts.mapInArrow(_pack_cells(size // GROUP_BYTES + 1), "group int, cells binary, texts binary")
+    equal = (_distinct_texts(texts)
+             .mapInArrow(_pack_cells(size // GROUP_BYTES + 1), "group int, cells binary, texts binary")
              .groupBy("group").applyInArrow(_equal_cells, "a long, b long, cell long").checkpoint())
-    verified = _verify(equal.select("a", "b").distinct(), texts).checkpoint()
+    verified = _verify(equal.select("a", "b").distinct().checkpoint(), texts).checkpoint()
     links = verified.where("linked").select("a", "b")
     groups = connected_components(links)
 
@@ -182,9 +198,11 @@ def linked_texts(texts: DataFrame) -> DataFrame:
     pairs = (members.select("cell", F.col("text").alias("a"), F.col("component").alias("of_a"))
              .join(members.select("cell", F.col("text").alias("b"), F.col("component").alias("of_b")), "cell")
              .where("of_a < of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-             .join(verified.select("a", "b"), ["a", "b"], "left_anti"))
+             .join(verified.select("a", "b"), ["a", "b"], "left_anti").checkpoint())
+    if not pairs.head(1):
+        return groups
     more = _verify(pairs, texts).where("linked").select("a", "b").checkpoint()
-    return connected_components(links.union(more)) if more.head(1) else groups
+    return connected_components(links.union(more))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -201,15 +219,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
                                           or [np.zeros(0, np.int64)]))
 
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text")).dropDuplicates(["text_hash"])
-    groups = linked_texts(texts).select(F.col("node").alias("_text"), F.col("component").alias("_group"))
+    has_words = text.rlike(r"[^\x20\x09-\x0D]")
+    hashed = docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text")).where(has_words)
+    groups = linked_texts(hashed).withColumnRenamed("node", "_text")
+    # The lowest key by text and then by component, found without moving any text.
+    lowest = (docs.where(has_words).groupBy(F.xxhash64(text).alias("_text")).agg(F.min(key).alias("_key"))
+              .join(groups, "_text", "left").withColumn("component", F.coalesce("component", "_text")))
+    component = lowest.groupBy("component").agg(F.min("_key").alias("_lowest"))
+    of_text = lowest.join(component, "component").select("_text", "_lowest")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_shingles", "component_id")]
     rows = docs.select(*kept, runs(text).alias("n_shingles"), F.xxhash64(text).alias("_text"))
-    rows = rows.join(groups, "_text", "left").withColumn("_group", F.coalesce("_group", "_text"))
-    lowest = rows.where("n_shingles > 0").groupBy("_group").agg(F.min(key).alias("component_id"))
-    found = rows.join(lowest, "_group", "left")
-    return found.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id"))
-                            .otherwise(F.col(key))).drop("_group", "_text")
+    own = F.when(F.col("n_shingles") > 0, F.col("_lowest")).otherwise(F.col(key))
+    return rows.join(of_text, "_text", "left").withColumn("component_id", own).drop("_text", "_lowest")
 
 
 def document_duplicates(spark: SparkSession, source: str) -> DataFrame:
