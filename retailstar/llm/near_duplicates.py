@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailstar.llm.components import connected_components
@@ -33,6 +33,8 @@ RUN, SIMILAR = 5, 80
 GROUP_BYTES = 4 << 20
 #: Bits of text hashes by which unneeded texts are left out before a shuffle.
 FILTER_BITS = 20
+#: Rounds that compare one text of each group before all others are compared.
+HUB_ROUNDS = 3
 
 
 def run_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +78,9 @@ def _width(band_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def sketch_cells(runs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cells of all sets' sketches as 64-bit values, and the set that each belongs to.
 
+    The upper 48 bits are the same for equal cells. The lower ones hold the band and how many
+    of the set's cells can be ignored: two linked sets agree in at least one more.
+
     A set has a sketch for its own band and for every band that a larger linked set may be
     in. Cells that no element fell into would join unrelated sets; they are left out unless
     a set has so many that it may agree with another one in these alone."""
@@ -98,12 +103,15 @@ def sketch_cells(runs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
         starts = np.flatnonzero(np.diff(place, prepend=-1))
         value, place = np.bitwise_xor.reduceat(run, starts) if len(starts) else run, place[starts]
         empty = np.where(used, width - np.bincount(place >> 32, minlength=len(sizes)), 0)
+        spare = np.clip(width - most - empty - 1, 0, 511)
         for i in np.flatnonzero(used & (empty >= width - most) & (empty > 0)):
             missing = np.setdiff1d(np.arange(width[i]), place[place >> 32 == i] & 0xFFFFFFFF)
             place = np.append(place, (i << 32) | missing)
             value = np.append(value, np.zeros(len(missing), np.uint64))
         where = (band[place >> 32] << 32) | (place & 0xFFFFFFFF)
-        values.append(mix(value ^ mix(where.astype(np.uint64) + np.uint64(1))))
+        value = mix(value ^ mix(where.astype(np.uint64) + np.uint64(1)))
+        note = (band[place >> 32] << 9 | spare[place >> 32]).astype(np.uint64)
+        values.append(value & ~np.uint64(0xFFFF) | note)
         owners.append(place >> 32)
     return np.concatenate(values or [runs]), np.concatenate(owners or [of])
 
@@ -128,21 +136,81 @@ def _pack_cells(groups: int):
 
 
 def _equal_cells(table: pa.Table) -> pa.Table:
-    """Texts with an equal cell: each with the lowest of them. `cell` names the cells that
-    more than two texts share."""
-    cell = np.frombuffer(b"".join(table["cells"].to_pylist()), np.int64)
+    """Texts with an equal cell, each as `b` with the lowest of them as `a`.
+
+    Cells that more than two texts share are named, with how many do, the text's band and
+    how many cells it can ignore."""
+    value = np.frombuffer(b"".join(table["cells"].to_pylist()), np.uint64)
     text = np.frombuffer(b"".join(table["texts"].to_pylist()), np.int64)
+    cell = (value >> np.uint64(16)).astype(np.int64)
     order = np.lexsort((text, cell))
-    cell, text = cell[order], text[order]
-    starts = np.flatnonzero(np.diff(cell, prepend=cell[0] ^ 1)) if len(cell) else np.zeros(0, np.int64)
+    value, cell, text = value[order].astype(np.int64), cell[order], text[order]
+    starts = np.flatnonzero(np.diff(cell, prepend=-1))
     sizes = np.diff(np.append(starts, len(cell)))
-    lowest, many = np.repeat(text[starts], sizes), np.repeat(sizes > 2, sizes)
-    pairs = np.stack([lowest, text, np.where(many, cell, 0)], 1)[lowest != text]
-    pairs = np.unique(pairs, axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "cell": pairs[:, 2]})
+    lowest, crowd = np.repeat(text[starts], sizes), np.repeat(sizes, sizes)
+    rows = np.stack([lowest, text, cell, crowd, value >> 9 & 127, value & 511], 1)
+    rows[crowd <= 2, 2:] = 0
+    rows = np.unique(rows[(lowest != text) | (crowd > 2)], axis=0)
+    return pa.table(dict(zip(["a", "b", "cell", "crowd", "band", "spare"], rows.T)))
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's parity sketch in bits, at least two for each element of its set."""
+    for batch in batches:
+        for part in slices(batch.column("text")):
+            runs, first = run_sets(batch.column("text")[part])
+            bits = []
+            for a, b in zip(first, first[1:]):
+                width = 64 << max(0, int(b - a) // 32).bit_length()
+                odd = np.bincount((runs[a:b] & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+                bits.append(np.packbits(odd.astype(np.uint8)).tobytes())
+            yield pa.record_batch({"text_hash": batch.column("text_hash")[part],
+                                   "size": np.diff(first), "bits": pa.array(bits, pa.binary())})
+
+
+def _fold(bits: bytes, size: int) -> np.ndarray:
+    """A sketch as it would be with fewer bits: parities of bits that fall together add up."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, size // 8), 0)
+
+
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sketches don't rule out a link: the unequal bits are a lower bound of the
+    elements that only one of the sets has."""
+    for batch in batches:
+        x, y = batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy()
+        close = 100 * np.minimum(x, y) >= SIMILAR * np.maximum(x, y)
+        most = (x + y) * (100 - SIMILAR) // (100 + SIMILAR)
+        bits_a, bits_b = batch.column("bits_a"), batch.column("bits_b")
+        for i in np.flatnonzero(close):
+            a, b = bits_a[i].as_py(), bits_b[i].as_py()
+            size = min(len(a), len(b))
+            close[i] = np.bitwise_count(_fold(a, size) ^ _fold(b, size)).sum() <= most[i]
+        yield batch.select(["a", "b"]).filter(pa.array(close))
+
+
+def _close_in_cell(table: pa.Table) -> pa.Table:
+    """Pairs of a cell's texts that are in different groups and whose sketches allow a link.
+
+    One text after another is compared with all that follow, so memory grows with the texts
+    and not with their pairs."""
+    text, group, size = (table[c].to_numpy() for c in ("text", "component", "size"))
+    bits = table["bits"].to_pylist()
+    width = min(map(len, bits))
+    folded = np.stack([_fold(b, width) for b in bits])
+    found = []
+    for i in range(len(text) - 1):
+        x, y = size[i], size[i + 1:]
+        differ = np.bitwise_count(folded[i + 1:] ^ folded[i]).sum(1)
+        close = ((group[i + 1:] != group[i]) & (100 * np.minimum(x, y) >= SIMILAR * np.maximum(x, y))
+                 & (differ <= (x + y) * (100 - SIMILAR) // (100 + SIMILAR)))
+        other = text[i + 1:][close]
+        found.append(np.stack([np.minimum(other, text[i]), np.maximum(other, text[i])], 1))
+    pairs = np.concatenate(found or [np.zeros((0, 2), np.int64)])
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sets are similar enough to link."""
     for batch in batches:
         for part in slices(batch.column("text_b"), rows=256):
             rows = batch[part]
@@ -153,27 +221,42 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 one, two = a[first_a[i]:first_a[i + 1]], b[first_b[i]:first_b[i + 1]]
                 shared = len(np.intersect1d(one, two, assume_unique=True))
                 linked.append(100 * shared >= SIMILAR * (len(one) + len(two) - shared) > 0)
-            yield pa.record_batch({"a": rows.column("a"), "b": rows.column("b"), "linked": pa.array(linked, pa.bool_())})
+            yield rows.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _distinct_texts(texts: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """One row per text, or per text that may be among the hashes in `wanted`.
+def _among(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts that `pairs` name, and few others, without a shuffle.
 
-    Of these only the lowest bits are sent to every task, at most `2**FILTER_BITS` numbers,
-    so that few other texts are shuffled."""
-    if wanted is not None:
-        low = F.col("text_hash").bitwiseAND(2**FILTER_BITS - 1)
-        texts = texts.join(F.broadcast(wanted.select(low.alias("low")).distinct()), low == F.col("low"), "left_semi")
-    return texts.dropDuplicates(["text_hash"])
+    Only the lowest bits of the pairs' hashes are sent to every task: at most
+    `2**FILTER_BITS` numbers."""
+    low = F.col("text_hash").bitwiseAND(2**FILTER_BITS - 1)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_hash")).select(low.alias("low")).distinct()
+    return texts.join(F.broadcast(wanted), low == F.col("low"), "left_semi")
 
 
-def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Whether the texts of each pair link."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_hash"))
-    texts = _distinct_texts(texts, wanted)
-    one = texts.select(F.col("text_hash").alias("a"), F.col("text").alias("text_a"))
-    two = texts.select(F.col("text_hash").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(two, "b").join(one, "a").mapInArrow(_similar, "a long, b long, linked boolean")
+def _sketched(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    return (_among(texts, pairs).mapInArrow(_sketches, "text_hash long, size long, bits binary")
+            .dropDuplicates(["text_hash"]))
+
+
+def _both(pairs: DataFrame, of: DataFrame, columns: list[str]) -> DataFrame:
+    """The pairs with these columns of both texts."""
+    for side in ("b", "a"):
+        pairs = pairs.join(of.select(F.col("text_hash").alias(side),
+                                     *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs
+
+
+def _close_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs `a`, `b` whose sketches allow a link."""
+    sketches = _both(pairs, _sketched(texts, pairs), ["size", "bits"])
+    return sketches.mapInArrow(_close, "b long, a long").select("a", "b").checkpoint()
+
+
+def _linked_pairs(close: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs whose whole texts link."""
+    full = _among(texts, close).dropDuplicates(["text_hash"])
+    return _both(close, full, ["text"]).mapInArrow(_similar, "b long, a long").select("a", "b").checkpoint()
 
 
 def linked_texts(texts: DataFrame) -> DataFrame:
@@ -181,28 +264,54 @@ def linked_texts(texts: DataFrame) -> DataFrame:
 
     `texts` has the columns `text_hash` and `text`; texts may repeat."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    equal = (_distinct_texts(texts)
+    equal = (texts.dropDuplicates(["text_hash"])
              .mapInArrow(_pack_cells(size // GROUP_BYTES + 1), "group int, cells binary, texts binary")
-             .groupBy("group").applyInArrow(_equal_cells, "a long, b long, cell long").checkpoint())
-    verified = _verify(equal.select("a", "b").distinct().checkpoint(), texts).checkpoint()
-    links = verified.where("linked").select("a", "b")
+             .groupBy("group").applyInArrow(_equal_cells, "a long, b long, cell long, crowd long, band long, spare long")
+             .checkpoint())
+    tried = equal.where("a != b").select("a", "b").distinct().checkpoint()
+    links = _linked_pairs(_close_pairs(tried, texts), texts)
     groups = connected_components(links)
 
-    # Where texts with an equal cell are still in different groups, compare across groups.
-    shared = equal.where("cell != 0")
-    members = (shared.select("cell", F.col("b").alias("text")).union(shared.select("cell", "a")).distinct()
-               .join(groups.withColumnRenamed("node", "text"), "text", "left")
-               .select("cell", "text", F.coalesce("component", "text").alias("component")))
-    apart = members.groupBy("cell").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    members = members.join(apart.where("x != y").select("cell"), "cell")
-    pairs = (members.select("cell", F.col("text").alias("a"), F.col("component").alias("of_a"))
-             .join(members.select("cell", F.col("text").alias("b"), F.col("component").alias("of_b")), "cell")
-             .where("of_a < of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-             .join(verified.select("a", "b"), ["a", "b"], "left_anti").checkpoint())
-    if not pairs.head(1):
+    # Where texts with an equal cell are still in different groups, compare across groups. Each
+    # text ignores as many of its most crowded cells as it can; the least crowded cell that two
+    # linked texts share is never among them.
+    crowded = Window.partitionBy("b", "band").orderBy(F.desc("crowd"), "cell")
+    cells = (equal.where("cell != 0").withColumn("place", F.row_number().over(crowded)).where("place > spare")
+             .select("cell", F.col("b").alias("text")).checkpoint())
+    for attempt in range(HUB_ROUNDS):
+        # Comparing one text of each group unites most groups at little cost.
+        pairs = (_with_hub(_apart(cells, groups), attempt).distinct()
+                 .join(tried, ["a", "b"], "left_anti").checkpoint())
+        if not pairs.head(1):
+            break
+        links = links.union(_linked_pairs(_close_pairs(pairs, texts), texts)).checkpoint()
+        groups = connected_components(links)
+        tried = tried.union(pairs)
+    rest = _apart(cells, groups).checkpoint()
+    if not rest.head(1):
         return groups
-    more = _verify(pairs, texts).where("linked").select("a", "b").checkpoint()
-    return connected_components(links.union(more))
+    sketches = _sketched(texts, rest.select(F.col("text").alias("a"), F.col("text").alias("b")))
+    close = (rest.join(sketches.withColumnRenamed("text_hash", "text"), "text")
+             .groupBy("cell").applyInArrow(_close_in_cell, "a long, b long").distinct().checkpoint())
+    return connected_components(links.union(_linked_pairs(close, texts)))
+
+
+def _apart(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts of all cells whose texts are in several groups, with their group."""
+    members = (cells.join(groups.withColumnRenamed("node", "text"), "text", "left")
+               .select("cell", "text", F.coalesce("component", "text").alias("component")))
+    several = members.groupBy("cell").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    return members.join(several.where("x != y").select("cell"), "cell")
+
+
+def _with_hub(members: DataFrame, attempt: int) -> DataFrame:
+    """In each cell, one text of every group paired with that of one group; other texts and
+    groups at each attempt."""
+    draw = F.struct(F.xxhash64("text", F.lit(attempt)).alias("draw"), "text")
+    one = members.groupBy("cell", "component").agg(F.min(draw).alias("one"))
+    hub = one.groupBy("cell").agg(F.min("one").alias("hub"))
+    a, b = F.col("one.text"), F.col("hub.text")
+    return one.join(hub, "cell").where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
