@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 # The date texts the extract is allowed to carry, after trimming blanks:
 # ISO day, ISO day with a zero time, and day-month-year.
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_DAY_ZERO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00$"
-DAY_MONTH_YEAR = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DAY_ZERO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00\z"
+DAY_MONTH_YEAR = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 
 
 def parse_date_text(text: Column | str) -> Column:

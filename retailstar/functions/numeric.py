@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 # Decimal type a double measure is widened to before summing; sums of it widen
 # to decimal(38, 10).
 SUM_TYPE = "decimal(28,10)"
-# Decimal type of ratio operands: 16 integer digits and 8 decimals. Spark then
-# keeps 14 decimals in the quotient, so rounding it to a few places is exact
-# except within 1e-14 of a tie.
+# Decimal type of ratio operands: 16 integer digits and 8 decimals.
 RATIO_TYPE = "decimal(24,8)"
 
 
@@ -54,10 +52,13 @@ def rounded_ratio(num: Column | str, den: Column | str, places: int,
     """
     n = _col(num).cast(RATIO_TYPE)
     d = _col(den).cast(RATIO_TYPE)
-    q = F.when(d != 0, n / d)
-    if scale != 1:
-        q = q * F.lit(Decimal(scale))
-    return F.round(q, places).cast("double")
+    # Rounded on whole multiples of the denominator, so a quotient just below a tie never
+    # becomes one: with k = scale * 10^places, the result is floor((2k|n| + |d|) / 2|d|) / 10^places.
+    twice = F.abs(d) * F.lit(Decimal(2))
+    total = F.abs(n) * F.lit(Decimal(2 * scale * 10 ** places)) + F.abs(d)
+    whole = F.when(d != 0, (total - total % twice) / twice)
+    signed = F.when((n < 0) != (d < 0), -whole).otherwise(whole)
+    return signed.cast("double") / F.lit(float(10 ** places))
 
 
 def percentage(num: Column | str, den: Column | str, places: int = 2) -> Column:

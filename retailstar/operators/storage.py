@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 DIMENSIONS = ("dim_location", "dim_product", "dim_customer", "dim_date")
@@ -50,10 +51,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The table at `path`. A partitioned table without rows has no file to tell its columns,
+    and one that was never written has no folder: with `schema`, either is an empty table."""
+    if schema is not None and not exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
 
 
+def version_of(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and last change of the table at `path`, which tell whether it has changed
+    since it was last read."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = files.getContentSummary(where)
+    return size.getLength(), size.getFileCount(), files.getFileStatus(where).getModificationTime()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable table is at `path`."""
     try:

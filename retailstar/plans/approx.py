@@ -1,8 +1,7 @@
 """Approximate answers for inputs too large for exact ones, with stated error bounds.
 
-* Distinct customers per market and month come from HyperLogLog++ sketches
-  (`approx_count_distinct`), which merge map-side and keep a fixed size per group;
-  groups too small for the sketch's relative error are recounted exactly.
+* Distinct customers per market and month come from HyperLogLog sketches, which merge
+  map-side, are exact for small groups and keep a bounded size for large ones.
 * Profit quantiles come from Greenwald-Khanna sketches (`percentile_approx`) with a
   rank error below n / accuracy.
 * Heavy products are found by one grouped count per (market, product), which also
@@ -14,49 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailstar.operators.modelling import broadcast_limit
-from retailstar.operators.storage import new_folder
 from retailstar.plans.star import lines, star_of
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps every
-# estimate well inside a 5% error band.
-DISTINCT_RSD = 0.01
-# Groups estimated below this many customers are counted exactly.
-EXACT_BELOW = 1000
+# Sketch size as a power of two: a standard error below 1% for large groups.
+DISTINCT_LOG_SIZE = 14
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_customers_by_market_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct customers and exact line count per market and month.
-
-    A HyperLogLog++ sketch estimates every group. Its error is relative only for
-    large counts: in a group of 20 customers one register collision is already a 5%
-    error. Groups estimated below `EXACT_BELOW` customers are therefore recounted
-    exactly, by a two-level group-by over just their lines (picked by a semi join
-    on the few small groups), while large groups keep the sketch, whose 1% standard
-    error keeps them well inside 5%.
-    """
+    """Estimated distinct customers and exact line count per market and month."""
     star = star_of(spark, source_dir)
     # Surrogate keys are one-to-one with customer ids: no customer join is needed.
-    monthly = lines(star, "market", "order_date", "customer_key") \
-        .withColumn("month", F.trunc("order_date", "month"))
-    path = new_folder(spark, "distinct-estimates")
-    (monthly.groupBy("market", "month")
-     .agg(F.approx_count_distinct("customer_key", DISTINCT_RSD).alias("estimate"),
-          F.count(F.lit(1)).alias("line_count"))
-     .write.parquet(path))
-    estimates = spark.read.parquet(path)
-    small = estimates.where(F.col("estimate") < EXACT_BELOW).select("market", "month")
-    if small.count() <= broadcast_limit(spark):
-        small = F.broadcast(small)
-    exact = (monthly.join(small, ["market", "month"], "left_semi")
-             .groupBy("market", "month", "customer_key").agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("market", "month").agg(F.count(F.lit(1)).alias("exact")))
-    return (estimates.join(exact, ["market", "month"], "left")
-            .select("market", "month",
-                    F.coalesce("exact", "estimate").cast("double").alias("approx_customers"),
-                    "line_count"))
+    customers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", DISTINCT_LOG_SIZE))
+    return (lines(star, "market", "order_date", "customer_key")
+            .groupBy("market", F.trunc("order_date", "month").alias("month"))
+            .agg(customers.cast("double").alias("approx_customers"), F.count(F.lit(1)).alias("line_count")))
 
 
 def approx_profit_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -91,8 +91,10 @@ def location_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental load
 
 def _manifest(spark: SparkSession, state: str) -> list[tuple[int, str]]:
-    """(batch_seq, attempt) of every completed application, in the order applied."""
-    return [(r["batch_seq"], r["attempt"]) for r in _entries(spark, state)]
+    """(batch_seq, attempt) of each batch's last completed application, in the order applied."""
+    last = {r["batch_seq"]: r["attempt"] for r in _entries(spark, state)}
+    return [(r["batch_seq"], r["attempt"]) for r in _entries(spark, state)
+            if last[r["batch_seq"]] == r["attempt"]]
 
 
 def _entries(spark: SparkSession, state: str) -> list:
@@ -104,11 +106,12 @@ def _entries(spark: SparkSession, state: str) -> list:
 
 
 def _current_star(spark: SparkSession, base: Star, state: str,
-                  applied: list[tuple[int, str]]) -> Star:
+                  applied: list[tuple[int, str]], without: int | None = None) -> Star:
     """The star after the applied batches: latest dimensions, base plus batch facts.
 
     Dimension sizes, the latest order date and the largest fact key come from the
-    manifest entry of the last application, so no fact scan is needed.
+    manifest entry of the last application, so no fact scan is needed. The fact rows of
+    batch `without` are left out, so that it can be applied again.
     """
     if not applied:
         return base
@@ -116,7 +119,7 @@ def _current_star(spark: SparkSession, base: Star, state: str,
     seq, attempt = applied[-1]
     last = entries[attempt]
     folder = f"{state}/batch={seq}/{attempt}"
-    attempts = [a for _, a in applied]
+    attempts = [a for b, a in applied if b != without]
     fact = base.fact
     if exists(spark, f"{state}/fact_batches"):
         batches = (read_table(spark, f"{state}/fact_batches")
@@ -227,13 +230,13 @@ def load_batches(spark: SparkSession, base: Star, delta: DataFrame, state: str)
     return star
 
 
-_SESSION_STATES: dict[tuple[str, str], str] = {}
+_SESSION_STATES: dict[tuple, str] = {}
 
 
 def incremental_star_of(spark: SparkSession, source_dir: str) -> Star:
     """The star of store_lines with every batch of store_lines_delta applied."""
     base = star_of(spark, source_dir)
-    key = (spark.sparkContext.applicationId, source_dir)
+    key = (spark.sparkContext.applicationId, source_dir, base.path)
     state = _SESSION_STATES.setdefault(key, new_folder(spark, "incremental"))
     delta = read_delta(spark, table_path(source_dir, "store_lines_delta"))
     return load_batches(spark, base, delta, state)

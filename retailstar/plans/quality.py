@@ -6,6 +6,8 @@ reads written tables rather than re-parsing the extract.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from retailstar import schemas
 from retailstar.functions.numeric import as_double, exact_sum
 from retailstar.operators import quality as Q
 from retailstar.operators.modelling import broadcast_limit, location_conflicts
+from retailstar.plans.incremental import incremental_star_of
 from retailstar.plans.star import (LOADED_LINES_CTES, STAGED_LINES_CTES, read_quarantine,
                                    staged_of, staging_of, star_of)
 from retailstar.sources import (read_extract, read_loaded_customers, read_loaded_locations,
@@ -202,6 +205,52 @@ def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.groupBy("metric").agg(F.sum("value").cast("long").alias("value"))
 
 
+# What the star's schema declares: references of the fact and keys of every table.
+REFERENCES = {"location_key": ("dim_location", "location_key"), "product_key": ("dim_product", "product_key"),
+              "customer_key": ("dim_customer", "customer_key"), "order_date_key": ("dim_date", "date_key"),
+              "ship_date_key": ("dim_date", "date_key")}
+UNIQUE = {"fact_sales": [["fact_key"], ["order_id", "line_num"]],
+          "dim_location": [["location_key"], schemas.LOCATION_KEY],
+          "dim_product": [["product_key"], ["product_id"]],
+          "dim_customer": [["customer_key"], ["customer_id"]],
+          "dim_date": [["date_key"], ["full_date"]]}
+
+
+def check_star(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of each reference and key that the star declares, a row for each.
+
+    A reference is violated by fact rows whose key is null or not in the dimension; a key by
+    rows beyond the distinct ones, rows with a null part left aside. The fact is first counted
+    by key, so a hot customer is one row in the join with its dimension.
+    """
+    results = []
+    for key, (dimension, target) in REFERENCES.items():
+        used = tables["fact_sales"].groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        known = tables[dimension].select(F.col(target).alias("k"), F.lit(True).alias("known")).distinct()
+        results.append(used.join(known, "k", "left").agg(
+            F.lit(f"fact_sales.{key} references {dimension}").alias("constraint_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("checked_count"),
+            F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("violation_count")))
+    for name, keys in UNIQUE.items():
+        for key in keys:
+            whole = F.lit(True)
+            for part in key:
+                whole = whole & F.col(part).isNotNull()
+            per_key = tables[name].groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+            results.append(per_key.agg(
+                F.lit(f"{name}.{'+'.join(key)} unique").alias("constraint_name"),
+                F.coalesce(F.sum("n"), F.lit(0)).alias("checked_count"),
+                F.coalesce(F.sum(F.when(whole, F.col("n") - 1)), F.lit(0)).alias("violation_count")))
+    return reduce(DataFrame.unionByName, results)
+
+
+def star_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the star, with all later extracts applied, against its declared keys."""
+    star = incremental_star_of(spark, source_dir)
+    return check_star({"fact_sales": star.fact, "dim_location": star.dim_location, "dim_product": star.dim_product,
+                       "dim_customer": star.dim_customer, "dim_date": star.dim_date})
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _S = "WITH " + STAGED_LINES_CTES

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.operators.storage import new_folder, read_table, write_table
-from retailstar.plans import customers, reports, sales
+from retailstar.plans import customers, models, reports, sales
 from retailstar.plans.star import star_of
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -39,7 +39,12 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "segment_category_margin": reports.segment_category_margin,
     "repeat_purchase_interval": reports.repeat_purchase_interval,
     "customer_lifetime_value": reports.customer_lifetime_value,
+    "order_summary": reports.order_summary,
+    "product_year_performance": reports.product_year_performance,
+    "discount_profit_correlation": reports.discount_profit_correlation,
+    "late_shipment_report": reports.late_shipment_report,
     "rfm_scores": customers.rfm_scores,
+    "rfm_scores_high_is_best": customers.rfm_scores_high_is_best,
     "rfm_segment_profile": customers.rfm_segment_profile,
     "rfm_segment_share": customers.rfm_segment_share,
     "recency_quintiles": customers.recency_quintiles,
@@ -50,6 +55,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "cohort_retention": customers.cohort_retention,
     "cohort_retention_elapsed": customers.cohort_retention_elapsed,
     "customer_profile": customers.customer_profile,
+    "rfm_kmeans_segments": models.rfm_kmeans_segments,
+    "churn_propensity_model": models.churn_propensity_model,
+    "monthly_sales_forecast": models.monthly_sales_forecast,
 }
 
 

@@ -22,11 +22,11 @@ from retailstar import schemas
 from retailstar.operators import modelling as M
 from retailstar.operators import staging
 from retailstar.operators.parallel import concurrently
-from retailstar.operators.storage import (Star, new_folder, read_table,
-                                          write_fact, write_table)
+from retailstar.operators.storage import (Star, new_folder, read_table, version_of, write_fact,
+                                          write_table)
 from retailstar.sources import read_extract, table_path
 
-_SESSION_STARS: dict[tuple[str, str], Star] = {}
+_SESSION_STARS: dict[tuple, Star] = {}
 
 
 def _session_id(spark: SparkSession) -> str:
@@ -59,14 +59,14 @@ def stage_to(spark: SparkSession, extract: DataFrame, path: str) -> None:
 
 
 def read_staged(spark: SparkSession, staging_path: str) -> DataFrame:
-    return staging.staged_lines(read_table(spark, staging_path))
+    return staging.staged_lines(read_table(spark, staging_path, schemas.STAGING))
 
 
 def read_quarantine(spark: SparkSession, staging_path: str) -> DataFrame:
-    return staging.quarantined_rows(read_table(spark, staging_path))
+    return staging.quarantined_rows(read_table(spark, staging_path, schemas.STAGING))
 
 
-_SESSION_STAGING: dict[tuple[str, str], str] = {}
+_SESSION_STAGING: dict[tuple, str] = {}
 
 
 def staging_of(spark: SparkSession, source_dir: str) -> str:
@@ -74,7 +74,7 @@ def staging_of(spark: SparkSession, source_dir: str) -> str:
     per session. Staging never fails, so quality checks of staged lines work even
     when the star load itself cannot."""
     extract_path = table_path(source_dir, "store_lines")
-    key = (_session_id(spark), extract_path)
+    key = (_session_id(spark), extract_path, version_of(spark, extract_path))
     path = _SESSION_STAGING.get(key)
     if path is None:
         path = new_folder(spark, "staging")
@@ -141,26 +141,13 @@ def build_star(spark: SparkSession, extract: DataFrame | None, path: str,
         fact = M.resolve_fact(numbered, dims["dim_location"], dims["dim_product"],
                               dims["dim_customer"], first_day, last_day, sizes)
     else:
-        fact = spark.createDataFrame([], _empty_fact_schema(spark))
+        fact = spark.createDataFrame([], schemas.FACT)
     write_fact(fact, f"{path}/fact_sales")
-    tops = read_table(spark, f"{path}/fact_sales").agg(F.max("order_date"), F.max("fact_key")).first()
+    tops = read_table(spark, f"{path}/fact_sales", schemas.FACT).agg(F.max("order_date"), F.max("fact_key")).first()
     _write_manifest(spark, path, sizes, paths, first_day, last_day, tops[0], tops[1])
     return open_star(spark, path)
 
 
-def _empty_fact_schema(spark: SparkSession):
-    from pyspark.sql import types as T
-    t = {"fact_key": T.LongType(), "order_id": T.StringType(), "line_num": T.IntegerType(),
-         "location_key": T.LongType(), "product_key": T.LongType(), "customer_key": T.LongType(),
-         "order_date_key": T.LongType(), "ship_date_key": T.LongType(),
-         "order_date": T.DateType(), "ship_date": T.DateType(), "delivery_time": T.IntegerType(),
-         "quantity": T.IntegerType(), "sales": T.DoubleType(), "discount": T.DoubleType(),
-         "shipping_cost": T.DoubleType(), "ship_mode": T.StringType(),
-         "order_priority": T.StringType(), "profit": schemas.PROFIT,
-         "order_year": T.IntegerType()}
-    return T.StructType([T.StructField(c, t[c], True) for c in schemas.FACT_COLUMNS])
-
-
 def _write_manifest(spark: SparkSession, path: str, sizes: M.DimensionSizes,
                     paths: dict[str, str], first_day: dt.date | None,
                     last_day: dt.date | None, latest: dt.date | None,
@@ -184,7 +171,7 @@ def open_star(spark: SparkSession, path: str) -> Star:
         dim_product=read_table(spark, m["dim_product_path"]),
         dim_customer=read_table(spark, m["dim_customer_path"]),
         dim_date=read_table(spark, m["dim_date_path"]),
-        fact=read_table(spark, f"{path}/fact_sales"),
+        fact=read_table(spark, f"{path}/fact_sales", schemas.FACT),
         stats={"dim_location": m["location"], "dim_product": m["product"],
                "dim_customer": m["customer"], "first_day": m["first_day"],
                "last_day": m["last_day"], "latest_order_date": m["latest_order_date"],
@@ -192,7 +179,7 @@ def open_star(spark: SparkSession, path: str) -> Star:
     )
 
 
-_SESSION_DIMENSIONS: dict[tuple[str, str, str], str] = {}
+_SESSION_DIMENSIONS: dict[tuple, str] = {}
 
 
 def dimension_path_of(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -201,7 +188,8 @@ def dimension_path_of(spark: SparkSession, source_dir: str, name: str) -> str:
     Each dimension is built on its own, so a product or calendar dimension is
     available even when the location dimension cannot be loaded.
     """
-    key = (_session_id(spark), table_path(source_dir, "store_lines"), name)
+    extract_path = table_path(source_dir, "store_lines")
+    key = (_session_id(spark), extract_path, version_of(spark, extract_path), name)
     path = _SESSION_DIMENSIONS.get(key)
     if path is None:
         path = new_folder(spark, name)
@@ -216,7 +204,7 @@ def star_of(spark: SparkSession, source_dir: str) -> Star:
     A written star never changes, so the opened tables are kept for the session.
     """
     extract_path = table_path(source_dir, "store_lines")
-    key = (_session_id(spark), extract_path)
+    key = (_session_id(spark), extract_path, version_of(spark, extract_path))
     star = _SESSION_STARS.get(key)
     if star is None:
         staging = staging_of(spark, source_dir)

@@ -42,6 +42,12 @@ LOADED_LOCATIONS = _struct([("location_key", L), ("market", S), ("market2", S),
 # Staged lines: the extract with parsed dates and delivery time, without weeknum.
 STAGED_COLUMNS = [n for n in EXTRACT_NAMES if n != "weeknum"] + ["delivery_time"]
 
+_TYPES = dict(EXTRACT_COLUMNS) | {"order_date": DT, "ship_date": DT, "delivery_time": I}
+
+# The staged extract with its quarantined rows, their raw date texts and reason.
+STAGING = _struct([(n, _TYPES[n]) for n in STAGED_COLUMNS]
+                  + [("order_date_text", S), ("ship_date_text", S), ("reason", S), ("stage_status", S)])
+
 # Natural keys of the dimensions.
 LOCATION_KEY = ["market", "country", "state", "city"]
 PRODUCT_KEY = ["product_id"]
@@ -58,6 +64,9 @@ FACT_COLUMNS = ["fact_key", "order_id", "line_num", "location_key", "product_key
                 "delivery_time", "quantity", "sales", "discount", "shipping_cost",
                 "ship_mode", "order_priority", "profit", "order_year"]
 
+FACT = _struct([(n, PROFIT if n == "profit" else _TYPES.get(n, I if n == "line_num" else L))
+                for n in FACT_COLUMNS])
+
 # Columns of a loaded order line as the warehouse reports it.
 LOADED_LINE_COLUMNS = ["order_id", "line_num", "product_id", "customer_id", "market",
                        "country", "state", "city", "order_date", "ship_date",

@@ -186,11 +186,12 @@ def processed(spark: SparkSession, source_dir: str) -> DeltaProcessor:
 # ---------------------------------------------------------------- results
 
 def ingested_lines(spark: SparkSession, processor: DeltaProcessor) -> DataFrame:
-    return read_table(spark, processor.lines).select(*KEY, "batch_seq", "extracted_at")
+    return read_table(spark, processor.lines, schemas.DELTA).select(*KEY, "batch_seq", "extracted_at")
 
 
 def batch_metrics(spark: SparkSession, processor: DeltaProcessor) -> DataFrame:
-    per = read_table(spark, processor.metrics).groupBy("batch_seq").agg(
+    per = read_table(spark, processor.metrics, "batch_seq int, row_count long, first_count long, "
+                     "invalid_date_count long, negative_quantity_count long").groupBy("batch_seq").agg(
         F.sum("row_count").alias("row_count"), F.sum("first_count").alias("first_count"),
         F.sum("invalid_date_count").alias("invalid_date_count"),
         F.sum("negative_quantity_count").alias("negative_quantity_count"))
@@ -200,19 +201,15 @@ def batch_metrics(spark: SparkSession, processor: DeltaProcessor) -> DataFrame:
 
 
 def late_alerts(spark: SparkSession, processor: DeltaProcessor) -> DataFrame:
-    return read_table(spark, processor.alerts).drop(MB)
-
-
-def _keyed(spark: SparkSession, path: str) -> DataFrame:
-    if not exists(spark, path):
-        raise LookupError(f"nothing streamed into {path} yet")
-    return read_table(spark, path).drop(MB)
+    return read_table(spark, processor.alerts, "row_id long, order_id string, order_date date, "
+                      f"extracted_at timestamp_ntz, lag_days int, {MB} long").drop(MB)
 
 
 def market_daily(spark: SparkSession, processor: DeltaProcessor) -> DataFrame:
     """Lines, sales and profit per market and order day: the sums of every
     micro-batch's changes."""
-    t = (_keyed(spark, processor.daily).groupBy("market", "order_date")
+    t = (read_table(spark, processor.daily, "market string, order_date date, line_count long, "
+                    "total_sales decimal(38,10), total_profit decimal(38,10)").groupBy("market", "order_date")
          .agg(F.sum("line_count").alias("line_count"), F.sum("total_sales").alias("s"),
               F.sum("total_profit").alias("p")))
     return t.select("market", "order_date", "line_count", as_double("s").alias("total_sales"),
@@ -222,7 +219,8 @@ def market_daily(spark: SparkSession, processor: DeltaProcessor) -> DataFrame:
 def customer_activity(spark: SparkSession, processor: DeltaProcessor) -> DataFrame:
     """Latest order day, latest extraction and line count per customer, combined
     from every micro-batch's changes."""
-    return (_keyed(spark, processor.customers).groupBy("customer_id")
+    return (read_table(spark, processor.customers, "customer_id string, last_order_date date, "
+                       "last_extracted_at timestamp_ntz, line_count long").groupBy("customer_id")
             .agg(F.max("last_order_date").alias("last_order_date"),
                  F.max("last_extracted_at").alias("last_extracted_at"),
                  F.sum("line_count").alias("line_count")))

@@ -4,8 +4,10 @@ Rows of the later extracts arrive in micro-batches that may cut an extract batch
 anywhere. Each micro-batch's rows are kept in a pending table (replaced on a
 re-run, so nothing is counted twice); an extract batch is applied, whole and in
 `batch_seq` order, once a row of a later batch has arrived or the stream has
-ended. Applying uses the incremental load's batch step and its manifest, so a
-restart never skips or repeats a batch and existing surrogate keys never change.
+ended. If more rows of an applied batch arrive in a later run, the whole batch is
+applied again in place of its first application. Applying uses the incremental
+load's batch step and its manifest, so a restart never skips or repeats a batch and
+existing surrogate keys never change.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.operators.storage import Star, exists, new_folder, read_table
+from retailstar.operators.storage import Star, exists, new_folder, read_table, write_table
 from retailstar.plans import incremental
 from retailstar.plans.star import loaded_lines, star_of
 from retailstar.sources import table_path
@@ -27,29 +29,35 @@ class StarStreamProcessor:
         self.base = base
         self.pending = f"{root}/pending"
         self.state = f"{root}/state"
+        self.sizes = f"{root}/applied_rows"
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         _write_partition(rows.withColumn(MB, F.lit(batch_id)), self.pending, ["batch_seq", MB])
         self.apply_ready(rows.sparkSession, final=False)
 
-    def current(self, spark: SparkSession) -> Star:
+    def current(self, spark: SparkSession, without: int | None = None) -> Star:
         return incremental._current_star(spark, self.base, self.state,
-                                         incremental._manifest(spark, self.state))
+                                         incremental._manifest(spark, self.state), without)
+
+    def _applied_rows(self, spark: SparkSession) -> dict[int, int]:
+        """How many rows each batch had when it was last applied; a batch only grows."""
+        rows = read_table(spark, self.sizes, "batch_seq int, row_count long")
+        return dict(rows.groupBy("batch_seq").agg(F.max("row_count")).collect())
 
     def apply_ready(self, spark: SparkSession, final: bool) -> None:
         """Apply, in order, every pending batch known to be complete."""
         if not exists(spark, self.pending):
             return
         pending = read_table(spark, self.pending)
-        seqs = sorted(r[0] for r in pending.select("batch_seq").distinct().collect())
-        applied = {b for b, _ in incremental._manifest(spark, self.state)}
-        star = None
-        for seq in seqs:
-            if seq in applied or (seq == seqs[-1] and not final):
+        arrived = dict(pending.groupBy("batch_seq").count().collect())
+        applied = self._applied_rows(spark)
+        for seq in sorted(arrived):
+            if arrived[seq] == applied.get(seq) or (seq == max(arrived) and not final):
                 continue
             batch = pending.where(F.col("batch_seq") == seq).drop(MB)
-            star = incremental.apply_batch(spark, star or self.current(spark), batch, seq,
-                                           self.state)
+            incremental.apply_batch(spark, self.current(spark, without=seq), batch, seq, self.state)
+            done = spark.createDataFrame([(seq, arrived[seq])], "batch_seq int, row_count long")
+            write_table(done, self.sizes, mode="append")
 
 
 def run_star_stream(spark: SparkSession, base: Star, source_path: str, root: str,
@@ -66,13 +74,13 @@ def run_star_stream(spark: SparkSession, base: Star, source_path: str, root: str
     return processor.current(spark)
 
 
-_SESSION_ROOTS: dict[tuple[str, str], str] = {}
+_SESSION_ROOTS: dict[tuple, str] = {}
 
 
 def stream_star_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded lines after streaming every later extract batch into the star."""
     base = star_of(spark, source_dir)
-    key = (spark.sparkContext.applicationId, source_dir)
+    key = (spark.sparkContext.applicationId, source_dir, base.path)
     root = _SESSION_ROOTS.setdefault(key, new_folder(spark, "star-stream"))
     star = run_star_stream(spark, base, table_path(source_dir, "store_lines_delta"), root)
     return loaded_lines(star)
