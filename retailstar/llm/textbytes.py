@@ -40,7 +40,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    if len(_POWERS.get(base, ())) < n:
+    if base not in _POWERS or len(_POWERS[base]) < n:
         out = np.full(max(n, 1 << 16), base, np.uint64)
         out[0] = 1
         _POWERS[base] = np.multiply.accumulate(out)
