@@ -79,15 +79,21 @@ def find_items(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame
              .select(*_KEY, start.alias("start"), "window", "item_ids").distinct()
              .groupBy(_KEY).agg(F.collect_list(F.struct("start", "window", "item_ids")).alias("places")))
 
-    checked = (rows.join(found, _KEY, "left").select("row", words(F.col("row.text")).alias("words"), "places")
-               .withColumn("hits", F.filter(
-                   F.coalesce("places", F.array()),
-                   lambda p: F.slice("words", p["start"] + 1, F.size(p["window"])) == p["window"])))
+    # As an element of an array, the words are split once for a text and not for each place.
+    def compared(w: Column) -> Column:
+        return F.filter("places", lambda p: F.slice(w, p["start"] + 1, F.size(p["window"])) == p["window"])
+
+    split = words(F.col("row.text"))
+    none = F.array().cast(found.schema["places"].dataType)
+    checked = (rows.join(found, _KEY, "left")
+               .select("row", F.size(split).alias("n"),
+                       F.when(F.col("places").isNull(), none)
+                       .otherwise(F.transform(F.array(split), compared)[0]).alias("hits")))
     hit = F.flatten(F.transform("hits", lambda p: F.sequence(p["start"], p["start"] + F.size(p["window"]) - 1)))
     ids = F.array_compact(F.flatten(F.transform("hits", lambda p: p["item_ids"])))
     return checked.select(
         *[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in _ADDED],
-        F.size("words").cast("long").alias("n_words"),
+        F.col("n").cast("long").alias("n_words"),
         F.size(F.array_distinct(hit)).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(ids)).alias("item_ids"),
         (F.size("hits") > 0).alias("contaminated"))
