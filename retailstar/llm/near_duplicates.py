@@ -148,9 +148,11 @@ def _equal_cells(table: pa.Table) -> pa.Table:
     starts = np.flatnonzero(np.diff(cell, prepend=-1))
     sizes = np.diff(np.append(starts, len(cell)))
     lowest, crowd = np.repeat(text[starts], sizes), np.repeat(sizes, sizes)
+    shared = (lowest != text) | (crowd > 2)
+    lowest, text, cell, crowd, value = (x[shared] for x in (lowest, text, cell, crowd, value))
     rows = np.stack([lowest, text, cell, crowd, value >> 9 & 127, value & 511], 1)
     rows[crowd <= 2, 2:] = 0
-    rows = np.unique(rows[(lowest != text) | (crowd > 2)], axis=0)
+    rows = np.unique(rows, axis=0)
     return pa.table(dict(zip(["a", "b", "cell", "crowd", "band", "spare"], rows.T)))
 
 

@@ -33,7 +33,7 @@ LOWER[65:91] += 32
 LETTERS = np.where((LOWER >= 128) | ((LOWER >= 97) & (LOWER <= 122)), LOWER, 32).astype(np.uint8)
 
 #: Bytes of text handled at once inside a task; a longer text is handled on its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 _POWERS: dict[int, np.ndarray] = {}
