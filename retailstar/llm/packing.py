@@ -12,6 +12,7 @@ from __future__ import annotations
 import struct
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ _PLAIN = regex.compile(r"[\x21-\x7e\xa1-į]+")
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _WHITESPACE = regex.compile(r"\s+")
 
-#: Distinct words remembered by a task before it starts afresh.
-MEMORY = 600_000
+#: Distinct words remembered by a worker process before it starts afresh.
+MEMORY = 200_000
 
 
 class _WordIds(dict):
@@ -80,6 +81,12 @@ class WordTokenizer:
         return b"".join(found)
 
 
+@lru_cache(1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """Kept from task to task, as reading the vocabulary takes longer than a small task."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(docs: DataFrame, definition: str, end: int, length: int, text: str = "text") -> DataFrame:
     """Each document's token ids and then `end`, cut into pieces of `length` tokens.
 
@@ -92,7 +99,7 @@ def token_pieces(docs: DataFrame, definition: str, end: int, length: int, text:
 
     @F.arrow_udf("array<binary>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = _tokenizer(shared.value)
         for texts in batches:
             cut = []
             for value in texts:

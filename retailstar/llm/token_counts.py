@@ -12,6 +12,7 @@ import json
 import math
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -24,7 +25,7 @@ PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A blank before anything but white space always begins a pre-token.
 _NEW_PRE_TOKEN = regex.compile(r" (?=[^\s\x1c-\x1f])")
 
-#: Distinct pieces remembered by a task before it starts afresh.
+#: Distinct pieces remembered by a worker process before it starts afresh.
 MEMORY = 500_000
 
 
@@ -114,6 +115,12 @@ class TokenCounter:
         return total
 
 
+@lru_cache(1)
+def _counter(definition: str) -> TokenCounter:
+    """Kept from task to task, as reading the vocabulary takes longer than a small task."""
+    return TokenCounter(definition)
+
+
 def count_tokens(docs: DataFrame, definition: str, text: str = "text",
                  name: str = "n_tokens") -> DataFrame:
     """Add `name`, the number of tokens of each whole text; null and empty texts have none.
@@ -125,7 +132,7 @@ def count_tokens(docs: DataFrame, definition: str, text: str = "text",
 
     @F.pandas_udf("long")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(shared.value)
+        counter = _counter(shared.value)
         for texts in batches:
             yield texts.map(counter.count).astype("int64")
 
