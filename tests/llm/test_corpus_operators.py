@@ -126,6 +126,30 @@ def test_language_model_beats_token_frequencies_on_new_texts(docs):
     assert all(r.score < 0 for r in new)
 
 
+def test_rare_words_are_likelier_in_their_usual_context(docs):
+    n = 1500
+
+    def text(*last):
+        return " ".join(f"a{i} b{i % (n // 2)} c{j}" for i, j in enumerate(last))
+
+    # Each b has two followers, which only the a before it tells apart.
+    usual, swapped, wrong = (text(*[(i + by) % n for i in range(n)]) for by in (0, n // 2, 1))
+    rows = docs(*[usual] * 5, usual, swapped, wrong).withColumn("train", F.col("doc_id") < 5)
+    got = {r.doc_id: r for r in language_model.score_texts(rows, "train").collect()}
+    assert got[5].score > got[6].score + 100 > got[7].score + 200
+    assert got[5].base_score == pytest.approx(got[7].base_score)
+
+
+def test_probabilities_after_a_context_add_up_to_one():
+    # Counts in the texts "a b a c", "a b b" and "c a b a": each word, an unknown one and the end,
+    # alone, after "b" and after "a b".
+    follow = [(5, 2, 2), (4, 1, 1), (2, 0, 0), (0, 0, 0), (3, 1, 0)]
+    model = language_model.Backoff(14, 4, [np.full(64, 0.6), np.full(64, 0.7)])
+    context = (4, 3, 0)
+    assert sum(model.probabilities(np.array([context, seen]).T, np.ones((3, 2), bool))[1]
+               for seen in follow) == pytest.approx(1)
+
+
 def test_languages_are_told_apart(spark):
     sounds = {"en": ["the", "ing", "wh", "ea"], "de": ["sch", "ung", "ei", "ü"], "fr": ["eau", "tion", "é", "ou"]}
     rows = [(i, code, " ".join("".join(random.Random(i * 99 + j).choices(sounds[code], k=3)) for j in range(20)))
