@@ -29,13 +29,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep the document with the lowest id of each group, and one row of it if it repeats.
+    """Keep one document of each group, one with the lowest id; a missing id counts as highest.
 
-    Documents without words or without an id are in no group and all stay."""
+    Documents without words are in no group and all stay."""
     grouped = near_duplicates(docs)
-    alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
-    first = grouped.where(~alone & (F.col("doc_id") == F.col("component_id")))
-    return (first.dropDuplicates(["doc_id"]).select(*docs.columns)
+    alone = F.col("n_shingles") == 0
+    first = grouped.where(~alone & F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return (first.dropDuplicates(["component_hash"]).select(*docs.columns)
             .unionByName(grouped.where(alone).select(*docs.columns)))
 
 

@@ -317,11 +317,12 @@ def _with_hub(members: DataFrame, attempt: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Add `n_shingles`, the distinct runs of five words of each text, and `component_id`, the
-    lowest `key` that links lead to, the row's own included.
+    """Add `n_shingles`, the distinct runs of five words of each text, `component_id`, the
+    lowest `key` that links lead to, the row's own included, and `component_hash`, which tells
+    components apart even if keys repeat or are null.
 
-    Texts without words link with nothing, so their component is their own key. Null keys
-    are passed over when the lowest is taken. `docs` has a column `text`.
+    Texts without words link with nothing, so their component is their own key and has no hash.
+    Null keys are passed over when the lowest is taken. `docs` has a column `text`.
     """
     @F.arrow_udf("long")
     def runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -337,8 +338,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     lowest = (docs.where(has_words).groupBy(F.xxhash64(text).alias("_text")).agg(F.min(key).alias("_key"))
               .join(groups, "_text", "left").withColumn("component", F.coalesce("component", "_text")))
     component = lowest.groupBy("component").agg(F.min("_key").alias("_lowest"))
-    of_text = lowest.join(component, "component").select("_text", "_lowest")
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_shingles", "component_id")]
+    of_text = lowest.join(component, "component").select("_text", "_lowest", F.col("component").alias("component_hash"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_shingles", "component_id", "component_hash")]
     rows = docs.select(*kept, runs(text).alias("n_shingles"), F.xxhash64(text).alias("_text"))
     own = F.when(F.col("n_shingles") > 0, F.col("_lowest")).otherwise(F.col(key))
     return rows.join(of_text, "_text", "left").withColumn("component_id", own).drop("_text", "_lowest")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from retailstar.llm import (decontamination, hamming_search, language, language_model, near_duplicates,
                             packing, repeats, sharding, token_counts, toxicity)
 
@@ -55,6 +56,14 @@ def test_near_duplicates_match_brute_force(docs):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = (prose(i, 50) for i in (1, 2, 3))
+    rows = [(1, a), (1, b), (2, b), (None, c), (None, c), (None, a), (None, ""), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, table, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (1, b), (None, c), (None, ""), (None, None)])
+
+
 def test_benchmark_windows_are_found(spark, docs):
     item = "Alpha beta gamma, delta! epsilon zeta eta theta iota kappa lambda mu"
     items = spark.createDataFrame([(1, item), (2, "short item"), (3, None), (4, "")], "item_id long, text string")
