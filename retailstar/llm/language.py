@@ -136,16 +136,17 @@ class LanguageModel:
         return language, score
 
 
-def fit_languages(labelled: DataFrame, text: str, lang: str, key: str, sample: int = 3000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, text: str, lang: str, key: str, sample: int = 3000) -> LanguageModel | None:
     """Learn from about `sample` rows, as many of each language as there are.
 
     The rows are chosen by a hash of `key`. Rows without a language or letters teach
-    nothing. Only the features of the chosen rows reach the driver: 16 KB a row.
+    nothing; if there are no others, there is no model. Only the features of the chosen rows
+    reach the driver: 16 KB a row.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     each = sample / len(counts)
     share = F.create_map(*[F.lit(v) for code, n in counts.items() for v in (code, min(1.0, each / n))])
     draw = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_003)) / F.lit(1_000_003.0)
@@ -162,9 +163,13 @@ def fit_languages(labelled: DataFrame, text: str, lang: str, key: str, sample: i
     return LanguageModel.fit(x, np.array(got["label"].to_pylist(), object))
 
 
-def predict_language(text: Column, model: LanguageModel) -> Column:
+def predict_language(text: Column, model: LanguageModel | None) -> Column:
     """A struct of `lang` and `score` for a whole text; `und` and 0 for a text that is
-    null or has no letter."""
+    null or has no letter, and for every text without a model."""
+    none = F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
+    if model is None:
+        return none
+
     @F.arrow_udf("lang string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -173,7 +178,6 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
             yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())],
                                              ["lang", "score"])
 
-    none = F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text)).otherwise(none)
 
 

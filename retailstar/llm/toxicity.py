@@ -114,6 +114,16 @@ class ToxicityModel:
         return scores
 
 
+@dataclass
+class ConstantModel:
+    """What labels of one class teach: every text with words has the same score."""
+
+    share: float
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        return np.where(np.diff(split_words(texts, LETTERS).first) > 0, self.share, 0.0)
+
+
 def _strength(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     """How strongly each counter goes with toxic texts: the logarithm of the toxic texts that
     have it over those expected by chance, both raised by a constant so that rare words stay
@@ -151,18 +161,21 @@ def _count_texts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return toxic, clean
 
 
-def fit_toxicity(labelled: DataFrame, key: str, sample: int = 6000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, key: str, sample: int = 6000) -> ToxicityModel | ConstantModel:
     """Learn from the columns `text` and `toxic` (0 or 1); other labels teach nothing.
 
     All texts count for the words' strength. The network learns from about `sample` texts,
     half of them toxic if there are as many, chosen by a hash of `key`. A toxic text teaches
     by its strongest window, a clean one by its strongest and its first, and its own label is
     taken out of the words' strength, which new texts don't have in it either.
+
+    If all labels are the same, or no labelled text has words, the score is the share of toxic
+    texts; without labels it is 0.
     """
     labelled = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
     counts = {r[0]: r[1] for r in labelled.groupBy("toxic").count().collect()}
     if len(counts) < 2:
-        raise ValueError("toxicity needs both toxic and clean texts to learn from")
+        return ConstantModel(float(1 in counts))
     toxic_texts, clean_texts = _count_texts(labelled)
     share = counts[1] / (counts[0] + counts[1])
     others = [_strength(toxic_texts, clean_texts - 1, share),
@@ -191,6 +204,8 @@ def fit_toxicity(labelled: DataFrame, key: str, sample: int = 6000) -> ToxicityM
                                        "y": toxic[part][text[take]].astype(np.int32)})
 
     got = chosen.select("text", "toxic").mapInArrow(teach, "x binary, y int").toArrow()
+    if not got.num_rows:
+        return ConstantModel(share)
     x = np.frombuffer(b"".join(got["x"].to_pylist()), np.float32).reshape(-1, WINDOW, INPUTS).transpose(1, 0, 2)
     mask = ~np.isnan(x[:, :, 0])
     network = BiGRU(INPUTS).fit(np.nan_to_num(x), mask, got["y"].to_numpy().astype(np.float32))
@@ -199,7 +214,7 @@ def fit_toxicity(labelled: DataFrame, key: str, sample: int = 6000) -> ToxicityM
     return ToxicityModel(_strength(toxic_texts, clean_texts, share), network)
 
 
-def toxicity_score(text: Column, model: ToxicityModel, spark: SparkSession) -> Column:
+def toxicity_score(text: Column, model: ToxicityModel | ConstantModel, spark: SparkSession) -> Column:
     """The score, 0 to 1, of whole texts; 0 for a null text and one without words."""
     shared = spark.sparkContext.broadcast(model)
 

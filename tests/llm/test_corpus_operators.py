@@ -188,5 +188,21 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert decontamination.find_items(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
     assert language_model.score_texts(none.withColumn("train", F.lit(True)), "train").count() == 0
     assert packing.pack(none.select("doc_id", F.lit(1).alias("length")), 10).count() == 0
-    with pytest.raises(ValueError):
-        toxicity.fit_toxicity(none.withColumn("toxic", F.lit(1)), "doc_id")
+    assert toxicity.fit_toxicity(none.withColumn("toxic", F.lit(1)), "doc_id").share == 0
+
+
+def test_labels_of_one_class_give_constant_scores(docs, spark):
+    rows = docs("a b", "c", "", None)
+    for toxic in (0, 1):
+        model = toxicity.fit_toxicity(rows.withColumn("toxic", F.lit(toxic)), "doc_id")
+        scores = rows.select("doc_id", toxicity.toxicity_score(F.col("text"), model, spark)).collect()
+        assert dict(map(tuple, scores)) == {0: toxic, 1: toxic, 2: 0, 3: 0}
+
+
+def test_empty_source_gives_empty_results(spark, tmp_path):
+    for name, columns in {"documents": "doc_id long, text string, lang string, n_chars long",
+                          "labels": "doc_id long, toxic int", "benchmark": "item_id long, text string"}.items():
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (language.document_languages, toxicity.document_toxicity, language_model.document_scores,
+                corpus_pipeline.run):
+        assert job(spark, str(tmp_path)).count() == 0
