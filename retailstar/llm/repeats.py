@@ -1,14 +1,13 @@
 """Removing passages that occur more than once in a corpus.
 
-The suffixes of all texts, cut at `window` words, form a tree: a node at that depth with
-two or more leaves is a repeated window, and neighbouring ones are a maximal repeat. The
-tree is built level by level, and each level only extends the prefixes that several
-suffixes share:
+Every run of `window` words that occurs twice or more is a repeated window, and neighbouring
+ones are a longer repeat. Windows are counted by their hashes, in two steps so that most are
+never sent anywhere:
 
-1. Every window names its prefix group by its lowest fingerprint of 8 consecutive words.
+1. Every window names its group by its lowest fingerprint of 8 consecutive words.
    Equal windows name the same group, wherever they start, and about one word in fourteen
    is named at all. A group with one place in the corpus can't hold a repeat.
-2. In the groups that remain, windows are extended to their full length and counted.
+2. In the groups that remain, whole windows are counted.
 
 Groups are counted by Spark with partial counts, so a passage that a third of all texts
 share is no larger for a task than any other.
@@ -26,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from retailstar.llm.textbytes import Words, sequences, slices, split_words, text_key
 
-#: Words of the prefixes that windows are grouped by.
+#: Words of the runs that windows are grouped by.
 PREFIX = 8
 _KEY = ["text_hash", "text_size"]
 _SECOND_BASE = 0xD6E8FEB86659FD93
