@@ -106,7 +106,7 @@ class ToxicityModel:
         forward, backward = self.network.project(of.vectors(self.strength))
         text, word, mask = _windows(of.words.first)
         scores = np.zeros(len(texts))
-        for part in np.array_split(np.arange(len(text)), len(text) // 4096 + 1):
+        for part in np.array_split(np.arange(len(text)), len(text) // 1024 + 1):
             if len(part):
                 index = of.index[word[:, part]]
                 found = self.network.score(forward[index], backward[index], mask[:, part])
@@ -182,7 +182,9 @@ def fit_toxicity(labelled: DataFrame, key: str, sample: int = 6000) -> ToxicityM
               _strength(np.maximum(toxic_texts - 1, 0), clean_texts, share)]
     limit = {y: min(1.0, sample / 2 / n) for y, n in counts.items()}
     draw = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    chosen = labelled.where(draw < F.when(F.col("toxic") == 1, limit[1]).otherwise(limit[0]))
+    # The drawn keys, about as many as `sample`, go to every task, so that only their texts move.
+    drawn = labelled.where(draw < F.when(F.col("toxic") == 1, limit[1]).otherwise(limit[0])).select(key).distinct()
+    chosen = labelled.join(F.broadcast(drawn), key, "left_semi")
 
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
