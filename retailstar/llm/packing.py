@@ -32,8 +32,8 @@ _PLAIN = regex.compile(r"[\x21-\x7e\xa1-į]+")
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _WHITESPACE = regex.compile(r"\s+")
 
-#: Distinct words remembered by a worker process before it starts afresh.
-MEMORY = 200_000
+#: Distinct words that a worker process remembers since it last sorted out rare ones.
+MEMORY = 250_000
 
 
 class _WordIds(dict):
@@ -43,6 +43,7 @@ class _WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self._older: dict[str, bytes] = {}
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = special_strings(definition)
         # No pre-token holds a line break, so it can mark where each one ends.
@@ -50,7 +51,15 @@ class _WordIds(dict):
             "words", pat_str=r"[^\n]+\n", special_tokens={},
             mergeable_ranks=byte_ranks(definition, "</w>", b"\n")).encode_ordinary
 
+    def forget_rare(self) -> None:
+        """Forget the words not asked for since the last call; the others are found again here."""
+        self._older = dict(self)
+        self.clear()
+
     def __missing__(self, word: str) -> bytes:
+        if known := self._older.get(word):
+            self[word] = known
+            return known
         if _PLAIN.fullmatch(word) and word not in self._special:
             lower = word.lower()
             parts = [lower] if lower.isalpha() else _PRE_TOKEN.findall(lower)
@@ -73,7 +82,7 @@ class WordTokenizer:
     def ids(self, text: str | None) -> bytes:
         """Little-endian 32-bit ids of `text`; none for null."""
         if len(self._words) > MEMORY:
-            self._words.clear()
+            self._words.forget_rare()
         found = []
         for part in self._special.split(text or "") if self._special else [text or ""]:
             words = _WHITESPACE.split(part) if _SEPARATORS.search(part) else part.split()
