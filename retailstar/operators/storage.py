@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -98,11 +98,34 @@ def scan_fact(spark: SparkSession, path: str, start: dt.date, end: dt.date) -> D
     return fact.where(years & F.col("order_date").between(F.lit(start), F.lit(end)))
 
 
+#: Folders that the keys of loaded order lines are dealt to, by a hash of the order.
+KEY_PARTS = 128
+
+
+def _key_part() -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(KEY_PARTS)).cast("int")
+
+
+def write_order_keys(lines: DataFrame, path: str) -> None:
+    """Write each line's (order_id, line_num), all lines of an order in one folder `key_part`."""
+    keys = lines.select("order_id", "line_num", _key_part().alias("key_part"))
+    write_table(keys.repartition("key_part"), path, ["key_part"])
+
+
+def keys_of_orders(keys: DataFrame, orders: DataFrame) -> DataFrame:
+    """The stored `keys` in those folders that lines of `orders` can be in; others aren't read.
+
+    The driver learns which of the `KEY_PARTS` folders these are, and nothing of the orders."""
+    parts = [r[0] for r in orders.select(_key_part()).distinct().collect()]
+    return keys.where(F.col("key_part").isin(parts)).select("order_id", "line_num")
+
+
 @dataclass(frozen=True)
 class Star:
     """The five warehouse tables and load statistics: dimension row counts
     (`dim_location`, `dim_product`, `dim_customer`), the calendar bounds
-    (`first_day`, `last_day`) and `latest_order_date`."""
+    (`first_day`, `last_day`) and `latest_order_date`. A star that takes further batches
+    also has `order_keys`, the fact's lines as `write_order_keys` stores them."""
 
     path: str
     dim_location: DataFrame
@@ -111,6 +134,7 @@ class Star:
     dim_date: DataFrame
     fact: DataFrame
     stats: dict
+    order_keys: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:

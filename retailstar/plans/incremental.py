@@ -18,7 +18,9 @@ Rules of an incremental load:
   unchanged orders.
 
 Each batch writes new dimension versions to its own folder and its new fact rows
-to `fact_batches/batch_seq=<n>`, then records itself in a manifest. The base fact
+to `fact_batches/batch_seq=<n>`, then records itself in a manifest. The keys of loaded
+lines are stored apart, by a hash of their order, so that a batch looks only at keys that
+its own orders can have. The base fact
 is never rewritten. A restart resumes at the first batch without a manifest entry,
 and applying a batch again changes nothing.
 """
@@ -34,8 +36,8 @@ from pyspark.sql import functions as F
 from retailstar import schemas
 from retailstar.operators import modelling as M
 from retailstar.operators import staging
-from retailstar.operators.storage import (Star, exists, new_folder, read_table, write_fact,
-                                          write_table)
+from retailstar.operators.storage import (Star, exists, keys_of_orders, new_folder, read_table,
+                                          version_of, write_fact, write_order_keys, write_table)
 from retailstar.operators.parallel import concurrently
 from retailstar.plans.star import LOADED_LINES_CTES, loaded_lines, staged_of, star_of
 from retailstar.sources import (read_delta, read_extract, read_loaded_customers,
@@ -90,11 +92,14 @@ def location_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental load
 
-def _manifest(spark: SparkSession, state: str) -> list[tuple[int, str]]:
+def applied_batches(spark: SparkSession, state: str) -> list[tuple[int, str]]:
     """(batch_seq, attempt) of each batch's last completed application, in the order applied."""
-    last = {r["batch_seq"]: r["attempt"] for r in _entries(spark, state)}
-    return [(r["batch_seq"], r["attempt"]) for r in _entries(spark, state)
-            if last[r["batch_seq"]] == r["attempt"]]
+    return _latest(_entries(spark, state))
+
+
+def _latest(entries: list) -> list[tuple[int, str]]:
+    last = {r["batch_seq"]: r["attempt"] for r in entries}
+    return [(r["batch_seq"], r["attempt"]) for r in entries if last[r["batch_seq"]] == r["attempt"]]
 
 
 def _entries(spark: SparkSession, state: str) -> list:
@@ -105,37 +110,56 @@ def _entries(spark: SparkSession, state: str) -> list:
     return sorted(rows, key=lambda r: r["applied_ns"])
 
 
-def _current_star(spark: SparkSession, base: Star, state: str,
-                  applied: list[tuple[int, str]], without: int | None = None) -> Star:
-    """The star after the applied batches: latest dimensions, base plus batch facts.
+_NATURAL_KEYS = {"dim_location": schemas.LOCATION_KEY, "dim_product": ["product_id"],
+                 "dim_customer": ["customer_id"], "dim_date": ["date_key"]}
+
+
+def current_star(spark: SparkSession, base: Star, state: str, before: int | None = None) -> Star:
+    """The star after the batches applied so far: latest dimensions, base plus batch facts.
 
     Dimension sizes, the latest order date and the largest fact key come from the
-    manifest entry of the last application, so no fact scan is needed. The fact rows of
-    batch `without` are left out, so that it can be applied again.
+    manifest entry of the last application, so no fact scan is needed.
+
+    With `before`, the star is as it was before that batch and all later ones, so that they
+    can be applied again. Members that only these batches brought stay, since their keys are known
+    to readers; applying the batches again overwrites their attributes.
     """
-    if not applied:
+    entries = _entries(spark, state)
+    if not entries:
         return base
-    entries = {r["attempt"]: r for r in _entries(spark, state)}
-    seq, attempt = applied[-1]
-    last = entries[attempt]
-    folder = f"{state}/batch={seq}/{attempt}"
-    attempts = [a for b, a in applied if b != without]
+    applied = _latest(entries)
+
+    def dimension(name: str, of: list[tuple[int, str]]) -> DataFrame:
+        return read_table(spark, f"{state}/batch={of[-1][0]}/{of[-1][1]}/{name}") if of else getattr(base, name)
+
+    kept = [(b, a) for b, a in applied if before is None or b < before]
+    dims = {name: dimension(name, kept) for name in _NATURAL_KEYS}
+    if len(kept) < len(applied):
+        dims = {name: M.insert_missing(dims[name], dimension(name, applied), key)
+                for name, key in _NATURAL_KEYS.items()}
+    stats = base.stats | {c: entries[-1][c] for c in ("dim_location", "dim_product", "dim_customer",
+                                                      "latest_order_date", "max_fact_key")}
+    attempts = [a for _, a in kept]
     fact = base.fact
-    if exists(spark, f"{state}/fact_batches"):
-        batches = (read_table(spark, f"{state}/fact_batches")
-                   .where(F.col("attempt").isin(attempts)).drop("batch_seq", "attempt"))
-        fact = fact.unionByName(batches)
-    dims = {n: read_table(spark, f"{folder}/{n}") for n in
-            ("dim_location", "dim_product", "dim_customer", "dim_date")}
-    stats = dict(base.stats, dim_location=last["dim_location"], dim_product=last["dim_product"],
-                 dim_customer=last["dim_customer"], latest_order_date=last["latest_order_date"],
-                 max_fact_key=last["max_fact_key"])
-    return Star(base.path, dims["dim_location"], dims["dim_product"], dims["dim_customer"],
-                dims["dim_date"], fact, stats)
+    if attempts and exists(spark, f"{state}/fact_batches"):
+        fact = fact.unionByName(read_table(spark, f"{state}/fact_batches")
+                                .where(F.col("attempt").isin(attempts)).drop("batch_seq", "attempt"))
+    return Star(base.path, dims["dim_location"], dims["dim_product"], dims["dim_customer"], dims["dim_date"],
+                fact, stats, _order_keys(spark, state, [_base_keys(entries[0]["attempt"]), *attempts]))
+
+
+def _base_keys(first_attempt: str) -> str:
+    """Where the first application of a batch stored the keys of the star that it found."""
+    return f"{first_attempt}-base"
+
+
+def _order_keys(spark: SparkSession, state: str, attempts: list[str]) -> DataFrame:
+    keys = read_table(spark, f"{state}/order_keys", "order_id string, line_num int, attempt string, key_part int")
+    return keys.where(F.col("attempt").isin(attempts))
 
 
 def apply_batch(spark: SparkSession, star: Star, batch: DataFrame, batch_seq: int,
-                state: str) -> Star:
+                state: str) -> None:
     """Apply one extract batch to `star`, writing its results under `state`.
 
     Every application writes to folders of its own attempt and is recorded in the
@@ -184,15 +208,21 @@ def apply_batch(spark: SparkSession, star: Star, batch: DataFrame, batch_seq: in
                          "ship_date", "left_semi"))
     resolved = M.resolve_fact(on_calendar, dims["dim_location"], dims["dim_product"],
                               dims["dim_customer"])
-    # The fact grows with every batch: narrow it to this batch's orders first, by a
-    # broadcast semi join when they are few enough, so only those lines shuffle.
-    known = star.fact.select("order_id", "line_num")
+    # The fact grows with every batch: read only keys that its orders can have, and narrow
+    # them to these orders by a broadcast semi join when they are few enough, before they shuffle.
     orders = staged.select("order_id").distinct()
+    keys = star.order_keys
+    if keys is None:
+        write_order_keys(star.fact, f"{state}/order_keys/attempt={_base_keys(attempt)}")
+        keys = _order_keys(spark, state, [_base_keys(attempt)])
+    known = keys_of_orders(keys, orders)
     if orders.count() <= M.broadcast_limit(spark):
         known = known.join(F.broadcast(orders), "order_id", "left_semi")
     fresh = resolved.join(known, ["order_id", "line_num"], "left_anti")
     written = f"{state}/fact_batches/batch_seq={batch_seq}/attempt={attempt}"
     write_fact(fresh, written)
+    if exists(spark, written):
+        write_order_keys(read_table(spark, written), f"{state}/order_keys/attempt={attempt}")
     # Statistics of the star after this batch, carried forward in the manifest; the
     # small jobs that gather them run together.
     def added_stats():
@@ -210,24 +240,15 @@ def apply_batch(spark: SparkSession, star: Star, batch: DataFrame, batch_seq: in
         "batch_seq int, attempt string, applied_ns long, dim_location long, dim_product long, "
         "dim_customer long, latest_order_date date, max_fact_key long")
     write_table(done, f"{state}/manifest/entry={attempt}")
-    stats = dict(star.stats, dim_location=sizes[0], dim_product=sizes[1], dim_customer=sizes[2],
-                 latest_order_date=latest, max_fact_key=max(top, added[1] or 0))
-    fact = star.fact.unionByName(read_table(spark, written)) if exists(spark, written) else star.fact
-    return Star(star.path, dims["dim_location"], dims["dim_product"], dims["dim_customer"],
-                dims["dim_date"], fact, stats)
 
 
 def load_batches(spark: SparkSession, base: Star, delta: DataFrame, state: str) -> Star:
     """Apply every batch of `delta` after the last one in the state's manifest."""
-    applied = _manifest(spark, state)
-    star = _current_star(spark, base, state, applied)
-    done = max((b for b, _ in applied), default=None)
-    batches = sorted(r[0] for r in delta.select("batch_seq").distinct().collect())
-    for seq in batches:
-        if done is not None and seq <= done:
-            continue
-        star = apply_batch(spark, star, delta.where(F.col("batch_seq") == seq), seq, state)
-    return star
+    done = max((b for b, _ in applied_batches(spark, state)), default=None)
+    for seq in sorted(r[0] for r in delta.select("batch_seq").distinct().collect()):
+        if done is None or seq > done:
+            apply_batch(spark, current_star(spark, base, state), delta.where(F.col("batch_seq") == seq), seq, state)
+    return current_star(spark, base, state)
 
 
 _SESSION_STATES: dict[tuple, str] = {}
@@ -236,9 +257,11 @@ _SESSION_STATES: dict[tuple, str] = {}
 def incremental_star_of(spark: SparkSession, source_dir: str) -> Star:
     """The star of store_lines with every batch of store_lines_delta applied."""
     base = star_of(spark, source_dir)
-    key = (spark.sparkContext.applicationId, source_dir, base.path)
+    path = table_path(source_dir, "store_lines_delta")
+    # A batch that gained rows is a new extract: its state starts again from the base star.
+    key = (spark.sparkContext.applicationId, path, version_of(spark, path), base.path)
     state = _SESSION_STATES.setdefault(key, new_folder(spark, "incremental"))
-    delta = read_delta(spark, table_path(source_dir, "store_lines_delta"))
+    delta = read_delta(spark, path)
     return load_batches(spark, base, delta, state)
 
 

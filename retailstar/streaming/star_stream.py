@@ -4,8 +4,8 @@ Rows of the later extracts arrive in micro-batches that may cut an extract batch
 anywhere. Each micro-batch's rows are kept in a pending table (replaced on a
 re-run, so nothing is counted twice); an extract batch is applied, whole and in
 `batch_seq` order, once a row of a later batch has arrived or the stream has
-ended. If more rows of an applied batch arrive in a later run, the whole batch is
-applied again in place of its first application. Applying uses the incremental
+ended. If more rows of an applied batch arrive later, the star goes back to what it was
+before that batch, which is applied again with all batches after it. Applying uses the incremental
 load's batch step and its manifest, so a restart never skips or repeats a batch and
 existing surrogate keys never change.
 """
@@ -35,9 +35,8 @@ class StarStreamProcessor:
         _write_partition(rows.withColumn(MB, F.lit(batch_id)), self.pending, ["batch_seq", MB])
         self.apply_ready(rows.sparkSession, final=False)
 
-    def current(self, spark: SparkSession, without: int | None = None) -> Star:
-        return incremental._current_star(spark, self.base, self.state,
-                                         incremental._manifest(spark, self.state), without)
+    def current(self, spark: SparkSession, before: int | None = None) -> Star:
+        return incremental.current_star(spark, self.base, self.state, before)
 
     def _applied_rows(self, spark: SparkSession) -> dict[int, int]:
         """How many rows each batch had when it was last applied; a batch only grows."""
@@ -51,11 +50,17 @@ class StarStreamProcessor:
         pending = read_table(spark, self.pending)
         arrived = dict(pending.groupBy("batch_seq").count().collect())
         applied = self._applied_rows(spark)
-        for seq in sorted(arrived):
-            if arrived[seq] == applied.get(seq) or (seq == max(arrived) and not final):
+        # A stop may have left a batch that was applied before an earlier one was applied again.
+        order = [seq for seq, _ in incremental.applied_batches(spark, self.state)]
+        again = False
+        for at, seq in enumerate(sorted(arrived)):
+            if seq == max(arrived) and not final:
+                break
+            again = again or arrived[seq] != applied.get(seq) or order[at:at + 1] != [seq]
+            if not again:
                 continue
             batch = pending.where(F.col("batch_seq") == seq).drop(MB)
-            incremental.apply_batch(spark, self.current(spark, without=seq), batch, seq, self.state)
+            incremental.apply_batch(spark, self.current(spark, before=seq), batch, seq, self.state)
             done = spark.createDataFrame([(seq, arrived[seq])], "batch_seq int, row_count long")
             write_table(done, self.sizes, mode="append")
 
