@@ -300,7 +300,7 @@ def customer_profile(spark: SparkSession, source_dir: str, months: int = 12) ->
 _W = "WITH " + LOADED_LINES_CTES
 
 
-def _sql_segment(r: str, f: str, m: str) -> str:
+def sql_segment(r: str, f: str, m: str) -> str:
     whens = " ".join(
         f"WHEN {r} BETWEEN {rl} AND {rh} AND {f} BETWEEN {fl} AND {fh} AND {m} BETWEEN {ml} AND {mh} "
         f"THEN '{name}'" for name, (rl, rh), (fl, fh), (ml, mh) in RFM_RULES)
@@ -324,7 +324,7 @@ s AS (SELECT *,
   CAST(ntile(5) OVER (ORDER BY total_sales {m_dir} NULLS FIRST, customer_id ASC) AS INTEGER) AS monetary_score
   FROM base)
 SELECT customer_id, recency_days, line_count, total_sales, recency_score, frequency_score,
-  monetary_score, {_sql_segment('recency_score', 'frequency_score', 'monetary_score')} AS rfm_segment
+  monetary_score, {sql_segment('recency_score', 'frequency_score', 'monetary_score')} AS rfm_segment
 FROM s"""
 
 

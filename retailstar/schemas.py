@@ -33,6 +33,8 @@ def _struct(cols: list[tuple[str, T.DataType]]) -> T.StructType:
 EXTRACT = _struct(EXTRACT_COLUMNS)
 DELTA = _struct(EXTRACT_COLUMNS + [("batch_seq", I), ("extracted_at", TS_NTZ)])
 
+RETURNS = _struct([("return_id", L), ("order_id", S), ("product_id", S), ("returned", B)])
+
 LOADED_CUSTOMERS = _struct([("customer_key", L), ("customer_id", S), ("customer_name", S)])
 LOADED_PRODUCTS = _struct([("product_key", L), ("product_id", S), ("product_name", S),
                            ("sub_category", S), ("category", S), ("segment", S)])

@@ -7,8 +7,10 @@ from retailstar.sources.extract import (
     read_loaded_customers,
     read_loaded_locations,
     read_loaded_products,
+    read_returns,
     table_path,
 )
 
 __all__ = ["read_delta", "read_delta_stream", "read_extract", "read_loaded_customers",
-           "read_loaded_locations", "read_loaded_products", "table_path"]
+           "read_loaded_locations", "read_loaded_products", "read_returns",
+           "table_path"]

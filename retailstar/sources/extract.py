@@ -54,3 +54,8 @@ def read_loaded_products(spark: SparkSession, path: str) -> DataFrame:
 
 def read_loaded_locations(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.LOADED_LOCATIONS).parquet(path)
+
+
+def read_returns(spark: SparkSession, path: str) -> DataFrame:
+    """Notices about returned products of orders."""
+    return spark.read.schema(schemas.RETURNS).parquet(path)

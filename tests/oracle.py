@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["store_lines", "store_lines_delta", "loaded_customers", "loaded_products",
-          "loaded_locations"]
+          "loaded_locations", "store_returns"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -3,10 +3,12 @@
 import pytest
 
 import oracle
-from retailstar.plans import customers, incremental, quality, reports, sales, star, steps
+from retailstar.plans import (baskets, changes, customers, incremental, movements, quality, reports, sales,
+                              star, steps)
 from retailstar.streaming import jobs
 
-MODULES = [star, sales, customers, quality, incremental, reports, jobs, steps]
+MODULES = [star, sales, customers, quality, incremental, reports, jobs, steps,
+           changes, baskets, movements]
 
 
 def _cases():
