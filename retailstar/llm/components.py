@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """A table of a few numbers a row, written to the checkpoint folder in as many parts as there are
+    cores, so that what reads it next doesn't write a file for each of many tiny parts."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).checkpoint()
+
+
 def _towards_lowest(links: DataFrame, larger: bool) -> DataFrame:
     """Link the larger (or the other) neighbours of each node `a` to its lowest neighbour."""
     both = links if not larger else links.union(links.select("b", "a"))
@@ -29,10 +35,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     never leave the executors; each step is written to the checkpoint folder.
     """
     a, b = links.columns
-    now = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct().checkpoint()
+    now = settled(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a != b").distinct())
     before = None
     while True:
-        now = _towards_lowest(_towards_lowest(now, True), False).checkpoint()
+        now = settled(_towards_lowest(settled(_towards_lowest(now, True)), False))
         state = now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))

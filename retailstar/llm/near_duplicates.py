@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailstar.llm.components import connected_components
+from retailstar.llm.components import connected_components, settled
 from retailstar.llm.textbytes import LOWER, mix, sequences, slices, split_words
 
 #: Words in a run, and the lowest similarity of a link in hundredths.
@@ -270,7 +270,7 @@ def linked_texts(texts: DataFrame) -> DataFrame:
              .mapInArrow(_pack_cells(size // GROUP_BYTES + 1), "group int, cells binary, texts binary")
              .groupBy("group").applyInArrow(_equal_cells, "a long, b long, cell long, crowd long, band long, spare long")
              .checkpoint())
-    tried = equal.where("a != b").select("a", "b").distinct().checkpoint()
+    tried = settled(equal.where("a != b").select("a", "b").distinct())
     links = _linked_pairs(_close_pairs(tried, texts), texts)
     groups = connected_components(links)
 
@@ -278,18 +278,17 @@ def linked_texts(texts: DataFrame) -> DataFrame:
     # text ignores as many of its most crowded cells as it can; the least crowded cell that two
     # linked texts share is never among them.
     crowded = Window.partitionBy("b", "band").orderBy(F.desc("crowd"), "cell")
-    cells = (equal.where("cell != 0").withColumn("place", F.row_number().over(crowded)).where("place > spare")
-             .select("cell", F.col("b").alias("text")).checkpoint())
+    cells = settled(equal.where("cell != 0").withColumn("place", F.row_number().over(crowded)).where("place > spare")
+                    .select("cell", F.col("b").alias("text")))
     for attempt in range(HUB_ROUNDS):
         # Comparing one text of each group unites most groups at little cost.
-        pairs = (_with_hub(_apart(cells, groups), attempt).distinct()
-                 .join(tried, ["a", "b"], "left_anti").checkpoint())
+        pairs = settled(_with_hub(_apart(cells, groups), attempt).distinct().join(tried, ["a", "b"], "left_anti"))
         if not pairs.head(1):
             break
-        links = links.union(_linked_pairs(_close_pairs(pairs, texts), texts)).checkpoint()
+        links = settled(links.union(_linked_pairs(_close_pairs(pairs, texts), texts)))
         groups = connected_components(links)
         tried = tried.union(pairs)
-    rest = _apart(cells, groups).checkpoint()
+    rest = settled(_apart(cells, groups))
     if not rest.head(1):
         return groups
     sketches = _sketched(texts, rest.select(F.col("text").alias("a"), F.col("text").alias("b")))

@@ -101,7 +101,8 @@ def token_pieces(docs: DataFrame, definition: str, end: int, length: int, text:
 
     One row per piece: the columns of `docs` but its text, `piece` from 0, and `ids`, its
     token ids as little-endian 32-bit numbers. Only a document's last piece may be shorter.
-    A null or empty text is one piece that holds just `end`.
+    A null or empty text is one piece that holds just `end`. Columns of `docs` that share a name
+    with the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     last, step = np.array([end], "<u4").tobytes(), 4 * length
@@ -116,7 +117,7 @@ def token_pieces(docs: DataFrame, definition: str, end: int, length: int, text:
                 cut.append([ids[i:i + step] for i in range(0, len(ids), step)])
             yield pa.array(cut, pa.list_(pa.binary()))
 
-    kept = [F.col(c) for c in docs.columns if c != text]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "piece", "ids")]
     return docs.select(*kept, F.posexplode(pieces(F.coalesce(F.col(text), F.lit("")))).alias("piece", "ids"))
 
 
@@ -177,8 +178,9 @@ def pack(rows: DataFrame, length: int, size: str = "length") -> DataFrame:
 
     `size` must be from 1 to `length`. The places of a sequence leave no gaps between rows.
     Only the counts by size reach the driver. The rows are written to the checkpoint
-    folder, so pass ids and sizes, not texts.
+    folder, so pass ids and sizes, not texts. Columns that share a name with the new ones are replaced.
     """
+    rows = rows.drop("sequence_id", "offset")
     numbered = number_within_shards(rows, size, "_number")
     counts = np.zeros(length + 1, np.int64)
     for n, rows_of_size in rows_by_size(numbered, size):

@@ -206,3 +206,20 @@ def test_empty_source_gives_empty_results(spark, tmp_path):
     for job in (language.document_languages, toxicity.document_toxicity, language_model.document_scores,
                 corpus_pipeline.run):
         assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_documents_keep_their_own_columns_through_every_stage(spark, folder):
+    """Columns that share a name with what the operators find, a dotted and an odd one included."""
+    names = ["score", "held_out", "n_shingles", "component_id", "n_words", "n_removed", "kept", "n_hit", "contaminated",
+             "piece", "ids", "offset", "length", "others", "a.b"]
+    table = spark.createDataFrame([(i, prose(i, 40 + i), *[f"{c} {i}" for c in names]) for i in range(6)],
+                                  ["doc_id", "text", *names])
+    source = folder(labels=([(0, 0)], "doc_id long, toxic int"), benchmark=([(1, prose(99, 30))], "item_id long, text string"))
+    docs = table
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, source)
+        assert docs.columns == table.columns
+    assert sorted(map(tuple, docs.collect())) == sorted(map(tuple, table.collect()))
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, source).count() == 6
+    pieces = packing.token_pieces(table, packing.read_definition("word_bpe_49k.json"), 1, 100)
+    assert packing.pack(pieces.select("doc_id", "piece", F.lit(5).alias("length"), F.lit("x").alias("offset")), 10).count() == pieces.count()
