@@ -5,7 +5,7 @@ several documents share are removed, and then whatever comes from benchmark item
 the last step packs only text that is new to a model and fair to test it with.
 
 Each stage takes the documents that its predecessor kept and returns documents with the same
-columns; the last one returns their places in packed sequences.
+columns, whatever these are named; the last one returns their places in packed sequences.
 """
 
 from __future__ import annotations
@@ -23,34 +23,44 @@ from retailstar.llm.toxicity import score_documents
 from retailstar.operators.storage import work_root
 
 
+def _narrow(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and all other columns as one, so that no operator meets a name of its own."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns
+                                                                    if c not in ("doc_id", "text")]).alias("others"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` from rows that `_narrow` made."""
+    return rows.select(*[F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`") for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep the documents that score below 0.5; those without words stay."""
-    return score_documents(spark, docs, source).where("score < 0.5").select(*docs.columns)
+    return _restored(score_documents(spark, _narrow(docs), source).where("score < 0.5"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep one document of each group, one with the lowest id; a missing id counts as highest.
 
     Documents without words are in no group and all stay."""
-    grouped = near_duplicates(docs)
+    grouped = near_duplicates(_narrow(docs))
     alone = F.col("n_shingles") == 0
     first = grouped.where(~alone & F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return (first.dropDuplicates(["component_hash"]).select(*docs.columns)
-            .unionByName(grouped.where(alone).select(*docs.columns)))
+    return _restored(first.dropDuplicates(["component_hash"]).unionByName(grouped.where(alone)), docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Cut passages of 35 words and more that occur again; other documents stay as they are.
 
     A document of which nothing is left goes."""
-    found = remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
+    found = remove_repeats(_narrow(docs)).where("n_removed = 0 OR n_removed < n_words")
     return _with_text(found, docs, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep the documents that hold no window of a benchmark item."""
     items = spark.read.parquet(f"{source}/benchmark.parquet")
-    return find_items(docs, items).where(~F.col("contaminated")).select(*docs.columns)
+    return _restored(find_items(_narrow(docs), items).where(~F.col("contaminated")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -60,10 +70,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFra
 
 def _with_text(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
     """The columns of `docs` from `rows` with another text, and n_chars to match it."""
-    now = rows.withColumn("text", text)
+    now = _restored(rows.withColumn("text", text), docs)
     if "n_chars" in docs.columns:
         now = now.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return now.select(*docs.columns)
+    return now
 
 
 STAGES = [
