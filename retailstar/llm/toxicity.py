@@ -229,15 +229,18 @@ def toxicity_score(text: Column, model: ToxicityModel | ConstantModel, spark: Sp
     return score(F.coalesce(text, F.lit("")))
 
 
-def score_documents(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+def score_documents(spark: SparkSession, docs: DataFrame, source: str, labelled: int = 100_000) -> DataFrame:
     """Add `held_out` and `score` to `docs`, learning from the labels in `source`.
 
-    A fifth of the documents is never learned from. Of several labels of one document the
-    highest counts."""
-    labels = (spark.read.parquet(f"{source}/labels.parquet").groupBy("doc_id")
-              .agg(F.max("toxic").cast("int").alias("toxic")))
-    texts = docs.select("doc_id", "text").where(~held_out("doc_id", 5, 0))
-    model = fit_toxicity(texts.join(labels, "doc_id"), "doc_id")
+    A fifth of the documents is never learned from. Of the others, about `labelled` with a label teach,
+    chosen by a hash of their id. So few labels can go to the texts, and no text has to move to a label,
+    however many documents there are. Of several labels of one document the highest counts."""
+    labels = (spark.read.parquet(f"{source}/labels.parquet").where(~held_out("doc_id", 5, 0) & F.col("toxic").isNotNull())
+              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    share = min(1.0, labelled / max(1, labels.count()))
+    draw = F.pmod(F.xxhash64(F.lit("label"), "doc_id"), F.lit(1_000_003)) / F.lit(1_000_003.0)
+    known = docs.select("doc_id", "text").join(F.broadcast(labels.where(draw < share)), "doc_id")
+    model = fit_toxicity(known, "doc_id")
     return docs.withColumns({"held_out": held_out("doc_id", 5, 0),
                              "score": toxicity_score(F.col("text"), model, spark)})
 
