@@ -33,7 +33,7 @@ _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _WHITESPACE = regex.compile(r"\s+")
 
 #: Distinct words that a worker process remembers since it last sorted out rare ones.
-MEMORY = 250_000
+MEMORY = 150_000
 
 
 class _WordIds(dict):

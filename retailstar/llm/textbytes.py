@@ -122,13 +122,13 @@ def split_words(texts: pa.Array, change: np.ndarray | None = None) -> Words:
     return Words(data, np.searchsorted(start, offsets), start, end)
 
 
-def slices(texts: pa.Array, rows: int = 2048) -> Iterator[slice]:
-    """Cut a text column into runs of at most `rows` texts and about SLICE_BYTES, so that
+def slices(texts: pa.Array, rows: int = 2048, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a text column into runs of at most `rows` texts and about `limit` bytes, so that
     a task's memory is bounded by the longest text and not by the batch."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     start = size = 0
     for i, n in enumerate(sizes):
-        if i > start and (size + n > SLICE_BYTES or i - start >= rows):
+        if i > start and (size + n > limit or i - start >= rows):
             yield slice(start, i)
             start, size = i, 0
         size += n

@@ -27,6 +27,8 @@ WINDOW, STEP = 32, 16
 LETTER_RUNS = (4, 5, 6)
 #: Counters that words and letter sequences are hashed into.
 WIDTH = 1 << 20
+#: Bytes of text handled at once: its letter sequences take many times as much memory.
+SLICE = 1 << 17
 #: Numbers by which a word enters the network.
 INPUTS = 4
 
@@ -138,7 +140,7 @@ def _count_texts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         total = np.zeros((2, WIDTH), np.int64)
         for batch in batches:
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), limit=SLICE):
                 of = _Vocabulary.of(batch.column("text")[part])
                 sizes = np.diff(np.append(of.first, len(of.runs)))
                 pairs = np.unique((of.text.astype(np.int64) << 32) | of.index)
@@ -189,7 +191,7 @@ def fit_toxicity(labelled: DataFrame, key: str, sample: int = 6000) -> ToxicityM
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), limit=SLICE):
                 of = _Vocabulary.of(batch.column("text")[part])
                 text, word, mask = _windows(of.words.first)
                 if not len(text):
@@ -223,7 +225,7 @@ def toxicity_score(text: Column, model: ToxicityModel | ConstantModel, spark: Sp
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(np.concatenate([shared.value.score(texts[part]) for part in slices(texts)]
+            yield pa.array(np.concatenate([shared.value.score(texts[part]) for part in slices(texts, limit=SLICE)]
                                           or [np.zeros(0)]))
 
     return score(F.coalesce(text, F.lit("")))
