@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailstar.llm.components import connected_components, settled
-from retailstar.llm.textbytes import LOWER, mix, sequences, slices, split_words
+from retailstar.llm.textbytes import LOWER, mix, released, sequences, slices, split_words
 
 #: Words in a run, and the lowest similarity of a link in hundredths.
 RUN, SIMILAR = 5, 80
@@ -119,7 +119,7 @@ def sketch_cells(runs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
 def _pack_cells(groups: int):
     """Cells travel as arrays, one row for each group that they are joined in."""
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for part in slices(batch.column("text")):
                 text = batch.column("text_hash")[part].to_numpy()
                 value, of = sketch_cells(*run_sets(batch.column("text")[part]))
@@ -158,7 +158,7 @@ def _equal_cells(table: pa.Table) -> pa.Table:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's parity sketch in bits, at least two for each element of its set."""
-    for batch in batches:
+    for batch in released(batches):
         for part in slices(batch.column("text")):
             runs, first = run_sets(batch.column("text")[part])
             bits = []
@@ -178,7 +178,7 @@ def _fold(bits: bytes, size: int) -> np.ndarray:
 def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sketches don't rule out a link: the unequal bits are a lower bound of the
     elements that only one of the sets has."""
-    for batch in batches:
+    for batch in released(batches):
         x, y = batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy()
         close = 100 * np.minimum(x, y) >= SIMILAR * np.maximum(x, y)
         most = (x + y) * (100 - SIMILAR) // (100 + SIMILAR)
@@ -213,7 +213,7 @@ def _close_in_cell(table: pa.Table) -> pa.Table:
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sets are similar enough to link."""
-    for batch in batches:
+    for batch in released(batches):
         for part in slices(batch.column("text_b"), rows=256):
             rows = batch[part]
             a, first_a = run_sets(rows.column("text_a"))
@@ -325,7 +325,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     @F.arrow_udf("long")
     def runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in released(batches):
             yield pa.array(np.concatenate([np.diff(run_sets(texts[part])[1]) for part in slices(texts)]
                                           or [np.zeros(0, np.int64)]))
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.llm.sharding import number_within_shards
+from retailstar.llm.textbytes import released
 from retailstar.llm.token_counts import byte_ranks, read_definition, special_strings
 
 #: How the lower-cased words are split before merging.
@@ -110,7 +111,7 @@ def token_pieces(docs: DataFrame, definition: str, end: int, length: int, text:
     @F.arrow_udf("array<binary>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = _tokenizer(shared.value)
-        for texts in batches:
+        for texts in released(batches):
             cut = []
             for value in texts:
                 ids = tokenizer.ids(value.as_py()) + last

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retailstar.llm.textbytes import Words, sequences, slices, split_words, text_key
+from retailstar.llm.textbytes import Words, released, sequences, slices, split_words, text_key
 
 #: Words of the runs that windows are grouped by.
 PREFIX = 8
@@ -77,7 +77,7 @@ def _lists(column: pa.Array, kind: type) -> np.ndarray:
 
 def _group_names(window: int):
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for part in slices(batch.column("text")):
                 rows = batch[part]
                 of = _Windows(rows.column("text"), window)
@@ -92,7 +92,7 @@ def _group_names(window: int):
 
 def _full_windows(window: int):
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for part in slices(batch.column("text")):
                 rows = batch[part]
                 of = _Windows(rows.column("text"), window)
@@ -128,7 +128,7 @@ def _join_words(words: Words, keep: np.ndarray) -> pa.Array:
 
 def _without_repeats(window: int):
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for part in slices(batch.column("text")):
                 rows = batch[part]
                 of = _Windows(rows.column("text"), window)

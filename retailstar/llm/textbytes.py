@@ -122,6 +122,16 @@ def split_words(texts: pa.Array, change: np.ndarray | None = None) -> Words:
     return Words(data, np.searchsorted(start, offsets), start, end)
 
 
+def released(batches: Iterator) -> Iterator:
+    """The same batches; after each one, memory that Arrow holds for reuse goes back to the system.
+
+    Worker processes outlive their tasks, so an executor would lose what they hold while idle."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, rows: int = 2048, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a text column into runs of at most `rows` texts and about `limit` bytes, so that
     a task's memory is bounded by the longest text and not by the batch."""

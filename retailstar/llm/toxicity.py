@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from retailstar.llm.language import held_out
 from retailstar.llm.recurrent import BiGRU
-from retailstar.llm.textbytes import LETTERS, Words, mix, slices, split_words
+from retailstar.llm.textbytes import LETTERS, Words, mix, released, slices, split_words
 
 #: Words in a window, and words from one window to the next.
 WINDOW, STEP = 32, 16
@@ -138,7 +138,7 @@ def _count_texts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     numbers per counter reaches the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, WIDTH), np.int64)
-        for batch in batches:
+        for batch in released(batches):
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
             for part in slices(batch.column("text"), limit=SLICE):
                 of = _Vocabulary.of(batch.column("text")[part])
@@ -189,7 +189,7 @@ def fit_toxicity(labelled: DataFrame, key: str, sample: int = 6000) -> ToxicityM
     chosen = labelled.join(F.broadcast(drawn), key, "left_semi")
 
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
             for part in slices(batch.column("text"), limit=SLICE):
                 of = _Vocabulary.of(batch.column("text")[part])
@@ -224,7 +224,7 @@ def toxicity_score(text: Column, model: ToxicityModel | ConstantModel, spark: Sp
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in released(batches):
             yield pa.array(np.concatenate([shared.value.score(texts[part]) for part in slices(texts, limit=SLICE)]
                                           or [np.zeros(0)]))
 
