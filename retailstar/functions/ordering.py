@@ -88,3 +88,15 @@ def rank_desc(value: str, *partition: str) -> Column:
     """
     w = Window.partitionBy(*partition).orderBy(F.col(value).desc_nulls_last())
     return F.when(F.col(value).isNull(), F.lit(1)).otherwise(F.rank().over(w))
+
+
+def top_ranked(df: DataFrame, value: str, partition: list[str], k: int, name: str) -> DataFrame:
+    """The rows that `rank_desc` ranks `k` or better, with their rank as `name`.
+
+    The rank is compared as it is, which lets Spark keep the best rows of each task before
+    any of them move: no task gets a whole group. Rows without a value all rank 1, so each
+    can be ranked on its own.
+    """
+    apart = F.when(F.col(value).isNull(), F.xxhash64(*df.columns))
+    w = Window.partitionBy(*partition, apart).orderBy(F.col(value).desc())
+    return df.withColumn(name, F.rank().over(w)).where(F.col(name) <= k)

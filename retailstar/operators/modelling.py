@@ -36,14 +36,16 @@ def first_per_key(df: DataFrame, key: list[str], order_by: list[str],
     """One row per `key`: the attributes of the row that is smallest on `order_by`
     (ascending, text by code point, NULLs last), then on the other `attrs`.
 
-    A single aggregate of `min(struct)`: it pre-aggregates map-side, so it is
+    Equal rows are merged first, by hash: the `min(struct)` that follows has to sort its
+    rows, of which few are left. Both steps pre-aggregate map-side, so the result is
     deterministic and immune to hot keys, unlike `dropDuplicates`.
     """
     attrs = attrs if attrs is not None else order_by
     rest = [a for a in attrs if a not in order_by]
     fields = [f for c in order_by + rest for f in _nulls_last(c)]
     best = F.min(F.struct(*fields)).alias("_best")
-    return df.groupBy(*key).agg(best).select(*key, *[F.col(f"_best.{a}").alias(a) for a in attrs])
+    distinct = df.select(*dict.fromkeys([*key, *order_by, *rest])).distinct()
+    return distinct.groupBy(*key).agg(best).select(*key, *[F.col(f"_best.{a}").alias(a) for a in attrs])
 
 
 def assign_keys(df: DataFrame, natural_key: list[str], name: str,
@@ -84,24 +86,24 @@ def join_dimension(facts: DataFrame, dim: DataFrame, on: list[str] | str,
 
 # ---------------------------------------------------------------- dimensions
 
+def _location_pairs(staged: DataFrame) -> DataFrame:
+    """Each (market2, region) pair of each place key, and its lines: few rows, found by hash."""
+    return (staged.where(F.col("market").isNotNull() & F.col("country").isNotNull()
+                         & F.col("state").isNotNull() & F.col("city").isNotNull())
+            .groupBy(*schemas.LOCATION_KEY, "market2", "region").agg(F.count(F.lit(1)).alias("_n")))
+
+
 def location_members(staged: DataFrame) -> DataFrame:
     """Per place key: its (market2, region) pairs' smallest and largest, and its lines."""
     pair = F.struct("market2", "region")
-    return (staged.where(F.col("market").isNotNull() & F.col("country").isNotNull()
-                         & F.col("state").isNotNull() & F.col("city").isNotNull())
-            .groupBy(*schemas.LOCATION_KEY)
-            .agg(F.min(pair).alias("_lo"), F.max(pair).alias("_hi"),
-                 F.count(F.lit(1)).alias("_lines")))
+    return (_location_pairs(staged).groupBy(*schemas.LOCATION_KEY)
+            .agg(F.min(pair).alias("_lo"), F.max(pair).alias("_hi"), F.sum("_n").alias("_lines")))
 
 
 def location_conflicts(staged: DataFrame) -> DataFrame:
     """Places whose key carries two or more (market2, region) pairs, NULL being a value."""
-    pair = F.struct("market2", "region")
-    return (staged.where(F.col("market").isNotNull() & F.col("country").isNotNull()
-                         & F.col("state").isNotNull() & F.col("city").isNotNull())
-            .groupBy(*schemas.LOCATION_KEY)
-            .agg(F.count_distinct(pair).alias("pair_count"),
-                 F.count(F.lit(1)).alias("line_count"))
+    return (_location_pairs(staged).groupBy(*schemas.LOCATION_KEY)
+            .agg(F.count(F.lit(1)).alias("pair_count"), F.sum("_n").alias("line_count"))
             .where(F.col("pair_count") >= 2))
 
 

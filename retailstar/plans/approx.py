@@ -10,10 +10,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.plans.star import lines, star_of
+from retailstar.plans.star import line_totals, lines, star_of
 
 # Sketch size as a power of two: a standard error below 1% for large groups.
 DISTINCT_LOG_SIZE = 14
@@ -48,13 +48,11 @@ def approx_heavy_products(spark: SparkSession, source_dir: str,
                           share: float = 0.01) -> DataFrame:
     """Products holding at least `share` of their market's lines, with their counts."""
     star = star_of(spark, source_dir)
-    per = (lines(star, "market", "product_id").groupBy("market", "product_id")
-           .agg(F.count(F.lit(1)).alias("n")))
-    # Market totals are sums over the (market, product) aggregate; the window
-    # partitions by market over aggregated rows only.
-    m = F.sum("n").over(Window.partitionBy("market"))
-    return (per.select("market", "product_id", F.col("n").cast("double").alias("approx_line_count"),
-                       m.alias("_m"))
+    per = line_totals(star, ["market", "product_id"], n=F.count(F.lit(1)))
+    # Market totals are joined back: a window would bring all products of a market into one task.
+    markets = line_totals(star, ["market"], _m=F.count(F.lit(1)))
+    return (per.join(markets, "market")
+            .select("market", "product_id", F.col("n").cast("double").alias("approx_line_count"), "_m")
             .where(F.col("approx_line_count") >= F.col("_m") * share)
             .select("market", "product_id", "approx_line_count",
                     (F.col("approx_line_count") / F.col("_m")).alias("line_share")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from retailstar.functions.numeric import as_double, exact_sum, growth_pct, percentage, rounded_avg
 from retailstar.operators.modelling import join_dimension
 from retailstar.functions.ordering import rank_desc
-from retailstar.plans.star import LOADED_LINES_CTES, lines, sql_rank_desc, sql_ratio, star_of
+from retailstar.plans.star import LOADED_LINES_CTES, line_totals, lines, sql_rank_desc, sql_ratio, star_of
 
 
 def market_year_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,16 +44,19 @@ def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per order: customer, first order date, last ship date, line count,
     quantity, sales, profit and longest delivery time."""
     star = star_of(spark, source_dir)
-    return (lines(star, "order_id", "customer_id", "order_date", "ship_date", "quantity",
-                  "sales", "profit", "delivery_time")
-            .groupBy("order_id")
-            .agg(F.min("customer_id").alias("customer_id"),
+    # A full load numbers customers in the order of their ids, so an order's smallest key is its
+    # smallest id: the lines are added up by numbers alone, without sorting them.
+    per = (star.fact.groupBy("order_id")
+            .agg(F.min("customer_key").alias("customer_key"),
                  F.min("order_date").alias("order_date"), F.max("ship_date").alias("ship_date"),
                  F.count(F.lit(1)).alias("line_count"),
                  F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
                  as_double(exact_sum("sales")).alias("total_sales"),
                  as_double(F.sum("profit")).alias("total_profit"),
                  F.max("delivery_time").alias("max_delivery_time")))
+    named = join_dimension(per, star.dim_customer.select("customer_key", "customer_id"), "customer_key",
+                           rows=star.stats["dim_customer"])
+    return named.select("order_id", "customer_id", *[c for c in per.columns if c not in ("order_id", "customer_key")])
 
 
 def product_year_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,11 +194,13 @@ def segment_category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, customers, sales, profit and margin per customer segment and product
     category, showing which customer segments buy profitably."""
     star = star_of(spark, source_dir)
-    per = (lines(star, "segment", "category", "customer_id", "sales", "profit")
+    bought = line_totals(star, ["customer_key", "category"], n=F.count(F.lit(1)), s=exact_sum("sales"),
+                         p=F.sum("profit"))
+    segments = star.dim_customer.select("customer_key", "segment")
+    per = (join_dimension(bought, segments, "customer_key", rows=star.stats["dim_customer"])
            .groupBy("segment", "category")
-           .agg(F.count(F.lit(1)).alias("line_count"),
-                F.count_distinct("customer_id").alias("customer_count"),
-                exact_sum("sales").alias("s"), F.sum("profit").alias("p")))
+           .agg(F.sum("n").alias("line_count"), F.count(F.lit(1)).alias("customer_count"),
+                F.sum("s").alias("s"), F.sum("p").alias("p")))
     return per.select("segment", "category", "line_count", "customer_count",
                       as_double("s").alias("total_sales"), as_double("p").alias("total_profit"),
                       percentage("p", "s").alias("margin_pct"))
@@ -211,15 +216,16 @@ def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     whole days with few distinct values, so their counts merge map-side.
     """
     star = star_of(spark, source_dir)
-    days = (lines(star, "market", "customer_id", "segment", "order_date")
-            .groupBy("market", "customer_id", "segment", "order_date").agg(F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy("market", "customer_id").orderBy("order_date")
-    gaps = (days.select("market", "customer_id", "segment",
+    days = line_totals(star, ["market", "customer_key", "order_date"], n=F.count(F.lit(1)))
+    w = Window.partitionBy("market", "customer_key").orderBy("order_date")
+    gaps = (days.select("market", "customer_key",
                         F.datediff("order_date", F.lag("order_date").over(w)).alias("gap"))
             .where(F.col("gap").isNotNull()))
-    per = gaps.groupBy("market", "segment").agg(
+    segments = star.dim_customer.select("customer_key", "segment")
+    named = join_dimension(gaps, segments, "customer_key", rows=star.stats["dim_customer"])
+    per = named.groupBy("market", "segment").agg(
         F.count(F.lit(1)).alias("gap_count"),
-        F.count_distinct("customer_id").alias("repeat_customers"),
+        F.count_distinct("customer_key").alias("repeat_customers"),
         F.percentile("gap", 0.5).alias("median_gap_days"),
         F.sum("gap").alias("t"))
     return per.select("market", "segment", "gap_count", "repeat_customers", "median_gap_days",

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.numeric import (as_double, exact_sum, growth_pct, percentage,
                                           rounded_avg)
-from retailstar.functions.ordering import rank_desc
+from retailstar.functions.ordering import rank_desc, top_ranked
 from retailstar.operators.storage import Star
-from retailstar.plans.star import LOADED_LINES_CTES, lines, sql_rank_desc, sql_ratio, star_of
+from retailstar.plans.star import LOADED_LINES_CTES, line_totals, lines, sql_rank_desc, sql_ratio, star_of
 
 HIGH_BIN = "High Profit Margin Year"
 POSITIVE_BIN = "Positive Profit Margin Year"
@@ -36,9 +36,7 @@ UNKNOWN = "unknown"
 
 
 def _market_year_totals(star: Star) -> DataFrame:
-    return (lines(star, "market", "order_year", "sales", "profit")
-            .groupBy("market", "order_year")
-            .agg(exact_sum("sales").alias("sales_total"), F.sum("profit").alias("profit_total")))
+    return line_totals(star, ["market", "order_year"], sales_total=exact_sum("sales"), profit_total=F.sum("profit"))
 
 
 def _growth_rows(totals: DataFrame, sales_order: list, profit_order: list) -> DataFrame:
@@ -95,9 +93,7 @@ def subcategory_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     Ties share a rank and leave gaps; profit is the absolute total, not a margin.
     """
     star = star_of(spark, source_dir)
-    totals = (lines(star, "category", "sub_category", "sales", "profit")
-              .groupBy("category", "sub_category")
-              .agg(exact_sum("sales").alias("s"), F.sum("profit").alias("p")))
+    totals = line_totals(star, ["category", "sub_category"], s=exact_sum("sales"), p=F.sum("profit"))
     return totals.select(
         "category", "sub_category", as_double("s").alias("total_sales"),
         as_double("p").alias("total_profit"),
@@ -114,9 +110,7 @@ def country_contribution(spark: SparkSession, source_dir: str, top: int = 5) ->
     100; ranks are dense ranks of the rounded percentages within the year.
     """
     star = star_of(spark, source_dir)
-    per = (lines(star, "order_year", "country", "sales", "profit")
-           .groupBy("order_year", "country")
-           .agg(exact_sum("sales").alias("s"), F.sum("profit").alias("p")))
+    per = line_totals(star, ["order_year", "country"], s=exact_sum("sales"), p=F.sum("profit"))
     # The grand totals come from the (year, country) aggregate, bounded by the
     # number of years and countries, not by the lines.
     everything = Window.partitionBy(F.lit(0))
@@ -155,10 +149,8 @@ def discount_profit_trend_of(star: Star, same_precision: bool = False) -> DataFr
     By default the current average profit is rounded to a whole number while the
     previous year's keeps two places, so equal profits can look like a move. `same_precision` rounds both to two places.
     """
-    per = (lines(star, "category", "order_year", "profit", "discount")
-           .groupBy("category", "order_year")
-           .agg(F.sum("profit").alias("p"), F.count("profit").alias("pn"),
-                exact_sum("discount").alias("d"), F.count("discount").alias("dn")))
+    per = line_totals(star, ["category", "order_year"], p=F.sum("profit"), pn=F.count("profit"),
+                      d=exact_sum("discount"), dn=F.count("discount"))
     avg_profit_0 = rounded_avg("p", "pn", 0)
     avg_profit_2 = rounded_avg("p", "pn", 2)
     avg_discount = rounded_avg("d", "dn", 3)
@@ -194,9 +186,8 @@ def delivery_time_of(star: Star, by: tuple[str, ...] = ("ship_mode",),
 
     Lines shipped before their order count with negative days.
     """
-    grouped = (lines(star, *by, "delivery_time").groupBy(*by)
-               .agg(F.sum("delivery_time").alias("t"), F.count("delivery_time").alias("n"),
-                    F.count(F.lit(1)).alias("line_count")))
+    grouped = line_totals(star, list(by), t=F.sum("delivery_time"), n=F.count("delivery_time"),
+                          line_count=F.count(F.lit(1)))
     counts = ["line_count"] if with_count else []
     return grouped.select(*by, *counts, rounded_avg("t", "n", 2).alias("avg_delivery_time"))
 
@@ -218,8 +209,7 @@ def top_country_subcategories(spark: SparkSession, source_dir: str, n: int = 3)
     sums of its rows, the top countries are a top-k over countries only.
     """
     star = star_of(spark, source_dir)
-    per = (lines(star, "country", "sub_category", "profit")
-           .groupBy("country", "sub_category").agg(F.sum("profit").alias("p")))
+    per = line_totals(star, ["country", "sub_category"], p=F.sum("profit"))
     chosen = (per.groupBy("country").agg(F.sum("p").alias("cp"))
               .orderBy(F.col("cp").desc(), F.col("country").asc()).limit(n).select("country"))
     picked = per.join(F.broadcast(chosen), "country", "left_semi")
@@ -256,15 +246,11 @@ def seasonal_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The `k` most profitable product names per market and year, ties included.
 
-    Products sharing a name are merged. The rank filter is pushed into the window
-    (a per-group limit) by Spark.
+    Products sharing a name are merged.
     """
     star = star_of(spark, source_dir)
-    per = (lines(star, "market", "order_year", "product_name", "sales", "profit")
-           .groupBy("market", "order_year", "product_name")
-           .agg(exact_sum("sales").alias("s"), F.sum("profit").alias("p")))
-    return (per.withColumn("profit_rnk", rank_desc("p", "market", "order_year"))
-            .where(F.col("profit_rnk") <= k)
+    per = line_totals(star, ["market", "order_year", "product_name"], s=exact_sum("sales"), p=F.sum("profit"))
+    return (top_ranked(per, "p", ["market", "order_year"], k, "profit_rnk")
             .select("market", "order_year", "product_name", as_double("s").alias("total_sales"),
                     as_double("p").alias("total_profit"), "profit_rnk"))
 
@@ -273,9 +259,8 @@ def subcategory_profit_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sub-category's percentage of its category's summed profit; can be
     negative or above 100 when some sub-categories lose money."""
     star = star_of(spark, source_dir)
-    per = (lines(star, "category", "sub_category", "profit")
-           .where(F.col("category").isNotNull())
-           .groupBy("category", "sub_category").agg(F.sum("profit").alias("p")))
+    per = (line_totals(star, ["category", "sub_category"], p=F.sum("profit"))
+           .where(F.col("category").isNotNull()))
     cat_total = F.sum("p").over(Window.partitionBy("category"))
     return per.select("category", "sub_category", as_double("p").alias("sub_category_total"),
                       percentage("p", cat_total).alias("profit_share"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar import schemas
@@ -245,6 +245,37 @@ def lines(star: Star, *columns: str) -> DataFrame:
     return out.select(*wanted)
 
 
+def line_totals(star: Star, by: list[str], **measures: Column) -> DataFrame:
+    """Sums and counts of loaded lines, named by `measures`, per combination of the columns `by`.
+
+    Dimensions small enough to broadcast are joined to the lines. A larger one would shuffle
+    them on a key that few products or customers may dominate, so the lines are first added
+    up by its surrogate key, and only these totals are joined and added up again.
+    """
+    limit = M.broadcast_limit(star.spark)
+    out, columns, large = star.fact, [], []
+    for name, attrs in [("location", LOCATION_ATTRS), ("product", PRODUCT_ATTRS), ("customer", CUSTOMER_ATTRS)]:
+        wanted = [c for c in attrs if c in by]
+        if wanted:
+            rows = star.stats[f"dim_{name}"]
+            dim = getattr(star, f"dim_{name}").select(f"{name}_key", *wanted)
+            if rows > limit:
+                large.append((f"{name}_key", dim, rows))
+            else:
+                out = M.join_dimension(out, dim, f"{name}_key", rows=rows)
+                columns += wanted
+    columns += [c for c in by if c not in LOCATION_ATTRS + PRODUCT_ATTRS + CUSTOMER_ATTRS]
+    keys = [key for key, _, _ in large if key not in columns]
+    totals = out.groupBy(*columns, *keys).agg(*[m.alias(name) for name, m in measures.items()])
+    types = {name: totals.schema[name].dataType for name in measures}
+    for key, dim, rows in large:
+        totals = M.join_dimension(totals, dim, key, rows=rows)
+        columns += [c for c in dim.columns if c != key]
+        keys = [k for k in keys if k != key]
+        totals = totals.groupBy(*columns, *keys).agg(*[F.sum(n).cast(t).alias(n) for n, t in types.items()])
+    return totals.select(*by, *measures)
+
+
 def loaded_lines(star: Star) -> DataFrame:
     """Every loaded order line with the columns of the full-build report."""
     return lines(star, *schemas.LOADED_LINE_COLUMNS)
