@@ -23,52 +23,80 @@ LEVELS = {
 MEMBERS = ["market", "country", "category", "sub_category", "order_year", "order_month"]
 
 
-def _at_all_levels(rows: DataFrame, keep: list[str], *measures: Column) -> DataFrame:
-    """Group `rows` by their members at each of the 27 level combinations, and by `keep`."""
-    sets = [[F.col(c) for axis in levels for c in axis] + [F.col(c) for c in keep]
-            for levels in product(*(axis.values() for axis in LEVELS.values()))]
+def _group_code(levels: list[Column], members: list[Column]) -> Column:
+    """A number that tells the groups of all levels apart, a null member being a value."""
+    return F.xxhash64(*levels, *[part for member in members for part in (member.isNull(), member)])
+
+
+def _group_codes() -> list[Column]:
+    """The codes of the 27 groups that a row belongs to, one for each level combination; the last is
+    the finest."""
+    codes = []
+    for levels in product(*(axis.items() for axis in LEVELS.values())):
+        shown = {c for _, members in levels for c in members}
+        codes.append(_group_code([F.lit(label) for label, _ in levels],
+                                 [F.col(c) if c in shown else F.lit(None) for c in MEMBERS]))
+    return codes
+
+
+def _at_all_levels(rows: DataFrame, *measures: Column) -> DataFrame:
+    """Group `rows` by their members at each of the 27 level combinations."""
+    sets = [[F.col(c) for axis in levels for c in axis] for levels in product(*(axis.values() for axis in LEVELS.values()))]
     names = []
     for name, levels in LEVELS.items():
         (_, coarse), (_, fine) = list(levels.items())[1:]
         labels = list(levels)
         names.append(F.when(F.grouping(fine[-1]) == 0, labels[2]).when(F.grouping(coarse[0]) == 0, labels[1])
                      .otherwise(labels[0]).alias(name))
-    columns = [F.col(c) for c in MEMBERS + keep]
-    return rows.groupingSets(sets, *columns).agg(*names, *measures)
+    return rows.groupingSets(sets, *[F.col(c) for c in MEMBERS]).agg(*names, *measures)
+
+
+def _distinct_per_group(rows: DataFrame, key: str, finest: DataFrame, size: int, name: str) -> DataFrame:
+    """Count the distinct values of `key` in every group of every level.
+
+    The rows move as two numbers, the last time by `key`. Each task then spreads its own to the 27
+    groups of their members and drops repeats, so the many rows that this makes never move, and even
+    the grand total is counted by many tasks."""
+    ids = rows.select(_group_codes()[-1].alias("_finest"), key).distinct().repartition(key)
+    groups = join_dimension(ids, finest.select("_finest", "_groups"), "_finest", rows=size)
+    return (groups.select(key, F.explode("_groups").alias("_group")).distinct()
+            .groupBy("_group").agg(F.count(F.lit(1)).alias(name)))
 
 
 def summary_cube(rows: DataFrame) -> DataFrame:
     """Totals of order lines at every combination of place, product and period level.
 
     `rows` has the columns MEMBERS, `order_id`, `customer`, `quantity`, `sales` and `profit`. Sums
-    are built from those of the finest members. Distinct orders and customers can't be added up;
-    they are reduced to one row per member combination and id before they are counted, so even the
-    grand total is counted by many tasks.
+    are built from those of the finest members, which are written once. Distinct orders and
+    customers can't be added up and are counted apart.
     """
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "cube-members")
     finest = rows.groupBy(*MEMBERS).agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("total_quantity"),
         exact_sum("sales").alias("total_sales"), F.sum("profit").alias("total_profit"))
+    codes = _group_codes()
+    write_table(finest.withColumns({"_finest": codes[-1], "_groups": F.array(*codes)}), path)
+    finest = read_table(spark, path)
+    size = finest.count()
     sums = ["line_count", "total_quantity", "total_sales", "total_profit"]
-    parts = [_at_all_levels(finest, [], *[F.sum(c).alias(c) for c in sums])]
-    levels = [*LEVELS, *MEMBERS]
+    cube = _at_all_levels(finest, *[F.sum(c).alias(c) for c in sums])
+    cube = cube.withColumn("_group", _group_code([F.col(c) for c in LEVELS], [F.col(c) for c in MEMBERS]))
     for name, key in (("order_count", "order_id"), ("customer_count", "customer")):
-        ids = _at_all_levels(rows.select(*MEMBERS, key).distinct(), [key])
-        parts.append(ids.groupBy(*levels).agg(F.count(F.lit(1)).alias(name)))
-    together = parts[0]
-    for part in parts[1:]:
-        together = together.unionByName(part, allowMissingColumns=True)
+        cube = cube.join(_distinct_per_group(rows, key, finest, size, name), "_group")
     counts = ["line_count", "order_count", "customer_count", "total_quantity"]
-    return together.groupBy(*levels).agg(
-        *[F.sum(c).cast("long").alias(c) for c in counts],
-        *[as_double(F.sum(c)).alias(c) for c in ("total_sales", "total_profit")])
+    return cube.select(*LEVELS, *MEMBERS, *[F.col(c).cast("long").alias(c) for c in counts],
+                       *[as_double(F.col(c)).alias(c) for c in ("total_sales", "total_profit")])
 
 
 def sales_summary_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Totals and subtotals by place, product and period, written as a table for dashboards."""
     star = star_of(spark, source_dir)
-    rows = lines(star, "market", "country", "category", "sub_category", "order_year", "order_date", "order_id",
+    rows = lines(star, "market", "country", "category", "sub_category", "order_year", "order_date", "fact_key", "line_num",
                  "customer_key", "quantity", "sales", "profit")
-    cube = summary_cube(rows.withColumn("order_month", F.month("order_date")).withColumnRenamed("customer_key", "customer"))
+    # A full load gives the lines of an order keys in a row, so what comes before its first line's
+    # key is a number of the order, and shorter than its id.
+    cube = summary_cube(rows.withColumns({"order_month": F.month("order_date"), "order_id": F.col("fact_key") - F.col("line_num")})
+                        .withColumnRenamed("customer_key", "customer"))
     path = new_folder(spark, "summary-cube")
     write_table(cube, path)
     return read_table(spark, path, cube.schema)

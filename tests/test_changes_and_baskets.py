@@ -88,6 +88,10 @@ def test_totals_at_every_level_match_brute_force(spark):
     assert got == {k: (len(v), len({r[6] for r in v}), len({r[7] for r in v}), sum(r[8] or 0 for r in v) or None,
                        1.5 * len(v), 0.25 * len(v)) for k, v in want.items()}
     assert baskets.summary_cube(table.where("false")).count() == 0
+    # Lines aren't copied to all levels with their order and customer before these move.
+    plan = baskets.summary_cube(table)._jdf.queryExecution().executedPlan().toString()
+    spread = [line for line in plan.splitlines() if "Expand" in line]
+    assert spread and not any(c in line for line in spread for c in ("order_id", "customer"))
 
 
 def test_growth_is_split_by_what_customers_did(spark):
