@@ -173,6 +173,19 @@ def _metric_rows(df: DataFrame, metrics: list[tuple[str, object]]) -> DataFrame:
     return agg.select(F.expr(f"stack({len(metrics)}, {parts}) AS (metric, value)"))
 
 
+def distinct_rows(df: DataFrame, key: str) -> DataFrame:
+    """A row for each distinct row of `df`: its `key` and a 64-bit hash of all columns.
+
+    These stand for the row where it is only counted, so its texts needn't move. Rows of
+    different keys are never taken for one another, whatever their hashes. Nulls are hashed as
+    values of their own, and both zeros as one."""
+    parts = []
+    for name, kind in df.dtypes:
+        value = F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)
+        parts += [value.isNull(), value]
+    return df.select(key, F.xxhash64(*parts).alias("_row")).distinct()
+
+
 def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """One report of the cleaning checks: rows in, staged, set aside, repeated,
     invalid, loss-making, loaded and dropped.
@@ -189,7 +202,7 @@ def staging_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     n = F.count(F.lit(1))
     parts = [
         _metric_rows(extract, [("input_rows", n), ("surplus_repeats", n)]),
-        _metric_rows(extract.distinct(), [("surplus_repeats", -n)]),
+        _metric_rows(distinct_rows(extract, "row_id"), [("surplus_repeats", -n)]),
         _metric_rows(staged, [("staged_rows", n),
                               ("negative_quantity", F.count_if(F.col("quantity") < 0)),
                               ("negative_delivery_time",
