@@ -9,13 +9,14 @@ unknown word, whose share is what discounting sets aside.
 
 The automaton grows with the corpus and is never in one place: texts are scored in blocks, and
 each block receives the corpus-wide counts of just those n-grams that occur in it. These are all
-the arcs and states that its texts can reach.
+the arcs and states that its texts can reach. What failure arcs cost follows from how many n-grams
+of all training texts were seen how often; these figures are few and reach every block as well.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.llm.language import held_out
-from retailstar.llm.textbytes import LOWER, sequences, slices, split_words
+from retailstar.llm.textbytes import LOWER, sequences, split_words
 
 #: Words in the longest n-gram.
 ORDER = 3
@@ -32,8 +33,11 @@ ORDER = 3
 DISCOUNT = 0.5
 #: Text bytes scored together.
 BLOCK_BYTES = 3 << 20
-#: Texts, and letters of each, on which the failure arcs' weights are fitted.
-SAMPLE, SAMPLE_LETTERS = 300, 4000
+#: The last two bits of an n-gram's fingerprint are its length, or this for two words that end a
+#: text: no word was seen after them.
+ENDING = 0
+#: Counts are told apart by their binary logarithm, in so many levels.
+LEVELS = 64
 #: What stands for a text's end, which is also where the next one starts.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -42,7 +46,8 @@ END = np.uint64(0x5851F42D4C957F2D)
 class Grams:
     """The n-grams that end at each token of some texts; a text's tokens are its words and its end.
 
-    `sizes` has the tokens of each text, `keys` the distinct n-grams' sorted 52-bit fingerprints, and
+    `sizes` has the tokens of each text, `keys` the distinct n-grams' sorted 52-bit fingerprints,
+    two bits of which tell an n-gram's kind, and
     `index[n - 1]` the n-gram of each token among these. Where the text has too few tokens
     before it, `whole[n - 1]` is false."""
 
@@ -62,7 +67,9 @@ class Grams:
             runs = sequences(np.append(END, tokens), n)
             whole[n - 1] = place >= n - 2
             grams[n - 1, len(tokens) - len(runs):] = runs
-        keys, found = np.unique(grams[whole] >> np.uint64(12), return_inverse=True)
+        kind = np.repeat(np.arange(1, ORDER + 1, dtype=np.uint64)[:, None], len(tokens), axis=1)
+        kind[1, np.cumsum(sizes) - 1] = ENDING
+        keys, found = np.unique((grams >> np.uint64(14) << np.uint64(2) | kind)[whole], return_inverse=True)
         index = np.zeros(grams.shape, np.int32)
         index[whole] = found
         return Grams(sizes, keys, index, whole)
@@ -84,33 +91,44 @@ class Backoff:
     words: int
     weights: list[np.ndarray]
 
-    def probabilities(self, seen: np.ndarray, whole: np.ndarray, fit: bool = False) -> np.ndarray:
-        """The probability of each token, given how often each of its n-grams was `seen`.
-
-        With `fit`, the weights are first set to those under which the tokens are most likely."""
+    @staticmethod
+    def of(summary: np.ndarray) -> "Backoff":
+        """The model of all training texts, given what `summarise` finds in their n-grams.
+
+        If one occurrence were left out of training, an n-gram that was seen once would be new.
+        So the share of these among all occurrences is how often a new word follows a context.
+        The more often a context was seen, the rarer that is: it falls with a power of the
+        context's count, and the power is the one that gives the share found."""
+        grams, seen = summary
+        weights = []
+        for context, once in ((1, grams[2, 0] + grams[ENDING, 0]), (2, grams[3, 0])):
+            mean = seen[context] / np.maximum(grams[context], 1)
+            low, high = 0.0, 10.0
+            for _ in range(40):
+                power = (low + high) / 2
+                more = (seen[context] * np.maximum(mean, 1) ** -power).sum() > once
+                low, high = (power, high) if more else (low, power)
+            weights.append(1 - (1.5 * 2.0 ** np.arange(LEVELS) + 1) ** -high)
+        return Backoff(int(seen[1].sum()), int(grams[1].sum()), weights)
+
+    def probabilities(self, seen: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """The probability of each token, given how often each of its n-grams was `seen`."""
         found = (np.where(seen[0] > 0, seen[0] - DISCOUNT, DISCOUNT * (self.words + 1))
                  / (self.tokens + DISCOUNT))
         for n in range(2, ORDER + 1):
             # The token before has the context; before the first is an end, which is also the last.
             context = np.roll(seen[n - 2], 1)
             known = np.flatnonzero(whole[n - 1] & (context > 0))
-            level = np.log2(context[known]).astype(np.int64)
-            own, shorter = seen[n - 1][known] / context[known], found[known]
-            if fit:
-                self.weights.append(_fit_weights(own, shorter, level))
-            weight = self.weights[n - 2][level]
-            found[known] = weight * own + (1 - weight) * shorter
+            weight = self.weights[n - 2][np.log2(context[known]).astype(np.int64)]
+            found[known] = weight * seen[n - 1][known] / context[known] + (1 - weight) * found[known]
         return found
 
 
-def _fit_weights(own: np.ndarray, shorter: np.ndarray, level: np.ndarray) -> np.ndarray:
-    """The likeliest weight of each level by expectation maximisation; one half without tokens."""
-    weights = np.full(64, 0.5)
-    for _ in range(40):
-        mine = weights[level] * own
-        part = mine / (mine + (1 - weights[level]) * shorter)
-        weights = (np.bincount(level, part, 64) + 0.5) / (np.bincount(level, minlength=64) + 1)
-    return weights
+def summarise(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many n-grams there are of each kind and level of count, and how often they occur."""
+    keys, counts = keys[counts > 0], counts[counts > 0]
+    place = (keys & np.uint64(3)).astype(np.int64) * LEVELS + np.log2(counts).astype(np.int64)
+    return np.array([np.bincount(place, by, 4 * LEVELS) for by in (None, counts)], np.int64).reshape(2, 4, LEVELS)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -140,49 +158,6 @@ def _unpack_keys(data: bytes) -> np.ndarray:
     return np.cumsum(_unpack(data), dtype=np.uint64)
 
 
-def _fit_backoff(teaching: DataFrame, sample: pa.Array, groups: int) -> Backoff:
-    """Count all tokens and distinct words of the training texts, and fit the weights on sampled
-    ones, with each token's own occurrence taken out of the counts of all texts."""
-    grams = Grams.of(sample)
-    keys = grams.keys
-    places = _spans(keys, groups)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total, words, tokens = np.zeros(len(keys), np.int64), [np.zeros(0, np.uint64)], 0
-            for part in slices(batch.column("text")):
-                here = Grams.of(batch.column("text")[part])
-                at = np.minimum(np.searchsorted(keys, here.keys), len(keys) - 1)
-                same = keys[at] == here.keys
-                total[at[same]] += here.count(np.ones(len(here.sizes), bool))[same]
-                single = np.zeros(len(here.keys), bool)
-                single[here.index[0]] = True
-                words.append(here.keys[single])
-                tokens += int(here.sizes.sum())
-            words = np.unique(np.concatenate(words))
-            cuts = _spans(words, groups)
-            yield pa.record_batch({
-                "group": np.arange(groups), "tokens": np.where(np.arange(groups) == 0, tokens, 0),
-                "words": pa.array([_pack_keys(words[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                "sampled": pa.array([_pack(total[a:b]) for a, b in zip(places, places[1:])], pa.binary())})
-
-    def add(table: pa.Table) -> pa.Table:
-        words = np.unique(np.concatenate([_unpack_keys(x) for x in table["words"].to_pylist()]))
-        sampled = sum(_unpack(x) for x in table["sampled"].to_pylist())
-        return pa.table({"group": table["group"][:1], "tokens": [sum(table["tokens"].to_pylist())],
-                         "words": [len(words)], "sampled": pa.array([_pack(sampled)], pa.binary())})
-
-    if not len(keys):
-        return Backoff(0, 0, [np.full(64, 0.5)] * (ORDER - 1))
-    got = (teaching.mapInArrow(count, "group long, tokens long, words binary, sampled binary")
-           .groupBy("group").applyInArrow(add, "group long, tokens long, words long, sampled binary")
-           .toArrow().sort_by("group"))
-    total = np.concatenate([_unpack(x) for x in got["sampled"].to_pylist()]).astype(np.int64)
-    model = Backoff(sum(got["tokens"].to_pylist()), sum(got["words"].to_pylist()), [])
-    model.probabilities(np.maximum(total[grams.index] - 1, 0), grams.whole, fit=True)
-    return model
-
-
 def _send_counts(groups: int) -> Callable[[pa.Table], pa.Table]:
     """A block's n-grams and how often its training texts have them, a row for each group that
     adds them up."""
@@ -200,29 +175,34 @@ def _send_counts(groups: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _add_counts(table: pa.Table) -> pa.Table:
-    """Corpus-wide counts, in the order in which each block sent its n-grams."""
+    """Corpus-wide counts, in the order in which each block sent its n-grams, and a summary of all
+    n-grams of the group."""
     keys = [_unpack_keys(x) for x in table["keys"].to_pylist()]
     counts = np.concatenate([_unpack(x) for x in table["counts"].to_pylist()]).astype(np.int64)
     found, index = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.zeros(len(found), np.int64)
     np.add.at(total, index, counts)
     parts = np.split(total[index], np.cumsum([len(k) for k in keys])[:-1])
+    summary = _pack(summarise(found, total).ravel())
     return pa.table({"block": table["block"], "group": table["group"],
-                     "totals": pa.array([_pack(p) for p in parts], pa.binary())})
-
-
-def _score_block(model: Backoff) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def score(table: pa.Table, totals: pa.Table) -> pa.Table:
-        grams = Grams.of(table["text"].combine_chunks())
-        total = np.concatenate([_unpack(x) for x in totals.sort_by("group")["totals"].to_pylist()]).astype(np.int64)
-        seen = total[grams.index]
-        gain = np.log10(model.probabilities(seen, grams.whole))
-        text, n = np.repeat(np.arange(table.num_rows), grams.sizes), table.num_rows
-        return pa.table({"row": table["row"], "n_tokens": grams.sizes.astype(np.int64),
-                         "n_known": np.bincount(text, seen[0] > 0, n).astype(np.int64),
-                         "log_counts": np.bincount(text, np.log10(seen[0] + 0.5), n),
-                         "score": np.bincount(text, gain, n)})
-    return score
+                     "totals": pa.array([_pack(p) for p in parts], pa.binary()),
+                     "summary": pa.array([summary] * table.num_rows, pa.binary())})
+
+
+def _score_block(table: pa.Table, totals: pa.Table) -> pa.Table:
+    """Score a block's texts. Every group has sent it a row, so the summaries are of all n-grams."""
+    grams = Grams.of(table["text"].combine_chunks())
+    total = np.concatenate([_unpack(x) for x in totals.sort_by("group")["totals"].to_pylist()]).astype(np.int64)
+    summary = sum(_unpack(x).astype(np.int64) for x in totals["summary"].to_pylist())
+    model = Backoff.of(summary.reshape(2, 4, LEVELS))
+    seen = total[grams.index]
+    gain = np.log10(model.probabilities(seen, grams.whole))
+    base = np.log10(seen[0] + 0.5) - np.log10(model.tokens + 0.5 * (model.words + 1))
+    text, n = np.repeat(np.arange(table.num_rows), grams.sizes), table.num_rows
+    return pa.table({"row": table["row"], "n_tokens": grams.sizes.astype(np.int64),
+                     "n_known": np.bincount(text, seen[0] > 0, n).astype(np.int64),
+                     "train_tokens": np.full(n, model.tokens), "base_score": np.bincount(text, base, n),
+                     "score": np.bincount(text, gain, n)})
 
 
 def score_texts(docs: DataFrame, train: str) -> DataFrame:
@@ -235,26 +215,19 @@ def score_texts(docs: DataFrame, train: str) -> DataFrame:
     training texts every word is unknown.
     """
     text = F.coalesce("text", F.lit(""))
-    teaching = docs.where(F.col(train)).select(text.alias("text"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", *added)])
     rows = docs.select(row.alias("row"), text.alias("text"), F.coalesce(train, F.lit(False)).alias("train"),
                        F.pmod(F.xxhash64(row, text), F.lit(blocks)).alias("block"))
-    sample = (docs.where(F.col(train)).orderBy(F.xxhash64(row, text, F.lit("sample"))).limit(SAMPLE)
-              .select(F.substring(text, 1, SAMPLE_LETTERS).alias("text")).toArrow())
-    model = _fit_backoff(teaching, sample["text"].combine_chunks(), blocks)
     counts = (rows.groupBy("block")
               .applyInArrow(_send_counts(blocks), "group long, block long, keys binary, counts binary")
-              .groupBy("group").applyInArrow(_add_counts, "block long, group long, totals binary"))
+              .groupBy("group").applyInArrow(_add_counts, "block long, group long, totals binary, summary binary"))
     kind = rows.schema["row"].dataType.simpleString()
     found = rows.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        _score_block(model), f"row {kind}, n_tokens long, n_known long, log_counts double, score double")
-    return found.select(
-        "row.*", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * float(np.log10(model.tokens + 0.5 * (model.words + 1))))
-        .alias("base_score"), "score")
+        _score_block, f"row {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return found.select("row.*", *added)
 
 
 def document_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -159,6 +159,19 @@ def test_probabilities_after_a_context_add_up_to_one():
                for seen in follow) == pytest.approx(1)
 
 
+def test_failure_weights_count_every_training_text(docs):
+    # Only after the 4000th letter of each text does anything but "pad" follow a word.
+    def score(last):
+        texts = [f"{'pad ' * 1100}x y{i % last}" for i in range(400)]
+        rows = docs(*texts, "x pad").withColumn("train", F.col("doc_id") < 400)
+        return next(r for r in language_model.score_texts(rows, "train").collect() if not r.train)
+
+    # Where each "y" was seen once, another word after "x" is likelier than where two repeat.
+    varied, repeated = score(400), score(2)
+    assert varied.train_tokens == repeated.train_tokens == 400 * 1103
+    assert varied.score > repeated.score + 2
+
+
 def test_languages_are_told_apart(spark):
     sounds = {"en": ["the", "ing", "wh", "ea"], "de": ["sch", "ung", "ei", "ü"], "fr": ["eau", "tion", "é", "ou"]}
     rows = [(i, code, " ".join("".join(random.Random(i * 99 + j).choices(sounds[code], k=3)) for j in range(20)))
