@@ -1,10 +1,11 @@
 """The main text of web pages, without what surrounds it.
 
-A page that marks its article says itself what its main text is. Of any other page, the lines
-that its neighbours on the same site have as well belong to the site and not to the page: pages
-are paired by URL path within their host, their lines are aligned by a longest common
-subsequence, and shared lines go. Menus, adverts, comments and other parts that a page names
-as such go in either case.
+The lines that a page's neighbours on the same site have as well belong to the site and not to
+the page: pages are paired by URL path within their host, their lines are aligned by a longest
+common subsequence, and shared lines go. Where a page marks articles, those with a line of its own
+are its main text, and they stay whole: an article may quote what its neighbour says, while one
+that is shared line by line is a teaser. Menus, adverts, comments and other parts that a page
+names as such go in either case.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from html import unescape
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.functions.ordering import with_ordinal
+from retailstar.operators.modelling import join_dimension
+from retailstar.operators.storage import new_folder, read_table, write_table
 
 #: Elements that hold no text of an article.
 DROPPED = frozenset("""
@@ -54,13 +57,14 @@ _NAME = re.compile(r"[a-z]+")
 
 
 class _Blocks:
-    """Collects the blocks of text of a page, those inside its article apart."""
+    """Collects the blocks of text of a page, each with the number of its article or 0."""
 
     def __init__(self) -> None:
-        self.article: list[str] = []
-        self.others: list[str] = []
-        #: Open elements: name, whether text is dropped there, and whether it is an article's.
-        self._open: list[tuple[str, bool, bool]] = [("", False, False)]
+        self.lines: list[str] = []
+        self.articles: list[int] = []
+        #: Open elements: name, whether text is dropped there, and the number of the article.
+        self._open: list[tuple[str, bool, int]] = [("", False, 0)]
+        self._started = 0
         self._count: Counter = Counter()
         self._text: list[str] = []
 
@@ -68,7 +72,8 @@ class _Blocks:
         text = " ".join("".join(self._text).split())
         self._text.clear()
         if text:
-            (self.article if self._open[-1][2] else self.others).append(text)
+            self.lines.append(text)
+            self.articles.append(self._open[-1][2])
 
     def close(self, tag: str, outside: frozenset | set = frozenset()) -> None:
         """Close the last open element `tag` with all inside it, unless one of `outside` is among these."""
@@ -102,7 +107,9 @@ class _Blocks:
                 names = _NAME.findall(" ".join(given.get(k, "") for k in ("class", "id", "role")))
                 named, main, hidden = not DROPPED_NAMES.isdisjoint(names), given.get("role") == "main", "hidden" in given
             dropped = tag in DROPPED or named or hidden or tag == "header" and not article
-            article = article or not dropped and (main or tag in ("article", "main"))
+            if not article and not dropped and (main or tag in ("article", "main")):
+                self._started += 1
+                article = self._started
         self._open.append((tag, dropped, article))
         self._count[tag] += 1
 
@@ -116,9 +123,9 @@ class _Blocks:
             self._text.append(unescape(text))
 
 
-def page_blocks(html: str | None) -> tuple[bool, list[str]]:
-    """Whether a page marks an article that has text, and the blocks of text of its article, or
-    else of the whole page, without the parts that it names as no article."""
+def page_lines(html: str | None) -> tuple[list[str], list[int]]:
+    """The blocks of text of a page without the parts that it names as no article, and the number
+    of the marked article that each is in, 0 for none."""
     page, html, at = _Blocks(), html or "", 0
     for found in _MARKUP.finditer(html):
         page.text(html[at:found.start()])
@@ -130,15 +137,34 @@ def page_blocks(html: str | None) -> tuple[bool, list[str]]:
                 page.start(tag, found["attributes"])
     page.text(html[at:])
     page.end_block()
-    return bool(page.article), page.article or page.others
+    return page.lines, page.articles
+
+
+def page_blocks(html: str | None, shared: list[bool] | None = None) -> tuple[bool, list[str]]:
+    """Whether a page marks an article that has text, and the blocks of its main text, given which
+    of its `page_lines` are `shared` with its neighbours."""
+    lines, articles = page_lines(html)
+    shared = shared or [False] * len(lines)
+    if not any(articles):
+        return False, [line for line, gone in zip(lines, shared) if not gone]
+    # An article that is a neighbour's as well is still the main text if the page has no other.
+    own = {article for article, gone in zip(articles, shared) if article and not gone} or set(articles) - {0}
+    return True, [line for line, article in zip(lines, articles) if article in own]
 
 
 def _parse(html: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The lines of each page and the place of the longest one, of its articles' if it marks any."""
     for pages in html:
-        found = [page_blocks(page.as_py()) for page in pages]
-        yield pa.StructArray.from_arrays(
-            [pa.array([marked for marked, _ in found], pa.bool_()),
-             pa.array([lines for _, lines in found], pa.list_(pa.string()))], ["marked", "lines"])
+        found = [page_lines(page.as_py()) for page in pages]
+        longest = [max(range(len(lines)), key=lambda i: (articles[i] > 0, len(lines[i])), default=None)
+                   for lines, articles in found]
+        yield pa.StructArray.from_arrays([pa.array([lines for lines, _ in found], pa.list_(pa.string())),
+                                          pa.array(longest, pa.int32())], ["lines", "longest"])
+
+
+def _main_text(html: pa.Array, shared: pa.Array) -> pa.Array:
+    return pa.array(["\n\n".join(page_blocks(page.as_py(), gone.as_py())[1]) for page, gone in zip(html, shared)],
+                    pa.string())
 
 
 def _lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -171,42 +197,48 @@ def common_lines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def _unshared(lines: pa.Array, keys: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
-    """The lines that neither neighbour has. One with the longest line holds the same article,
-    as a copy does, and tells nothing."""
+def _shared(lines: pa.Array, longest: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+    """Which lines a neighbour has as well. One with the longest line holds the same article, as a
+    copy does, and tells nothing."""
     out = []
-    for text, own, *others in zip(lines.to_pylist(), keys, before, after):
-        own, gone = np.array(own.as_py(), np.int64), np.zeros(len(text), bool)
-        longest = max(range(len(text)), key=lambda i: len(text[i]), default=0)
+    for own, top, *others in zip(lines, longest.to_pylist(), before, after):
+        own = np.array(own.as_py(), np.int64)
+        gone = np.zeros(len(own), bool)
         for other in others:
-            if other.is_valid and text:
+            if other.is_valid and len(own):
                 shared = common_lines(own, np.array(other.as_py(), np.int64))
-                if not shared[longest]:
+                if not shared[top]:
                     gone |= shared
-        out.append([line for line, drop in zip(text, gone) if not drop])
-    return pa.array(out, pa.list_(pa.string()))
+        out.append(gone.tolist())
+    return pa.array(out, pa.list_(pa.bool_()))
 
 
-def without_shared_lines(pages: DataFrame, url: Column, lines: str = "lines") -> DataFrame:
-    """Remove from each page's `lines` those that it shares with its neighbours.
+def shared_lines(pages: DataFrame) -> DataFrame:
+    """Which lines of each page its neighbours have, as `key` and `shared`, from `key`, `url` and `html`.
 
-    Neighbours are the pages just before and after it on its host when sorted by URL path. Pages
-    of a host spread over tasks by their place in that order, so a host of any size does not
-    gather in one task; for the pairing only a number per line moves, the lines once.
-    A page that is alone on its host, or has no URL, keeps all lines.
+    Neighbours are the pages just before and after it on its host when sorted by URL path; rows
+    with the same key are one page. Pages of a host spread over tasks by their place in that order,
+    so a host of any size does not gather in one task, and only a number per line moves. A page
+    that shares nothing, or has no host in its URL and so no neighbours, has no row here.
     """
-    unshared = F.arrow_udf(_unshared, "array<string>")
     parts = r"^(?:[^:/?#]+:)?//([^/?#]*)([^?#]*)"
-    placed = with_ordinal(
-        pages.withColumns({"_host": F.lower(F.regexp_extract(url, parts, 1)), "_path": F.regexp_extract(url, parts, 2),
-                           "_url": url, "_keys": F.transform(lines, lambda line: F.xxhash64(line))}),
-        [F.col("_host"), F.col("_path"), F.col("_url")], "_place")
-    sites = placed.where("_host != ''")
-    near = {side: sites.select((F.col("_place") + step).alias("_place"), F.col("_host"), F.col("_keys").alias(side))
-            for side, step in (("_before", 1), ("_after", -1))}
-    return (placed.join(near["_before"], ["_place", "_host"], "left").join(near["_after"], ["_place", "_host"], "left")
-            .withColumn(lines, unshared(lines, "_keys", "_before", "_after"))
-            .drop("_place", "_host", "_path", "_url", "_keys", "_before", "_after"))
+    host = F.lower(F.regexp_extract("url", parts, 1))
+    parse = F.arrow_udf(_parse, "lines array<string>, longest int")
+    parsed = (pages.where(host != "")
+              .select("key", host.alias("host"), F.regexp_extract("url", parts, 2).alias("path"), "url",
+                      parse("html").alias("parsed"))
+              .select("key", "host", "path", "url", "parsed.longest",
+                      F.transform("parsed.lines", lambda line: F.xxhash64(line)).alias("lines"))
+              .dropDuplicates(["key"]))
+    placed = with_ordinal(parsed, [F.col("host"), F.col("path"), F.col("url"), F.col("key")], "place")
+    near = {side: placed.select((F.col("place") + step).alias("place"), "host", F.col("lines").alias(side))
+            for side, step in (("before", 1), ("after", -1))}
+    found = (placed.join(near["before"], ["place", "host"], "left").join(near["after"], ["place", "host"], "left")
+             .select("key", F.arrow_udf(_shared, "array<boolean>")("lines", "longest", "before", "after").alias("shared"))
+             .where(F.exists("shared", lambda gone: gone)))
+    path = new_folder(pages.sparkSession, "shared-lines")
+    write_table(found, path)
+    return read_table(pages.sparkSession, path)
 
 
 def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
@@ -216,13 +248,11 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFra
     joined by an empty line; inside a block white space, line breaks included, is one space. A
     null or empty page, or one without an article, has an empty text. Repeated rows stay.
     """
-    parse = F.arrow_udf(_parse, "marked boolean, lines array<string>")
-    parsed = pages.select(F.struct(*[c for c in pages.columns if c != html]).alias("page"),
-                          parse(F.col(html)).alias("parsed")).select("page", "parsed.*")
-    marked = parsed.where("marked").select("page", "lines")
-    open_pages = parsed.where("NOT marked").select("page", "lines")
-    return (marked.unionByName(without_shared_lines(open_pages, F.col(f"page.{url}")))
-            .select("page", F.array_join("lines", "\n\n").alias("text")))
+    rows = pages.select(F.struct(*[c for c in pages.columns if c != html]).alias("page"), F.col(html).alias("html"),
+                        F.xxhash64(url, html).alias("key"))
+    shared = shared_lines(rows.select("key", F.col(f"page.{url}").alias("url"), "html"))
+    return (join_dimension(rows, shared, "key", "left")
+            .select("page", F.arrow_udf(_main_text, "string")("html", "shared").alias("text")))
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:

@@ -75,3 +75,14 @@ def test_pages_without_an_article_lose_the_lines_of_their_neighbours(folder, spa
     table = spark.read.parquet(f"{source}/pages.parquet")
     assert {r.page.text for r in page_text.main_text(table).collect()} == {"kept", None}
     assert page_text.main_text(table.where("false")).count() == 0
+
+
+def test_neighbours_tell_which_marked_article_is_the_page_s_own(folder, spark):
+    teaser = "<article><h2>Most read</h2><p>A teaser on every page</p></article>"
+    rows = [(i, f"http://shop.test/news/{i}", f"{teaser}<p>Site</p><article><h1>Story {i}, which is told at length</h1>"
+             f"<p>As we said</p></article>") for i in range(3)]
+    rows.append((3, "http://alone.test/", teaser))
+    source = folder(pages=(rows, "page_id long, url string, html string"))
+    got = {r.page_id: r.text for r in page_text.page_texts(spark, source).collect()}
+    assert got == {i: f"Story {i}, which is told at length\n\nAs we said" for i in range(3)} | {
+        3: "Most read\n\nA teaser on every page"}
