@@ -29,9 +29,18 @@ def with_ordinal(df: DataFrame, order_by: list[Column], name: str = "ordinal",
     A row id is appended as a last sort key so that many equal rows still spread
     over several partitions. If `total` is given, that column receives the row count.
     """
-    spark = df.sparkSession
     tie = df.withColumn(_TIE, F.monotonically_increasing_id())
-    ranged = tie.orderBy(*order_by, F.col(_TIE)).drop(_TIE).withColumns({
+    return with_position(tie.orderBy(*order_by, F.col(_TIE)).drop(_TIE), name, offset, total)
+
+
+def with_position(arranged: DataFrame, name: str, offset: Column | int = 0, total: str | None = None) -> DataFrame:
+    """Add `name`, the 1-based position of each row of `arranged`, plus `offset`.
+
+    The rows count in the order that they are in: partition after partition, each as it is
+    sorted. `total` is as for `with_ordinal`.
+    """
+    spark = arranged.sparkSession
+    ranged = arranged.withColumns({
         _PART: F.spark_partition_id(),
         _SEQ: F.monotonically_increasing_id(),
     })

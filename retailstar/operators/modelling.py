@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar import schemas
 from retailstar.functions.dates import calendar_columns, date_key
-from retailstar.functions.ordering import with_ordinal
+from retailstar.functions.ordering import with_ordinal, with_position
 from retailstar.operators.storage import new_folder
 
 
@@ -233,18 +233,41 @@ def insert_missing(target: DataFrame, source: DataFrame, key: list[str]) -> Data
 LINE_ORDER = ["product_id", "quantity", "profit", "sales"]
 
 
-def number_lines(staged: DataFrame, offset: int = 0) -> DataFrame:
+# An order of more lines than this is sorted by several tasks.
+LARGE_ORDER = 1_000_000
+
+
+def _has_large_order(staged: DataFrame, limit: int) -> bool:
+    """Whether an order may have more than `limit` lines.
+
+    Orders are counted in groups by a hash, which takes no more than a few thousand rows to
+    find out, and never misses a large one.
+    """
+    groups = staged.groupBy(F.pmod(F.xxhash64("order_id"), F.lit(4096)).alias("g")).agg(F.count(F.lit(1)).alias("n"))
+    return (groups.agg(F.max("n")).first()[0] or 0) > limit
+
+
+def number_lines(staged: DataFrame, offset: int = 0, large_order: int = LARGE_ORDER) -> DataFrame:
+# The staged columns that a fact row is made of. `row_id` tells lines apart that are equal in `LINE_ORDER`.
+FACT_SOURCE = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "city", "state",
+               "country", "market", "market2", "region", "product_id", "sales", "quantity", "discount", "profit",
+               "shipping_cost", "order_priority"]
     """Number each order's staged lines from 1 and give every line a unique `fact_key`.
 
     Lines are ordered by product_id, quantity, profit and sales ascending with
-    NULLs last, then by the remaining columns in table order. Identical lines get
-    consecutive numbers. One global sort yields both numbers: `fact_key` is the
-    position (plus `offset`), `line_num` the position minus the order's first one.
+    NULLs last, then by the remaining columns of `staged` in table order. Identical lines get
+    consecutive numbers. `fact_key` is the position among all lines (plus `offset`).
+
+    The lines move once, to tasks that each take a range of whole orders. If an order has more
+    than `large_order` lines, one global sort splits it over several tasks, and `line_num` is the
+    position minus the order's first one, which takes a join.
     """
-    rest = [c for c in schemas.STAGED_COLUMNS if c not in ["order_id"] + LINE_ORDER]
-    order = ([F.col("order_id").asc()] + [F.col(c).asc_nulls_last() for c in LINE_ORDER]
-             + [F.col(c).asc_nulls_last() for c in rest])
-    ranked = with_ordinal(staged, order, "fact_key", offset=offset)
+    rest = [c for c in schemas.STAGED_COLUMNS if c in staged.columns and c not in ["order_id"] + LINE_ORDER]
+    within = [F.col(c).asc_nulls_last() for c in LINE_ORDER + rest]
+    if not _has_large_order(staged, large_order):
+        number = F.row_number().over(Window.partitionBy("order_id").orderBy(*within))
+        return with_position(staged.repartitionByRange("order_id").withColumn("line_num", number), "fact_key", offset)
+    ranked = with_ordinal(staged, [F.col("order_id").asc(), *within], "fact_key", offset=offset)
     firsts = ranked.groupBy("order_id").agg(F.min("fact_key").alias("_first"))
     return (ranked.join(firsts, "order_id")
             .withColumn("line_num", (F.col("fact_key") - F.col("_first") + 1).cast("int"))
@@ -285,8 +308,8 @@ def resolve_fact(numbered: DataFrame, dim_location: DataFrame, dim_product: Data
         "fact_key", "order_id", "line_num", "location_key", "product_key", "customer_key",
         date_key(F.col("order_date")).alias("order_date_key"),
         date_key(F.col("ship_date")).alias("ship_date_key"),
-        "order_date", "ship_date", "delivery_time", "quantity", "sales", "discount",
-        "shipping_cost", "ship_mode", "order_priority",
+        "order_date", "ship_date", F.datediff("ship_date", "order_date").alias("delivery_time"),
+        "quantity", "sales", "discount", "shipping_cost", "ship_mode", "order_priority",
         F.round("profit", 2).cast(schemas.PROFIT).alias("profit"),
         F.year("order_date").alias("order_year"),
     )

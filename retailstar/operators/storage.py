@@ -87,7 +87,7 @@ def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
     lines still spreads over several tasks.
     """
     laid_out = (fact.repartitionByRange("order_year", "order_date", "fact_key")
-                .sortWithinPartitions("order_date"))
+                .sortWithinPartitions("order_year", "order_date"))
     write_table(laid_out, path, ["order_year"], mode)
 
 

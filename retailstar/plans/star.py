@@ -130,7 +130,7 @@ def build_star(spark: SparkSession, extract: DataFrame | None, path: str,
     todo = [n for n in DIMENSIONS if n not in paths]
     paths.update({n: f"{path}/{n}" for n in todo})
     tasks = [lambda: _bounds(staged)]
-    tasks.append((lambda: numbered) if numbered is not None else (lambda: M.number_lines(staged)))
+    tasks.append((lambda: numbered) if numbered is not None else (lambda: M.number_lines(staged.select(*M.FACT_SOURCE))))
     tasks += [lambda n=n: write_dimension(spark, staged, n, paths[n]) for n in todo]
     (first_day, last_day), numbered, *_ = concurrently(tasks)
 
@@ -210,7 +210,7 @@ def star_of(spark: SparkSession, source_dir: str) -> Star:
         staging = staging_of(spark, source_dir)
         built = concurrently([lambda n=n: dimension_path_of(spark, source_dir, n)
                               for n in DIMENSIONS]
-                             + [lambda: M.number_lines(read_staged(spark, staging))])
+                             + [lambda: M.number_lines(read_staged(spark, staging).select(*M.FACT_SOURCE))])
         dims, numbered = dict(zip(DIMENSIONS, built[:-1])), built[-1]
         path = new_folder(spark, "star")
         star = build_star(spark, None, path, staging, dims, numbered)
