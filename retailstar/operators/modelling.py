@@ -202,7 +202,7 @@ def upsert(target: DataFrame, source: DataFrame, key: list[str], key_col: str,
     The source (one batch's members) is written once and counted. Under the
     broadcast limit it is broadcast to the target's scan, so the target, which
     grows with every batch, is read but never shuffled; above the limit the joins
-    shuffle on the key.
+    shuffle on the key. New members are written too, so they are looked for once.
     """
     spark = target.sparkSession
     path = new_folder(spark, "upsert-source")
@@ -210,11 +210,13 @@ def upsert(target: DataFrame, source: DataFrame, key: list[str], key_col: str,
     s = spark.read.parquet(path)
     side = F.broadcast(s) if s.count() <= broadcast_limit(spark) else s
     t = target.select(*key, key_col, *attrs)
-    kept = t.join(side.select(*key), key, "left_anti")
-    touched = t.select(*key, key_col).join(side, key)
-    known = kept.unionByName(touched.select(*kept.columns))
+    update = side.select(*key, F.struct(*attrs).alias("_new"))
+    known = t.join(update, key, "left").select(*key, key_col, *[
+        F.when(F.col("_new").isNotNull(), F.col(f"_new.{a}")).otherwise(F.col(a)).alias(a) for a in attrs])
     seen = t.select(*key).join(side.select(*key), key, "left_semi")
-    fresh = s.join(seen, key, "left_anti")
+    path = new_folder(spark, "upsert-new")
+    s.join(seen, key, "left_anti").write.parquet(path)
+    fresh = spark.read.parquet(path)
     if fresh.isEmpty():
         return known
     top = target.agg(F.max(key_col)).first()[0] or 0

@@ -28,3 +28,14 @@ def test_large_orders_get_the_same_numbers(staged):
     def numbers(df):
         return sorted((r.fact_key, r.order_id, r.line_num, r.row_id) for r in df.collect())
     assert numbers(M.number_lines(staged, offset=5, large_order=3)) == numbers(M.number_lines(staged, offset=5))
+
+
+def test_upsert_reads_a_large_dimension_once(spark, tmp_path):
+    spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "id string, key long, name string").write.parquet(f"{tmp_path}/dim")
+    target = spark.read.parquet(f"{tmp_path}/dim")
+    source = spark.createDataFrame([("b", None)], "id string, name string")
+    result = M.upsert(target, source, ["id"], "key", ["name"])
+    relations = [p for p in result._jdf.queryExecution().optimizedPlan().toString().splitlines()
+                 if "Relation" in p and "key#" in p]
+    assert len(relations) == 1
+    assert sorted(map(tuple, result.select("id", "key", "name").collect())) == [("a", 1, "x"), ("b", 2, None)]
