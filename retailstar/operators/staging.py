@@ -51,8 +51,8 @@ def classify(extract: DataFrame) -> DataFrame:
     """One pass over the extract: every row with parsed dates, its raw date texts,
     the quarantine reason (NULL when staged) and `stage_status`.
 
-    Writing this once, partitioned by `stage_status`, gives both the staged table
-    and the quarantine without reading the extract twice.
+    Writing this once gives both the staged table and the quarantine without parsing the
+    extract twice.
     """
     parsed = extract.withColumns({
         "order_date_text": F.col("order_date"),

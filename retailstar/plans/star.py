@@ -1,7 +1,7 @@
 """Loading the flat extract into the star schema.
 
 The full build reads the extract once with its declared schema, writes staged
-lines and quarantined rows as one table partitioned by status, builds the four
+lines and quarantined rows as one table with their status, builds the four
 dimensions from the staged lines, numbers the order lines and writes the fact
 partitioned by order year. Every analysis then reads the written star instead of
 recomputing the load.
@@ -52,10 +52,15 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def stage_to(spark: SparkSession, extract: DataFrame, path: str) -> None:
-    """Write the extract classified by staging status: one read, two tables."""
+    """Write the extract classified by staging status: one read, one table of two parts.
+
+    Rows are written in the order in which they are read: a folder for each status would have every task
+    sort its rows. Only rows set aside need their date texts.
+    """
+    aside = F.col(staging.STATUS) == staging.QUARANTINED
     write_table(staging.classify(spread(extract)).select(
-        *schemas.STAGED_COLUMNS, "order_date_text", "ship_date_text", "reason", staging.STATUS),
-        path, [staging.STATUS])
+        *schemas.STAGED_COLUMNS, *[F.when(aside, F.col(c)).alias(c) for c in ("order_date_text", "ship_date_text")],
+        "reason", staging.STATUS), path)
 
 
 def read_staged(spark: SparkSession, staging_path: str) -> DataFrame:

@@ -6,6 +6,8 @@ from extracts import line
 from retailstar import schemas
 from retailstar.operators import modelling as M
 from retailstar.operators import staging
+from retailstar.operators.storage import read_table
+from retailstar.plans.star import read_quarantine, stage_to
 
 
 def plan_of(df):
@@ -30,6 +32,16 @@ def test_large_orders_get_the_same_numbers(staged):
     assert numbers(M.number_lines(staged, offset=5, large_order=3)) == numbers(M.number_lines(staged, offset=5))
 
 
+def test_staging_keeps_date_texts_of_rows_set_aside_only(spark, tmp_path):
+    rows = [line(1), line(2, order_date="2014-02-30")]
+    stage_to(spark, spark.createDataFrame(rows, schemas.EXTRACT), f"{tmp_path}/staging")
+    assert not [p.name for p in (tmp_path / "staging").iterdir() if p.is_dir()]
+    texts = read_table(spark, f"{tmp_path}/staging").select("row_id", "order_date_text").collect()
+    assert dict(texts) == {1: None, 2: "2014-02-30"}
+    assert [(r.row_id, r.order_date, r.ship_date, r.reason) for r in read_quarantine(spark, f"{tmp_path}/staging").collect()] \
+        == [(2, "2014-02-30", "2014-03-05", "order_date")]
+
+
 def test_upsert_reads_a_large_dimension_once(spark, tmp_path):
     spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "id string, key long, name string").write.parquet(f"{tmp_path}/dim")
     target = spark.read.parquet(f"{tmp_path}/dim")
