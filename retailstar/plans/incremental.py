@@ -276,16 +276,17 @@ def latest_lines(base: DataFrame, delta: DataFrame) -> DataFrame:
     """The latest version of every row_id across the base extract and later extracts.
 
     Base rows count as extracted before every delta row. One aggregate keeps, per
-    row_id, the version with the greatest (source, extracted_at); it pre-aggregates
-    map-side, so many copies of one row cost no more than one.
+    row_id, the version with the greatest (source, extracted_at), with the columns of `base`.
+    The rows move once, each task taking a range of row ids, so the result is already
+    clustered by row_id.
     """
-    versions = (base.select(*schemas.EXTRACT_NAMES, F.lit(0).alias("_src"),
+    versions = (base.select("*", F.lit(0).alias("_src"),
                             F.lit(None).cast("timestamp_ntz").alias("extracted_at"))
-                .unionByName(delta.select(*schemas.EXTRACT_NAMES, F.lit(1).alias("_src"),
+                .unionByName(delta.select(*base.columns, F.lit(1).alias("_src"),
                                           "extracted_at")))
-    rest = [c for c in schemas.EXTRACT_NAMES if c != "row_id"]
+    rest = [c for c in base.columns if c != "row_id"]
     best = F.max(F.struct("_src", "extracted_at", *rest)).alias("v")
-    return (versions.groupBy("row_id").agg(best)
+    return (versions.repartitionByRange("row_id").groupBy("row_id").agg(best)
             .select("row_id", *[F.col(f"v.{c}").alias(c) for c in rest],
                     F.when(F.col("v._src") == 1, "delta").otherwise("base").alias("source"),
                     F.col("v.extracted_at").alias("extracted_at")))
@@ -297,7 +298,7 @@ def delta_latest_lines_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     delta = read_delta(spark, table_path(source_dir, "store_lines_delta"))
     merged = latest_lines(base, delta)
     path = new_folder(spark, "latest-lines")
-    write_table(merged.repartitionByRange("row_id").sortWithinPartitions("row_id"), path)
+    write_table(merged.sortWithinPartitions("row_id"), path)
     return read_table(spark, path)
 
 

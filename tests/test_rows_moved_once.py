@@ -1,5 +1,7 @@
 """Loads and merges of large extracts move each line as seldom as they can. All rows are made up."""
 
+import datetime as dt
+
 import pytest
 from extracts import line
 
@@ -7,6 +9,7 @@ from retailstar import schemas
 from retailstar.operators import modelling as M
 from retailstar.operators import staging
 from retailstar.operators.storage import read_table
+from retailstar.plans import incremental
 from retailstar.plans.star import read_quarantine, stage_to
 
 
@@ -42,6 +45,17 @@ def test_staging_keeps_date_texts_of_rows_set_aside_only(spark, tmp_path):
         == [(2, "2014-02-30", "2014-03-05", "order_date")]
 
 
+def test_latest_lines_move_once(spark):
+    base = spark.createDataFrame([line(1), line(1), line(2)], schemas.EXTRACT)
+    at = dt.datetime(2015, 2, 1)
+    delta = spark.createDataFrame([line(2, sales=20.0) + (1, at), line(3) + (1, at)], schemas.DELTA)
+    latest = incremental.latest_lines(base, delta)
+    exchanges = [p for p in plan_of(latest.sortWithinPartitions("row_id")).splitlines() if "Exchange" in p]
+    assert len(exchanges) == 1 and "rangepartitioning(row_id" in exchanges[0]
+    assert sorted((r.row_id, r.sales, r.source) for r in latest.collect()) == \
+        [(1, 10.0, "base"), (2, 20.0, "delta"), (3, 10.0, "delta")]
+
+
 def test_upsert_reads_a_large_dimension_once(spark, tmp_path):
     spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "id string, key long, name string").write.parquet(f"{tmp_path}/dim")
     target = spark.read.parquet(f"{tmp_path}/dim")
