@@ -234,6 +234,10 @@ def insert_missing(target: DataFrame, source: DataFrame, key: list[str]) -> Data
 
 LINE_ORDER = ["product_id", "quantity", "profit", "sales"]
 
+# The staged columns that a fact row is made of. `row_id` tells lines apart that are equal in `LINE_ORDER`.
+FACT_SOURCE = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "city", "state",
+               "country", "market", "market2", "region", "product_id", "sales", "quantity", "discount", "profit",
+               "shipping_cost", "order_priority"]
 
 # An order of more lines than this is sorted by several tasks.
 LARGE_ORDER = 1_000_000
@@ -250,10 +254,6 @@ def _has_large_order(staged: DataFrame, limit: int) -> bool:
 
 
 def number_lines(staged: DataFrame, offset: int = 0, large_order: int = LARGE_ORDER) -> DataFrame:
-# The staged columns that a fact row is made of. `row_id` tells lines apart that are equal in `LINE_ORDER`.
-FACT_SOURCE = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "city", "state",
-               "country", "market", "market2", "region", "product_id", "sales", "quantity", "discount", "profit",
-               "shipping_cost", "order_priority"]
     """Number each order's staged lines from 1 and give every line a unique `fact_key`.
 
     Lines are ordered by product_id, quantity, profit and sales ascending with
@@ -276,16 +276,26 @@ FACT_SOURCE = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "cu
             .drop("_first"))
 
 
-def loadable(lines: DataFrame, first_day=None, last_day=None) -> DataFrame:
-    """Lines whose keys are all present and, when bounds are given, whose dates lie
-    between `first_day` and `last_day`."""
+def has_keys() -> Column:
+    """Whether a line has every key and place attribute that the fact asks for."""
     cond = F.lit(True)
     for c in ["product_id", "customer_id", "market", "market2", "country", "state", "region", "city"]:
         cond = cond & F.col(c).isNotNull()
-    if first_day is not None and last_day is not None:
-        lo, hi = F.lit(first_day), F.lit(last_day)
-        cond = cond & F.col("order_date").between(lo, hi) & F.col("ship_date").between(lo, hi)
-    return lines.where(cond)
+    return cond
+
+
+def within_days(lines: DataFrame, first_day, last_day) -> DataFrame:
+    """Lines whose dates lie between `first_day` and `last_day`; all lines when a bound is missing."""
+    if first_day is None or last_day is None:
+        return lines
+    lo, hi = F.lit(first_day), F.lit(last_day)
+    return lines.where(F.col("order_date").between(lo, hi) & F.col("ship_date").between(lo, hi))
+
+
+def loadable(lines: DataFrame, first_day=None, last_day=None) -> DataFrame:
+    """Lines whose keys are all present and, when bounds are given, whose dates lie
+    between `first_day` and `last_day`."""
+    return within_days(lines.where(has_keys()), first_day, last_day)
 
 
 @dataclass(frozen=True)

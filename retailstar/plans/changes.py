@@ -79,11 +79,18 @@ FROM opened WINDOW w AS (PARTITION BY customer_id ORDER BY batch)"""
 
 # ---------------------------------------------------------------- restated sales
 
-def _reported(extract: DataFrame) -> DataFrame:
-    """Row id, market, month, sales and profit of the lines that a load of `extract` would take."""
-    staged = staging.stage(extract)[0]
+def _figures(extract: DataFrame, *more: str) -> DataFrame:
+    """What decides whether and where a row of `extract` is reported: its parsed dates, market, sales
+    and profit, and whether it has all keys that a load asks for."""
+    return staging.retype_dates(extract).select("row_id", "order_date", "ship_date", "market", "sales", "profit",
+                                                M.has_keys().alias("has_keys"), *more)
+
+
+def _reported(figures: DataFrame) -> DataFrame:
+    """Row id, market, month, sales and profit of the lines that a load would take, from `_figures`."""
+    staged = figures.where(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull())
     bounds = M.date_bounds(staged).first()
-    return M.loadable(staged, bounds["first_day"], bounds["last_day"]).select(
+    return M.within_days(staged.where("has_keys"), bounds["first_day"], bounds["last_day"]).select(
         "row_id", "market", F.trunc("order_date", "month").alias("month"), "sales",
         F.round("profit", 2).cast(schemas.PROFIT).alias("profit"))
 
@@ -93,7 +100,8 @@ def restatement(published: DataFrame, current: DataFrame) -> DataFrame:
 
     Both have the columns of `_reported`. Lines are matched by row id within their market and month,
     so a line that moved is removed there and added here, and current = published - repeated -
-    removed + added holds in every row. Copies of a row meet in partial sums first.
+    removed + added holds in every row. Only counts are kept for each row id; sales and profit are
+    added up per market and month at once.
     """
     sides = published.withColumn("_now", F.lit(0)).unionByName(current.withColumn("_now", F.lit(1)))
 
@@ -102,9 +110,9 @@ def restatement(published: DataFrame, current: DataFrame) -> DataFrame:
 
     measures = [(f"{name}_{c}", side, c) for c in ("sales", "profit") for side, name in enumerate(("published", "current"))]
     rows = sides.groupBy("market", "month", "row_id").agg(
-        F.count(of(0, F.lit(1))).alias("p"), F.count(of(1, F.lit(1))).alias("c"),
-        *[exact_sum(of(side, c)).alias(name) for name, side, c in measures])
-    total = rows.groupBy("market", "month").agg(
+        F.count(of(0, F.lit(1))).alias("p"), F.count(of(1, F.lit(1))).alias("c"))
+    money = sides.groupBy("market", "month").agg(*[exact_sum(of(side, c)).alias(name) for name, side, c in measures])
+    total = rows.unionByName(money, allowMissingColumns=True).groupBy("market", "month").agg(
         F.sum("p").alias("published_line_count"), F.sum("c").alias("current_line_count"),
         F.sum(F.greatest(F.col("p") - 1, F.lit(0))).alias("repeated_line_count"),
         F.count(F.when((F.col("p") > 0) & (F.col("c") == 0), 1)).alias("removed_line_count"),
@@ -122,9 +130,11 @@ def restatement(published: DataFrame, current: DataFrame) -> DataFrame:
 def sales_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales and profit per market as published from the extract and as they are after
     corrections, late lines and removed repeats."""
-    base = read_extract(spark, table_path(source_dir, "store_lines"))
-    latest = latest_lines(base, read_delta(spark, table_path(source_dir, "store_lines_delta")))
-    return restatement(_reported(base), _reported(latest.select(*schemas.EXTRACT_NAMES)))
+    base = _figures(read_extract(spark, table_path(source_dir, "store_lines")))
+    delta = _figures(read_delta(spark, table_path(source_dir, "store_lines_delta")), "extracted_at")
+    path = new_folder(spark, "latest-figures")
+    write_table(latest_lines(base, delta), path)
+    return restatement(_reported(base), _reported(read_table(spark, path)))
 
 
 def _sql_reported(table: str) -> str:

@@ -3,13 +3,13 @@
 import datetime as dt
 
 import pytest
-from extracts import line
+from extracts import line, write_delta, write_extract
 
 from retailstar import schemas
 from retailstar.operators import modelling as M
 from retailstar.operators import staging
 from retailstar.operators.storage import read_table
-from retailstar.plans import incremental
+from retailstar.plans import changes, incremental
 from retailstar.plans.star import read_quarantine, stage_to
 
 
@@ -56,6 +56,20 @@ def test_latest_lines_move_once(spark):
         [(1, 10.0, "base"), (2, 20.0, "delta"), (3, 10.0, "delta")]
 
 
+def test_restatement_merges_only_what_it_reports(spark, tmp_path, monkeypatch):
+    write_extract(spark, tmp_path, [line(1), line(2)])
+    write_delta(spark, tmp_path, [line(2, sales=25.0) + (1,)])
+    merged = []
+
+    def latest_lines(base, delta):
+        merged.append(base.columns)
+        return incremental.latest_lines(base, delta)
+    monkeypatch.setattr(changes, "latest_lines", latest_lines)
+    row = changes.sales_restatement(spark, str(tmp_path)).first()
+    assert (row.published_sales, row.current_sales, row.current_line_count) == (20, 35, 2)
+    assert not {"product_name", "customer_name", "city"} & set(merged[0])
+
+
 def test_upsert_reads_a_large_dimension_once(spark, tmp_path):
     spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "id string, key long, name string").write.parquet(f"{tmp_path}/dim")
     target = spark.read.parquet(f"{tmp_path}/dim")
