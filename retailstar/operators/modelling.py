@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from retailstar import schemas
 from retailstar.functions.dates import calendar_columns, date_key
 from retailstar.functions.ordering import with_ordinal, with_position
-from retailstar.operators.storage import new_folder
+from retailstar.operators.storage import in_ranges, new_folder
 
 
 class LoadError(ValueError):
@@ -243,14 +243,15 @@ FACT_SOURCE = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "cu
 LARGE_ORDER = 1_000_000
 
 
-def _has_large_order(staged: DataFrame, limit: int) -> bool:
-    """Whether an order may have more than `limit` lines.
+def _line_counts(staged: DataFrame) -> tuple[int, int]:
+    """The number of lines, and the most that one order may have.
 
     Orders are counted in groups by a hash, which takes no more than a few thousand rows to
     find out, and never misses a large one.
     """
     groups = staged.groupBy(F.pmod(F.xxhash64("order_id"), F.lit(4096)).alias("g")).agg(F.count(F.lit(1)).alias("n"))
-    return (groups.agg(F.max("n")).first()[0] or 0) > limit
+    lines, largest = groups.agg(F.sum("n"), F.max("n")).first()
+    return lines or 0, largest or 0
 
 
 def number_lines(staged: DataFrame, offset: int = 0, large_order: int = LARGE_ORDER) -> DataFrame:
@@ -266,9 +267,10 @@ def number_lines(staged: DataFrame, offset: int = 0, large_order: int = LARGE_OR
     """
     rest = [c for c in schemas.STAGED_COLUMNS if c in staged.columns and c not in ["order_id"] + LINE_ORDER]
     within = [F.col(c).asc_nulls_last() for c in LINE_ORDER + rest]
-    if not _has_large_order(staged, large_order):
+    lines, largest = _line_counts(staged)
+    if largest <= large_order:
         number = F.row_number().over(Window.partitionBy("order_id").orderBy(*within))
-        return with_position(staged.repartitionByRange("order_id").withColumn("line_num", number), "fact_key", offset)
+        return with_position(in_ranges(staged, lines, "order_id").withColumn("line_num", number), "fact_key", offset)
     ranked = with_ordinal(staged, [F.col("order_id").asc(), *within], "fact_key", offset=offset)
     firsts = ranked.groupBy("order_id").agg(F.min("fact_key").alias("_first"))
     return (ranked.join(firsts, "order_id")

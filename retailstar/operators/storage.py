@@ -77,16 +77,33 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
+#: Most rows that a task is to sort: a few hundred MB of order lines.
+SORTED_ROWS = 500_000
+
+
+def in_ranges(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """`df` dealt to tasks by ranges of `columns`, each range small enough to be sorted in memory.
+
+    `rows` is about how many rows `df` has. The session's number of shuffle partitions is used
+    until they ask for more: tasks that outgrow their memory write all their rows to disk to sort them.
+    """
+    parts = -(-rows // SORTED_ROWS)
+    if parts > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartitionByRange(parts, *columns)
+    return df.repartitionByRange(*columns)
+
+
+def write_fact(fact: DataFrame, path: str, mode: str = "errorifexists", rows: int = 0) -> None:
     """Write fact rows partitioned by order_year, each file holding a narrow date range.
 
     The range exchange on (order_year, order_date, fact_key) spreads even a single
     busy year over many tasks and leaves every file sorted by date. The unique
     fact_key lets a range split inside one day, so the number of tasks is not
     bounded by the number of distinct days, and a day holding a large share of the
-    lines still spreads over several tasks.
+    lines still spreads over several tasks. `rows`, the most rows that the fact can have,
+    keeps each task's share small enough to be sorted in memory.
     """
-    laid_out = (fact.repartitionByRange("order_year", "order_date", "fact_key")
+    laid_out = (in_ranges(fact, rows, "order_year", "order_date", "fact_key")
                 .sortWithinPartitions("order_year", "order_date"))
     write_table(laid_out, path, ["order_year"], mode)
 

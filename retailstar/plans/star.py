@@ -134,10 +134,10 @@ def build_star(spark: SparkSession, extract: DataFrame | None, path: str,
     paths = dict(dimension_paths or {})
     todo = [n for n in DIMENSIONS if n not in paths]
     paths.update({n: f"{path}/{n}" for n in todo})
-    tasks = [lambda: _bounds(staged)]
+    tasks = [lambda: _bounds(staged), staged.count]
     tasks.append((lambda: numbered) if numbered is not None else (lambda: M.number_lines(staged.select(*M.FACT_SOURCE))))
     tasks += [lambda n=n: write_dimension(spark, staged, n, paths[n]) for n in todo]
-    (first_day, last_day), numbered, *_ = concurrently(tasks)
+    (first_day, last_day), rows, numbered, *_ = concurrently(tasks)
 
     dims = {n: read_table(spark, p) for n, p in paths.items()}
     sizes = M.DimensionSizes(dims["dim_location"].count(), dims["dim_product"].count(),
@@ -147,7 +147,7 @@ def build_star(spark: SparkSession, extract: DataFrame | None, path: str,
                               dims["dim_customer"], first_day, last_day, sizes)
     else:
         fact = spark.createDataFrame([], schemas.FACT)
-    write_fact(fact, f"{path}/fact_sales")
+    write_fact(fact, f"{path}/fact_sales", rows=rows)
     tops = read_table(spark, f"{path}/fact_sales", schemas.FACT).agg(F.max("order_date"), F.max("fact_key")).first()
     _write_manifest(spark, path, sizes, paths, first_day, last_day, tops[0], tops[1])
     return open_star(spark, path)
