@@ -66,6 +66,9 @@ def _first_rows(df: DataFrame, n: int = 5) -> list:
 # the narrow key columns a join needs.
 BROADCAST_ROWS = 250_000
 
+# Most rows of a larger dimension that a task holds in memory while it looks up lines.
+HASHED_ROWS = 1_000_000
+
 
 def broadcast_limit(spark) -> int:
     """Largest dimension row count that is broadcast to every executor, from
@@ -77,10 +80,18 @@ def join_dimension(facts: DataFrame, dim: DataFrame, on: list[str] | str,
                    how: str = "inner", rows: int | None = None) -> DataFrame:
     """Join a dimension, broadcasting it only when its row count is under the limit.
 
-    Beyond the limit the join shuffles; adaptive execution then splits hot keys.
+    Beyond the limit the join shuffles; adaptive execution then splits hot keys. Each task
+    holds its share of the dimension and looks up the lines as they come, since sorting them
+    could take more memory than it has. Only a dimension too large for that is joined by sorting.
     """
+    spark = facts.sparkSession
     n = rows if rows is not None else dim.count()
-    side = F.broadcast(dim) if n <= broadcast_limit(facts.sparkSession) else dim
+    if n <= broadcast_limit(spark):
+        side = F.broadcast(dim)
+    elif n <= HASHED_ROWS * int(spark.conf.get("spark.sql.shuffle.partitions")):
+        side = dim.hint("shuffle_hash")
+    else:
+        side = dim
     return facts.join(side, on, how)
 
 

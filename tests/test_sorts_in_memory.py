@@ -32,3 +32,13 @@ def test_fact_is_written_by_as_many_tasks_as_its_rows_need(spark, tmp_path, monk
     storage.write_fact(fact, f"{tmp_path}/fact", rows=60)
     assert len(list((tmp_path / "fact").rglob("*.parquet"))) > 8
     assert spark.read.parquet(f"{tmp_path}/fact").count() == 60
+
+
+def test_lines_are_not_sorted_to_join_a_large_dimension(spark, monkeypatch):
+    monkeypatch.setattr(M, "broadcast_limit", lambda spark: 1)
+    facts = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b"), (4, None)], "line long, id string")
+    dim = spark.createDataFrame([("a", 10), ("b", 20)], "id string, key long")
+    joined = M.join_dimension(facts, dim, "id", rows=2)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert sorted((r.line, r.key) for r in joined.collect()) == [(1, 10), (2, 20), (3, 20)]
