@@ -220,7 +220,7 @@ def apply_batch(spark: SparkSession, star: Star, batch: DataFrame, batch_seq: in
         known = known.join(F.broadcast(orders), "order_id", "left_semi")
     fresh = resolved.join(known, ["order_id", "line_num"], "left_anti")
     written = f"{state}/fact_batches/batch_seq={batch_seq}/attempt={attempt}"
-    write_fact(fresh, written)
+    write_fact(fresh, written, rows=staged.count())
     if exists(spark, written):
         write_order_keys(read_table(spark, written), f"{state}/order_keys/attempt={attempt}")
     # Statistics of the star after this batch, carried forward in the manifest; the
